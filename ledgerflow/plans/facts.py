@@ -103,9 +103,11 @@ def _finish_market(df: DataFrame, batch_col: F.Column) -> DataFrame:
 
 
 def _attach_eps(df: DataFrame, eps: DataFrame) -> DataFrame:
+    """Left join to the report of the same company version and calendar quarter."""
+    eps = eps.withColumnRenamed("sk_companyid", "__e_sk")
     cond = [df["sk_companyid"] == eps["__e_sk"], F.year(df["dm_date"]) == eps["__f_year"],
             F.quarter(df["dm_date"]) == eps["__f_qtr"]]
-    return df.join(eps.withColumnRenamed("sk_companyid", "__e_sk"), cond, "left")
+    return df.join(eps, cond, "left")
 
 
 def fact_market_history(daily_market: DataFrame, dim_security: DataFrame, financial_df: DataFrame,

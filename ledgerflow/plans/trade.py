@@ -151,12 +151,12 @@ def fact_holdings(trades: DataFrame, dim_trade_df: DataFrame, batch: int | None
     if batch is not None:
         positions = positions.where(F.col("batchid") == batch)
     dt = dim_trade_df.select("tradeid", "sk_customerid", "sk_accountid", "sk_securityid",
-                             "sk_companyid", "sk_closedateid", "sk_closetimeid", "tradeprice",
-                             F.col("batchid").alias("__t_batch"))
+                             "sk_companyid", "sk_closedateid", "sk_closetimeid",
+                             F.col("tradeprice").alias("__price"))
     joined = positions.join(dt, positions["t_id"] == dt["tradeid"])
     return joined.select(
         "tradeid", F.col("t_id").alias("currenttradeid"), "sk_customerid", "sk_accountid",
         "sk_securityid", "sk_companyid", F.col("sk_closedateid").alias("sk_dateid"),
-        F.col("sk_closetimeid").alias("sk_timeid"), F.col("tradeprice").alias("currentprice"),
+        F.col("sk_closetimeid").alias("sk_timeid"), F.col("__price").alias("currentprice"),
         F.col("currentholding").cast("int").alias("currentholding"),
         F.col("batchid").cast("int").alias("batchid"))

@@ -15,9 +15,13 @@ Writing a table and reading it back also cuts the lineage between job steps.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 class TableStore:
@@ -50,6 +54,27 @@ class TableStore:
         fs, hpath = self._fs(path)
         return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
+    # -- schemas -----------------------------------------------------------------------
+    def _save_schema(self, path: str, schema: StructType) -> None:
+        """Keep the written schema beside the data (``_`` files are skipped by readers), so
+        partition columns read back with their own types rather than inferred ones."""
+        fs, hpath = self._fs(f"{path}/{SCHEMA_FILE}")
+        out = fs.create(hpath, True)
+        out.write(bytearray(schema.json().encode("utf-8")))
+        out.close()
+
+    def _load(self, path: str) -> DataFrame:
+        schema_path = f"{path}/{SCHEMA_FILE}"
+        if self.exists(schema_path):
+            fs, hpath = self._fs(schema_path)
+            stream = fs.open(hpath)
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+            reader.close()
+            return self.spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
+        return self.spark.read.parquet(path)
+
     # -- whole tables ------------------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.path(name)
@@ -58,10 +83,11 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         # A whole-table write replaces every partition, whatever the session's overwrite mode.
         writer.option("partitionOverwriteMode", "static").parquet(path)
+        self._save_schema(path, df.schema)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self._load(self.path(name))
 
     def has(self, name: str) -> bool:
         return self.complete(self.path(name))
@@ -77,7 +103,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        self._save_schema(path, df.schema)
+        return self._load(path)
 
     def latest_version(self, name: str, batch: int) -> int | None:
         versions = []
@@ -91,11 +118,12 @@ class TableStore:
         version = self.latest_version(name, batch)
         if version is None:
             raise FileNotFoundError(f"no version of {name} at or before batch {batch}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self._load(self.version_path(name, version))
 
     # -- batch partitions --------------------------------------------------------------
     def write_partitions(self, name: str, df: DataFrame, partition_col: str = "batchid") -> DataFrame:
         """Overwrite only the partitions present in ``df``; other batches stay untouched."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(name)))
+        self._save_schema(self.path(name), df.schema)
         return self.read(name)
