@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import analytics
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
+from ledgerflow.plans import audit, quality
+from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import apply_defaults, new_run_root
 from ledgerflow.sources.tables import read_feed
@@ -23,6 +25,31 @@ def new_warehouse(spark: SparkSession, tables_dir: str, label: str = "warehouse"
     return Warehouse(spark, tables_dir, new_run_root(spark, label))
 
 
+# One warehouse per session and tables folder, so jobs that need the same tables reuse
+# what earlier jobs of the session already built instead of rebuilding it.
+_SHARED: dict[tuple[str, str], Warehouse] = {}
+
+
+def shared_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _SHARED:
+        _SHARED[key] = new_warehouse(spark, tables_dir, "warehouse")
+    return _SHARED[key]
+
+
+def reset_shared() -> None:
+    """Forget shared warehouses, so the next job builds from scratch."""
+    _SHARED.clear()
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The shared warehouse after the full audited load of batches 1 to 3."""
+    wh = shared_warehouse(spark, tables_dir)
+    if not wh.store.has("AuditReport"):
+        load_incremental(wh)
+    return wh
+
+
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
     return read_feed(spark, tables_dir, name)
@@ -60,91 +87,238 @@ def prospect_snapshot_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- staging -------------------------------------------------------------------------------
 def finwire_record_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "finwire-split")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_staging()
     return wh.store.read("stage/FinWire").select("file_name", "rectype", "recdate", "value")
 
 
 def stage_customer_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "customer-actions")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_staging()
     return wh.staged_actions().select(*cust.STAGED_ACTION_COLUMNS)
 
 
 def reference_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "reference")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_reference()
     return wh.store.read("TaxRate")
 
 
 # -- history load --------------------------------------------------------------------------
 def dim_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "broker")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_broker()
     return wh.table("DimBroker")
 
 
 def dim_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "company")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_company()
     return wh.table("DimCompany").select(*comp.DIM_COMPANY_COLUMNS)
 
 
 def dim_security(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "security")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_security()
     return wh.table("DimSecurity").select(*comp.DIM_SECURITY_COLUMNS)
 
 
 def financial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "financial")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_financial()
     return wh.table("Financial").select(*comp.FINANCIAL_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, tables_dir, "customer")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_customer()
     return wh.table("DimCustomer", 1).select(*cust.DIM_CUSTOMER_COLUMNS)
 
 
 def dim_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.account import DIM_ACCOUNT_COLUMNS
-    wh = new_warehouse(spark, tables_dir, "account")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_account()
     return wh.table("DimAccount", 1).select(*DIM_ACCOUNT_COLUMNS)
 
 
 def dim_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.trade import DIM_TRADE_COLUMNS
-    wh = new_warehouse(spark, tables_dir, "trade")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_trade()
     return wh.table("DimTrade", 1).select(*DIM_TRADE_COLUMNS)
 
 
 def fact_cash_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.facts import FACT_CASH_COLUMNS
-    wh = new_warehouse(spark, tables_dir, "cash")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_cash()
     return wh.table("FactCashBalances", 1).select(*FACT_CASH_COLUMNS)
 
 
 def fact_market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.facts import FACT_MARKET_COLUMNS
-    wh = new_warehouse(spark, tables_dir, "market")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_market()
     return wh.table("FactMarketHistory", 1).select(*FACT_MARKET_COLUMNS)
 
 
 def fact_watches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.facts import FACT_WATCH_COLUMNS
-    wh = new_warehouse(spark, tables_dir, "watches")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_watches()
     return wh.table("FactWatches", 1).select(*FACT_WATCH_COLUMNS)
 
 
 def fact_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.trade import fact_holdings as holdings
-    wh = new_warehouse(spark, tables_dir, "holdings")
+    wh = shared_warehouse(spark, tables_dir)
     wh.build_trade()
     return holdings(wh.feed("trades").where(F.col("batchid") == 1), wh.table("DimTrade", 1))
+
+
+# -- increments (whole tables after batch ``batch``, or that batch's appended rows) --------
+def dim_customer_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    return loaded_warehouse(spark, tables_dir).table("DimCustomer", batch).select(*cust.DIM_CUSTOMER_COLUMNS)
+
+
+def dim_account_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.account import DIM_ACCOUNT_COLUMNS
+    return loaded_warehouse(spark, tables_dir).table("DimAccount", batch).select(*DIM_ACCOUNT_COLUMNS)
+
+
+def dim_trade_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.trade import DIM_TRADE_COLUMNS
+    return loaded_warehouse(spark, tables_dir).table("DimTrade", batch).select(*DIM_TRADE_COLUMNS)
+
+
+def fact_cash_balances_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.facts import FACT_CASH_COLUMNS
+    wh = loaded_warehouse(spark, tables_dir)
+    return wh.table("FactCashBalances", batch).where(F.col("batchid") == batch).select(*FACT_CASH_COLUMNS)
+
+
+def fact_market_history_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.facts import FACT_MARKET_COLUMNS
+    wh = loaded_warehouse(spark, tables_dir)
+    return wh.table("FactMarketHistory", batch).where(F.col("batchid") == batch).select(*FACT_MARKET_COLUMNS)
+
+
+def fact_watches_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.facts import FACT_WATCH_COLUMNS
+    return loaded_warehouse(spark, tables_dir).table("FactWatches", batch).select(*FACT_WATCH_COLUMNS)
+
+
+def fact_holdings_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    from ledgerflow.plans.trade import fact_holdings as holdings
+    wh = loaded_warehouse(spark, tables_dir)
+    return holdings(wh.feed("trades").where(F.col("batchid") <= batch), wh.table("DimTrade", batch), batch)
+
+
+def prospect_dimension(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    return loaded_warehouse(spark, tables_dir).table("Prospect", batch).select(*cust.PROSPECT_COLUMNS)
+
+
+# -- whole loads ---------------------------------------------------------------------------
+def load_warehouse_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_warehouse(spark, tables_dir).row_counts(3)
+
+
+# -- quality and audit ---------------------------------------------------------------------
+LOG_COLUMNS = ("batchid", "messagesource", "messagetext", "messagetype", "messagedata")
+
+
+def batch_validation(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
+    log = loaded_warehouse(spark, tables_dir).messages()
+    return log.where((F.col("messagetype") == "Validation") & (F.col("batchid") == batch)) \
+        .select(*LOG_COLUMNS)
+
+
+def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = loaded_warehouse(spark, tables_dir).messages()
+    return log.where(F.col("messagetype") == "Alert").select(*LOG_COLUMNS)
+
+
+def visibility_snapshot(spark: SparkSession, tables_dir: str, joined: bool = True) -> DataFrame:
+    return log_visibility(loaded_warehouse(spark, tables_dir), joined).select(*LOG_COLUMNS)
+
+
+def expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.expectation_counts(loaded_warehouse(spark, tables_dir))
+
+
+def source_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_warehouse(spark, tables_dir).store.read("ControlTotals")
+
+
+def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_warehouse(spark, tables_dir).store.read("AuditReport")
+
+
+def _totals_and_log(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return wh.store.read("ControlTotals"), wh.messages()
+
+
+def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
+    return audit.check_completeness(spark, totals, log)
+
+
+def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, tables_dir)
+    return audit.check_row_counts(wh, wh.store.read("ControlTotals"))
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_unique_keys(loaded_warehouse(spark, tables_dir))
+
+
+def check_scd2_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_scd2_histories(loaded_warehouse(spark, tables_dir))
+
+
+def check_batch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_batch_coverage(loaded_warehouse(spark, tables_dir))
+
+
+def check_batch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_batch_windows(loaded_warehouse(spark, tables_dir))
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_domains(loaded_warehouse(spark, tables_dir))
+
+
+def check_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_formats(loaded_warehouse(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_foreign_keys(loaded_warehouse(spark, tables_dir))
+
+
+def check_temporal_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_temporal_keys(loaded_warehouse(spark, tables_dir))
+
+
+def check_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
+    return audit.check_count_deltas(spark, log, totals)
+
+
+def check_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
+    return audit.check_alert_counts(log.where(F.col("messagetype") == "Alert"), totals)
+
+
+def check_row_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_row_invariants(loaded_warehouse(spark, tables_dir))
+
+
+def check_cross_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_cross_table(loaded_warehouse(spark, tables_dir))
+
+
+def check_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
+    return audit.check_count_stability(spark, log)

@@ -29,6 +29,7 @@ from ledgerflow.plans import customer as cust
 from ledgerflow.plans import facts
 from ledgerflow.plans import reference as ref
 from ledgerflow.plans import trade as trd
+from ledgerflow.plans.schemas import empty_table, schema_of
 from ledgerflow.sources.finwire import split_record_types
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import read_feed
@@ -144,6 +145,34 @@ class Warehouse:
         pcr = self.messages().where(F.col("messagetype") == "PCR").select("batchid").distinct()
         return {r[0] for r in pcr.collect()}
 
+    # -- reset ---------------------------------------------------------------------------
+    def init(self) -> None:
+        """Create (or reset) every table empty and typed, and clear the message log.
+
+        Versioned tables get an empty batch-0 version; a later load overwrites the
+        versions of batches 1 to 3 as it goes.
+        """
+        s = self.store
+        for name in ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
+                     "Financial"):
+            s.write(name, empty_table(self.spark, name))
+        for name in ("DimCustomer", "DimAccount"):
+            s.write_version(name, empty_table(self.spark, name), 0, ["iscurrent"])
+        s.write_version("Prospect", empty_table(self.spark, "Prospect"), 0)
+        for name in ("FactCashBalances", "FactMarketHistory"):
+            s.write(name, empty_table(self.spark, name), ["batchid"])
+        s.write("DimTrade.closed", empty_table(self.spark, "DimTrade"), ["batchid"])
+        s.write_version("DimTrade.open", empty_table(self.spark, "DimTrade"), 0)
+        s.write("FactWatches.removed", empty_table(self.spark, "FactWatches"), ["batchid"])
+        s.write_version("FactWatches.open", empty_table(self.spark, "FactWatches"), 0)
+        log = self.spark.createDataFrame([], schema_of("DImessages")).withColumn(
+            "logstep", F.lit(None).cast("string"))
+        s.write("DImessages", log, ["logstep"])
+        exp = self.spark.createDataFrame(
+            [], "table_name string, rule string, passed bigint, failed bigint, segment string, step string")
+        s.write("Expectations", exp, ["step"])
+        self._done.clear()
+
     # -- staging -------------------------------------------------------------------------
     def stage(self) -> None:
         """Parse raw feeds once into staging tables."""
