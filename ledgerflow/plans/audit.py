@@ -22,7 +22,10 @@ if TYPE_CHECKING:
     from ledgerflow.plans.warehouse import Warehouse
 
 BATCH_IDS = (1, 2, 3)
-EOT = F.lit(END_OF_TIME).cast("date")
+
+
+def _eot() -> Column:
+    return F.lit(END_OF_TIME).cast("date")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -184,7 +187,7 @@ def scd2_violations(dim: DataFrame, key: str) -> DataFrame:
                  "left")
     ends_elsewhere = F.col("__starts").isNotNull() & ~(
         (F.col("__starts") == 1) & (F.col("effectivedate") == F.col("enddate")))
-    bad_end = (F.col("enddate") != EOT) & ~ends_elsewhere
+    bad_end = (F.col("enddate") != _eot()) & ~ends_elsewhere
     order = Window.partitionBy(key).orderBy("effectivedate", "enddate") \
         .rowsBetween(Window.unboundedPreceding, -1)
     same_start = Window.partitionBy(key, "effectivedate")
@@ -195,8 +198,8 @@ def scd2_violations(dim: DataFrame, key: str) -> DataFrame:
                | ((longer_same - own_long) > 0))
     flagged = d.select(key, bad_end.alias("bad_end"), overlap.alias("overlap"),
                        (F.col("effectivedate") == F.col("enddate")).alias("zero"),
-                       (~F.col("iscurrent").eqNullSafe(F.col("enddate") == EOT)).alias("flag"),
-                       (F.col("enddate") == EOT).alias("open"))
+                       (~F.col("iscurrent").eqNullSafe(F.col("enddate") == _eot())).alias("flag"),
+                       (F.col("enddate") == _eot()).alias("open"))
     return flagged.agg(
         F.count_if("bad_end").alias("EndDate"), F.count_if("overlap").alias("Overlap"),
         F.abs(F.count_distinct(key) - F.count_if("open")).alias("End of Time"),
@@ -300,7 +303,7 @@ def check_domains(wh: "Warehouse") -> DataFrame:
         out.append(_violations_frame(counts, {c: {"table_name": table, "column_name": c} for c in cols}))
     broker = wh.table("DimBroker").agg(F.count_if(~F.coalesce(
         (F.col("batchid") == 1) & F.col("iscurrent")
-        & (F.col("effectivedate") == F.lit(FIRST_DAY).cast("date")) & (F.col("enddate") == EOT),
+        & (F.col("effectivedate") == F.lit(FIRST_DAY).cast("date")) & (F.col("enddate") == _eot()),
         F.lit(False))).alias("constants"))
     out.append(_violations_frame(broker, {"constants": {"table_name": "DimBroker",
                                                         "column_name": "constants"}}))

@@ -322,3 +322,42 @@ def check_cross_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
     return audit.check_count_stability(spark, log)
+
+
+# -- feeds ---------------------------------------------------------------------------------
+def feed_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.plans.feeds import feed_text_round_trip as round_trip
+    apply_defaults(spark)
+    return round_trip(spark, tables_dir, new_run_root(spark, "extracts"))
+
+
+def convert_feeds_to_parquet(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
+    from ledgerflow.plans.feeds import convert_to_parquet
+    apply_defaults(spark)
+    return convert_to_parquet(spark, tables_dir, new_run_root(spark, "parquet-feeds"), files)
+
+
+def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.plans.feeds import ingest_from_specs, raw_feed_specs
+    from ledgerflow.sources.storage import TableStore
+    apply_defaults(spark)
+    store = TableStore(spark, new_run_root(spark, "ingest"))
+    return ingest_from_specs(spark, raw_feed_specs(tables_dir), store)
+
+
+def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the empty typed warehouse; one row per table with its columns and rows."""
+    from ledgerflow.plans.schemas import WAREHOUSE_DDL
+    wh = new_warehouse(spark, tables_dir, "init")
+    wh.init()
+    parts = []
+    for name in WAREHOUSE_DDL:
+        if name in ("FactHoldings", "DImessages"):
+            continue
+        df = wh.table(name, 0)
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("columns"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
