@@ -361,3 +361,9 @@ def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_warehouse_one_shot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All batches in one pass into a fresh warehouse; one row per table with its count."""
+    from ledgerflow.plans.oneshot import load_one_shot
+    return load_one_shot(new_warehouse(spark, tables_dir, "one-shot"))

@@ -95,12 +95,13 @@ def trade_changes(trades: DataFrame, batch: int) -> DataFrame:
 
 
 def dim_trade_incremental(open_trades: DataFrame, known_ids: DataFrame, trades: DataFrame,
-                          dim_security: DataFrame, dim_account: DataFrame, batch: int) -> DataFrame:
+                          dim_security: DataFrame, dim_account: DataFrame, batch: int,
+                          as_of: bool = False) -> DataFrame:
     """New and updated trade rows of one batch.
 
     ``open_trades`` are the trade rows not yet closed; ``known_ids`` holds the ids of every
     trade in the table (``tradeid``).  New trades are inserted with keys from the current
-    security and account versions; open trades take the mutable columns of their latest
+    security and account versions (or, with ``as_of``, those valid on the creation date); open trades take the mutable columns of their latest
     row and batch ``batch``; closed trades never change.  Returns the changed and inserted
     rows together with the untouched open ones, i.e. the open part after the batch plus
     the trades that closed in it.
@@ -109,10 +110,15 @@ def dim_trade_incremental(open_trades: DataFrame, known_ids: DataFrame, trades:
         "__close_ts", _close_ts(F.col("t_st_id"), F.col("t_dts")))
 
     new = changes.join(known_ids, changes["t_id"] == known_ids["tradeid"], "left_anti")
-    sec_now = dim_security.where(F.col("iscurrent"))
-    acct_now = dim_account.where(F.col("iscurrent"))
-    new_keyed = _attach_keys_as_of(new.withColumn("__at", F.lit("9999-12-30").cast("date")),
-                                   sec_now, acct_now, "__at")
+    if as_of:
+        # Replays and late rows: the versions valid on the creation date.
+        new_keyed = _attach_keys_as_of(new, dim_security, dim_account, "first_dts")
+    else:
+        # Batches applied in order: the current versions (open-ended, so valid on any
+        # date up to the end of time).
+        new_keyed = _attach_keys_as_of(new.withColumn("__at", F.lit("9999-12-30").cast("date")),
+                                       dim_security.where(F.col("iscurrent")),
+                                       dim_account.where(F.col("iscurrent")), "__at")
     inserted = _trade_row(new_keyed, "first_dts", "t_st_id", "__close_ts", F.lit(batch))
 
     upd = changes.select(

@@ -107,3 +107,22 @@ def test_expectations_count_every_row(loaded):
     from ledgerflow.plans.quality import expectation_counts
     for r in expectation_counts(wh).collect():
         assert r["passed"] + r["failed"] == counts[r["table_name"]], r
+
+
+SURROGATES = {"DimCustomer": ["sk_customerid"], "DimAccount": ["sk_accountid", "sk_customerid"],
+              "DimTrade": ["sk_accountid", "sk_customerid", "sk_securityid", "sk_companyid"],
+              "FactCashBalances": ["sk_accountid", "sk_customerid"],
+              "FactWatches": ["sk_customerid", "sk_securityid"]}
+
+
+def test_one_shot_equals_batch_by_batch(loaded, spark):
+    from ledgerflow.plans.oneshot import load_one_shot
+    wh, counts = loaded
+    one = Warehouse(spark, wh.feeds_dir, new_run_root(spark, "test-one-shot"))
+    one_counts = {r["table_name"]: r["row_count"] for r in load_one_shot(one).collect()}
+    assert one_counts == counts
+    for name in counts:
+        inc = wh.table(name, 3)
+        shot = one.store.read(name).select(*inc.columns)
+        drop = SURROGATES.get(name, [])
+        assert same_rows(inc.drop(*drop), shot.drop(*drop)), name
