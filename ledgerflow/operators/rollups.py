@@ -11,28 +11,24 @@ from pyspark.sql import functions as F
 
 
 def latest_record(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                  values: Sequence[str], prefix: str = "") -> DataFrame:
-    """The whole latest row per key as columns, plus nothing else.
+                  values: Sequence[str], prefix: str = "", extra: Sequence[Column] = ()) -> DataFrame:
+    """The whole latest row per key as columns, plus any ``extra`` aggregates.
 
     The arg-max is one ``max`` of a struct led by the ordering columns (NULL sorts
     lowest), followed by the values themselves as a deterministic last tie-breaker.  It
-    is a hash aggregate with partial aggregation, not a sort-based ranking.
+    is an aggregate with partial aggregation, not a ranking window over every row.
     """
     packed = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                             *[F.col(c) for c in values])).alias("__latest")
-    return (df.groupBy(*key).agg(packed)
-            .select(*key, *[F.col(f"__latest.{c}").alias(prefix + c) for c in values]))
+    out = df.groupBy(*key).agg(packed, *extra)
+    kept = [c for c in out.columns if c not in (*key, "__latest")]
+    return out.select(*key, *[F.col(f"__latest.{c}").alias(prefix + c) for c in values], *kept)
 
 
-def daily_totals(df: DataFrame, key: Sequence[str], ts: str, amount: str, out: str = "daily_total",
-                 day: str = "day", scale: int = 2) -> DataFrame:
-    """Sum of ``amount`` per key and calendar day, exact to ``scale`` decimals.
-
-    Amounts are summed as decimals so money stays exact; cast to double at the end.
-    """
-    dec = f"decimal(20,{scale})"
-    return (df.groupBy(*key, F.to_date(ts).alias(day))
-            .agg(F.sum(F.col(amount).cast(dec)).alias(out)))
+def dedupe_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Identical rows once, after one shuffle on ``key``: the de-duplication and any later
+    grouping on ``key`` reuse that partitioning instead of shuffling again."""
+    return df.repartition(*key).distinct()
 
 
 def changed_from_previous(key: Sequence[str], order: Column | str, attrs: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import marketing_nameplate
-from ledgerflow.operators.rollups import daily_totals, latest_record, runs
+from ledgerflow.operators.rollups import dedupe_by_key, latest_record, runs
 from ledgerflow.operators.temporal import rolling_extrema, running_total, trailing_sum
 
 # The 21 descriptive columns of a prospect snapshot row.
@@ -42,8 +42,10 @@ def prospect_marketing_tags(prospects: DataFrame) -> DataFrame:
 
 def fifty_two_week_extremes(daily_market: DataFrame, rows: int = YEAR_OF_ROWS) -> DataFrame:
     """Per symbol and market day: highest high and lowest low over the day and the
-    ``rows - 1`` trading rows before it, each with the earliest date it occurred."""
-    market = daily_market.distinct()
+    ``rows - 1`` trading rows before it, each with the earliest date it occurred.
+
+    Rows are shuffled once, by symbol: de-duplication and every window reuse it."""
+    market = dedupe_by_key(daily_market, ["dm_s_symb"])
     out = rolling_extrema(market, ["dm_s_symb"], "dm_date", rows, "dm_high", "dm_low",
                           out=("high52", "high52_date", "low52", "low52_date"),
                           tie_breakers=["dm_high", "dm_low", "dm_close", "dm_vol", "batchid"])
@@ -64,16 +66,27 @@ def trailing_eps(financial_lines: DataFrame) -> DataFrame:
     return out.select("companyid", "fi_year", "fi_qtr", "fi_qtr_start_date", "eps", "eps4")
 
 
-def running_cash_balance(cash_transactions: DataFrame) -> DataFrame:
-    """Daily net movement and end-of-day running balance per account, on days with
-    activity, over all batches.
+def account_day_totals(cash: DataFrame) -> DataFrame:
+    """Net amount per account and day, rows equal in account, time, amount and text once.
 
-    Duplicates are removed on the four identifying columns; amounts are pre-aggregated to
-    one row per account and day before the running window, so even an account with a
-    tenth of all rows only carries one row per active day into the window.
+    Raw rows are shuffled once on (account, day): duplicates share both, so the
+    de-duplication and the daily sum run in place, and an account holding a tenth of
+    all rows is spread over its days.  Amounts are summed as decimals (exact cents).
     """
-    cash = cash_transactions.select("accountid", "ct_dts", "ct_amt", "ct_name").distinct()
-    daily = daily_totals(cash, ["accountid"], "ct_dts", "ct_amt")
+    keyed = cash.select("accountid", "ct_dts", "ct_amt", "ct_name", "batchid",
+                        F.to_date("ct_dts").alias("day"))
+    unique = (keyed.repartition("accountid", "day")
+              .groupBy("accountid", "day", "ct_dts", "ct_amt", "ct_name")
+              .agg(F.min("batchid").alias("batchid")))
+    return unique.groupBy("accountid", "day").agg(
+        F.sum(F.col("ct_amt").cast("decimal(20,2)")).alias("daily_total"),
+        F.max("batchid").alias("last_batch"), F.min("batchid").alias("first_batch"))
+
+
+def running_cash_balance(cash_transactions: DataFrame) -> DataFrame:
+    """Daily net movement and end-of-day running balance per account, on days with
+    activity, over all batches.  The running window sees one row per active day."""
+    daily = account_day_totals(cash_transactions)
     balance = running_total(daily, ["accountid"], ["day"], "daily_total", "balance")
     return balance.select("accountid", "day",
                           F.col("daily_total").cast("double").alias("daily_total"),
@@ -83,7 +96,7 @@ def running_cash_balance(cash_transactions: DataFrame) -> DataFrame:
 def trade_lifecycle(trade_history: DataFrame) -> DataFrame:
     """Per trade: creation time, last status (greatest status among rows at the last
     time), closing time when that status is CMPT or CNCL, and number of distinct changes."""
-    hist = trade_history.select("tradeid", "th_dts", "status").distinct()
+    hist = dedupe_by_key(trade_history.select("tradeid", "th_dts", "status"), ["tradeid"])
     agg = hist.groupBy("tradeid").agg(
         F.min("th_dts").alias("create_ts"),
         F.max(F.struct("th_dts", "status")).alias("__last"),
@@ -99,16 +112,14 @@ def trade_lifecycle(trade_history: DataFrame) -> DataFrame:
 def latest_trade_state(trades: DataFrame) -> DataFrame:
     """The whole latest record of each trade across history and change batches, by
     (t_dts, cdc_dsn) with NULL sequence lowest, plus first time, batches, last flag and
-    number of distinct rows."""
-    rows = trades.distinct()
+    number of distinct rows.  One shuffle on t_id serves de-duplication and aggregation."""
+    rows = dedupe_by_key(trades, ["t_id"])
     values = [c for c in TRADE_COLUMNS if c != "t_id"] + ["cdc_flag"]
-    latest = latest_record(rows, ["t_id"], ["t_dts", "cdc_dsn", "batchid"], values)
-    stats = rows.groupBy("t_id").agg(
+    latest = latest_record(rows, ["t_id"], ["t_dts", "cdc_dsn", "batchid"], values, extra=[
         F.min("t_dts").alias("first_dts"), F.min("batchid").alias("first_batch"),
-        F.max("batchid").alias("last_batch"), F.count(F.lit(1)).alias("rows"))
-    return (latest.join(stats, "t_id")
-            .select(*TRADE_COLUMNS, "first_dts", "first_batch", "last_batch",
-                    F.col("cdc_flag").alias("last_flag"), "rows"))
+        F.max("batchid").alias("last_batch"), F.count(F.lit(1)).alias("rows")])
+    return latest.select(*TRADE_COLUMNS, "first_dts", "first_batch", "last_batch",
+                         F.col("cdc_flag").alias("last_flag"), "rows")
 
 
 def prospect_snapshot_runs(prospects: DataFrame) -> DataFrame:

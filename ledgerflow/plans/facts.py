@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import date_key
-from ledgerflow.operators.rollups import daily_totals
 from ledgerflow.operators.temporal import as_of_join, rolling_extrema, running_total, trailing_sum
-from ledgerflow.plans.analytics import YEAR_OF_ROWS
+from ledgerflow.plans.analytics import YEAR_OF_ROWS, account_day_totals
 from ledgerflow.sources.tables import BATCH_DATES
 
 FACT_CASH_COLUMNS = ("sk_customerid", "sk_accountid", "sk_dateid", "cash", "batchid")
@@ -27,20 +26,10 @@ FACT_WATCH_COLUMNS = (
 
 # -- cash ----------------------------------------------------------------------------------
 def account_day_balances(cash_transactions: DataFrame, max_batch: int) -> DataFrame:
-    """Per account and active day: the running balance over batches <= ``max_batch``, and
-    the highest batch with activity on that day.
-
-    Rows equal in the four identifying columns count once.  Amounts are pre-aggregated to
-    account-days before the window, so a hot account carries one row per active day.
-    """
-    cash = (cash_transactions.where(F.col("batchid") <= max_batch)
-            .select("accountid", "ct_dts", "ct_amt", "ct_name", "batchid")
-            .groupBy("accountid", "ct_dts", "ct_amt", "ct_name")
-            .agg(F.min("batchid").alias("batchid")))
-    daily = (cash.groupBy("accountid", F.to_date("ct_dts").alias("day"))
-             .agg(F.sum(F.col("ct_amt").cast("decimal(20,2)")).alias("daily_total"),
-                  F.max("batchid").alias("last_batch"), F.min("batchid").alias("first_batch"),
-                  F.count_if(F.col("batchid") == max_batch).alias("rows_in_batch")))
+    """Per account and active day over batches <= ``max_batch``: the running balance, and
+    how many of the day's rows first arrived in ``max_batch``."""
+    daily = account_day_totals(cash_transactions.where(F.col("batchid") <= max_batch)) \
+        .withColumn("rows_in_batch", (F.col("last_batch") == max_batch).cast("int"))
     return running_total(daily, ["accountid"], ["day"], "daily_total", "balance")
 
 
