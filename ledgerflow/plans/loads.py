@@ -45,7 +45,8 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
     wh.log("alerts", quality_alerts(wh, _now(), last))
     totals = wh.store.write("ControlTotals", source_control_totals(wh))
     alerts = wh.messages().where(F.col("messagetype") == "Alert")
-    wh.store.write("AuditReport", audit_report(wh, totals, wh.messages(), alerts))
+    report = audit_report(wh, totals, wh.messages(), alerts).orderBy("test", "batch")
+    wh.store.write("AuditReport", report.coalesce(1))
     return wh.row_counts(last)
 
 

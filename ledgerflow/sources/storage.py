@@ -127,3 +127,24 @@ class TableStore:
          .partitionBy(partition_col).parquet(self.path(name)))
         self._save_schema(self.path(name), df.schema)
         return self.read(name)
+
+    # -- layout --------------------------------------------------------------------------
+    def write_clustered(self, name: str, df: DataFrame, cols: Sequence[str],
+                        partitions: int | None = None) -> DataFrame:
+        """Co-locate rows by ``cols`` (range partitions, sorted within each file) so that
+        Parquet min/max statistics let readers skip files on those columns."""
+        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        return self.write(name, clustered)
+
+    def write_sized(self, name: str, df: DataFrame, max_records_per_file: int,
+                    partition_by: Sequence[str] = ()) -> DataFrame:
+        """Rebalance partitions before writing and cap the rows of each file."""
+        path = self.path(name)
+        writer = df.hint("rebalance").write.mode("overwrite").option(
+            "maxRecordsPerFile", str(max_records_per_file)).option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self._save_schema(path, df.schema)
+        return self.read(name)

@@ -55,3 +55,39 @@ def test_ingest_from_specs(spark, small_tables_dir):
     got = ingest_from_specs(spark, [spec], store).collect()
     assert got[0]["rows"] == read_feed(spark, small_tables_dir, "trades").count()
     assert store.read("trades_small").columns == ["t_id", "t_st_id", "batchid"]
+
+
+def test_xml_readers_agree(spark):
+    from ledgerflow.sources.xml import read_xml_rows, read_xml_split
+    root = new_run_root(spark, "test-xml")
+    os.makedirs(root, exist_ok=True)
+    # Made-up action log for the test: two actions, one with an empty element.
+    text = ('<Actions>'
+            '<Action ActionType="NEW" ActionTS="2017-01-01T10:00:00"><Customer C_ID="7">'
+            '<Name><C_L_NAME>Doe</C_L_NAME><C_F_NAME></C_F_NAME></Name></Customer></Action>\n'
+            '<Action ActionType="INACT" ActionTS="2017-02-01T10:00:00"><Customer C_ID="7"/></Action>'
+            '</Actions>')
+    with open(f"{root}/actions.xml", "w") as out:
+        out.write(text)
+    schema = ("_ActionType string, _ActionTS string, "
+              "Customer struct<_C_ID: bigint, Name: struct<C_L_NAME: string, C_F_NAME: string>>")
+    from pyspark.sql.types import StructType
+    st = StructType.fromDDL(schema)
+    whole = read_xml_rows(spark, f"{root}/actions.xml", "Action", st)
+    split = read_xml_split(spark, f"{root}/actions.xml", "Action", st)
+    rows = sorted((r["_ActionType"], r["Customer"]["_C_ID"]) for r in whole.collect())
+    assert rows == [("INACT", 7), ("NEW", 7)]
+    assert sorted((r["_ActionType"], r["Customer"]["_C_ID"]) for r in split.collect()) == rows
+
+
+def test_control_totals_reader(spark):
+    from ledgerflow.sources.delimited import read_control_totals
+    root = new_run_root(spark, "test-audit-csv")
+    os.makedirs(f"{root}/Batch1", exist_ok=True)
+    # Made-up control totals for the test.
+    with open(f"{root}/Batch1/Customer_audit.csv", "w") as out:
+        out.write("DataSet,BatchID,Date,Attribute,Value,DValue\n")
+        out.write("DimCustomer,1,,C_NEW,12,\n")
+    rows = read_control_totals(spark, root).collect()
+    assert [(r["dataset"], r["batchid"], r["attribute"], r["value"]) for r in rows] == \
+        [("DimCustomer", 1, "C_NEW", 12)]
