@@ -150,3 +150,323 @@ FROM hr_employees
 WHERE regexp_full_match(trim(employeejobcode, ' '), '[+-]?[0-9]+')
   AND TRY_CAST(trim(employeejobcode, ' ') AS INTEGER) = 314
 """
+
+
+def _phone_sql(n: int) -> str:
+    p = f"customer.contact_info.c_phone_{n}"
+    return (f"CASE WHEN NULLIF({p}.c_local, '') IS NULL THEN NULL ELSE "
+            f"coalesce('+' || NULLIF({p}.c_ctry_code, '') || ' ', '') || "
+            f"coalesce('(' || NULLIF({p}.c_area_code, '') || ') ', '') || "
+            f"{p}.c_local || coalesce(NULLIF({p}.c_ext, ''), '') END AS phone{n}")
+
+
+# One flat, typed row per customer action.
+STAGE_CUSTOMER_ACTIONS = """
+SELECT customer.c_id AS customerid, customer.account.ca_id AS accountid,
+       customer.account.ca_b_id AS brokerid, NULLIF(customer.c_tax_id, '') AS taxid,
+       NULLIF(customer.account.ca_name, '') AS accountdesc,
+       TRY_CAST(NULLIF(customer.account.ca_tax_st, '') AS TINYINT) AS taxstatus,
+       CASE WHEN action_type IN ('CLOSEACCT', 'INACT') THEN 'Inactive' ELSE 'Active' END AS status,
+       NULLIF(customer.name.c_l_name, '') AS lastname, NULLIF(customer.name.c_f_name, '') AS firstname,
+       NULLIF(customer.name.c_m_name, '') AS middleinitial, NULLIF(customer.c_gndr, '') AS gender,
+       TRY_CAST(NULLIF(customer.c_tier, '') AS TINYINT) AS tier,
+       CASE WHEN regexp_full_match(customer.c_dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(customer.c_dob AS DATE) END AS dob,
+       NULLIF(customer.address.c_adline1, '') AS addressline1,
+       NULLIF(customer.address.c_adline2, '') AS addressline2,
+       NULLIF(customer.address.c_zipcode, '') AS postalcode,
+       NULLIF(customer.address.c_city, '') AS city,
+       NULLIF(customer.address.c_state_prov, '') AS stateprov,
+       NULLIF(customer.address.c_ctry, '') AS country,
+       """ + ",\n       ".join(_phone_sql(n) for n in (1, 2, 3)) + """,
+       NULLIF(customer.contact_info.c_prim_email, '') AS email1,
+       NULLIF(customer.contact_info.c_alt_email, '') AS email2,
+       NULLIF(customer.tax_info.c_lcl_tx_id, '') AS lcl_tx_id,
+       NULLIF(customer.tax_info.c_nat_tx_id, '') AS nat_tx_id,
+       action_ts AS update_ts, action_type AS actiontype
+FROM customer_mgmt
+"""
+
+_RATINGS = "'AAA','AA+','AA','AA-','A+','A','A-','BBB+','BBB','BBB-'"
+_LOW_RATINGS = "'BB+','BB','BB-','B+','B','B-','CCC+','CCC','CCC-','CC','C','D'"
+
+
+def _field(start: int, width: int) -> str:
+    return f"trim(substr(line, {start}, {width}), ' ')"
+
+
+# Company versions from fixed-width CMP lines.
+DIM_COMPANY = f"""
+WITH l AS (SELECT DISTINCT line FROM finwire WHERE substr(line, 16, 3) = 'CMP'),
+c AS (
+  SELECT line, TRY_STRPTIME(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS pts,
+         {_field(19, 60)} AS name, TRY_CAST({_field(79, 10)} AS BIGINT) AS companyid,
+         {_field(89, 4)} AS st, {_field(93, 2)} AS ind, {_field(95, 4)} AS rating,
+         CASE WHEN regexp_full_match({_field(99, 8)}, '[0-9]{{8}}')
+              THEN CAST(TRY_STRPTIME({_field(99, 8)}, '%Y%m%d') AS DATE) END AS foundingdate,
+         {_field(107, 80)} AS addressline1, {_field(187, 80)} AS addressline2,
+         {_field(267, 12)} AS postalcode, {_field(279, 25)} AS city, {_field(304, 20)} AS stateprov,
+         {_field(324, 24)} AS country, {_field(348, 46)} AS ceo, {_field(394, 150)} AS description
+  FROM l),
+j AS (SELECT c.*, r.name AS industry FROM c JOIN ref_codes r ON r.kind = 'INDUSTRY' AND r.code = c.ind),
+v AS (SELECT *, CAST(pts AS DATE) AS effectivedate,
+             coalesce(lead(CAST(pts AS DATE)) OVER (PARTITION BY companyid ORDER BY pts, line),
+                      DATE '9999-12-31') AS enddate
+      FROM j)
+SELECT CAST(strftime(effectivedate, '%Y%m%d') || CAST(companyid AS VARCHAR) AS BIGINT) AS sk_companyid,
+       companyid,
+       CASE st WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status,
+       name, industry,
+       CASE WHEN rating IN ({_RATINGS}, {_LOW_RATINGS}) THEN rating END AS sprating,
+       CASE WHEN rating IN ({_RATINGS}) THEN false WHEN rating IN ({_LOW_RATINGS}) THEN true END AS islowgrade,
+       ceo, addressline1, addressline2, postalcode, city, stateprov, country, description,
+       foundingdate, enddate = DATE '9999-12-31' AS iscurrent, 1 AS batchid, effectivedate, enddate
+FROM v WHERE effectivedate < enddate
+"""
+
+
+def _num(start: int, width: int, kind: str) -> str:
+    return f"TRY_CAST(NULLIF({_field(start, width)}, '') AS {kind})"
+
+
+# Quarterly reports tied to the company version valid on the posting date.
+FINANCIAL = f"""
+WITH dc AS ({DIM_COMPANY}),
+f AS (SELECT DISTINCT line FROM finwire WHERE substr(line, 16, 3) = 'FIN'),
+p AS (
+  SELECT CAST(TRY_STRPTIME(substr(line, 1, 8), '%Y%m%d') AS DATE) AS posted,
+         {_field(187, 60)} AS ref,
+         {_num(19, 4, 'INTEGER')} AS fi_year, {_num(23, 1, 'INTEGER')} AS fi_qtr,
+         CAST(TRY_STRPTIME({_field(24, 8)}, '%Y%m%d') AS DATE) AS fi_qtr_start_date,
+         {_num(40, 17, 'DOUBLE')} AS fi_revenue, {_num(57, 17, 'DOUBLE')} AS fi_net_earn,
+         {_num(74, 12, 'DOUBLE')} AS fi_basic_eps, {_num(86, 12, 'DOUBLE')} AS fi_dilut_eps,
+         {_num(98, 12, 'DOUBLE')} AS fi_margin, {_num(110, 17, 'DOUBLE')} AS fi_inventory,
+         {_num(127, 17, 'DOUBLE')} AS fi_assets, {_num(144, 17, 'DOUBLE')} AS fi_liability,
+         {_num(161, 13, 'BIGINT')} AS fi_out_basic, {_num(174, 13, 'BIGINT')} AS fi_out_dilut
+  FROM f),
+names AS (SELECT DISTINCT name, companyid FROM dc),
+r AS (SELECT p.*, CASE WHEN regexp_full_match(p.ref, '[0-9]+') THEN TRY_CAST(p.ref AS BIGINT)
+                       ELSE names.companyid END AS cid
+      FROM p LEFT JOIN names ON NOT regexp_full_match(p.ref, '[0-9]+') AND names.name = p.ref)
+SELECT dc.sk_companyid, fi_year, fi_qtr, fi_qtr_start_date, fi_revenue, fi_net_earn, fi_basic_eps,
+       fi_dilut_eps, fi_margin, fi_inventory, fi_assets, fi_liability, fi_out_basic, fi_out_dilut
+FROM r JOIN dc ON dc.companyid = r.cid AND dc.effectivedate <= r.posted AND r.posted < dc.enddate
+"""
+
+
+def _nameplate_sql(p: str) -> str:
+    inc = (f"(CASE WHEN regexp_full_match(trim({p}.income, ' '), '[0-9]+') "
+           f"THEN TRY_CAST(trim({p}.income, ' ') AS BIGINT) END)")
+    return ("concat_ws('+', "
+            f"CASE WHEN coalesce({p}.networth > 1000000 OR {inc} > 200000, false) THEN 'HighValue' END, "
+            f"CASE WHEN coalesce({p}.numberchildren > 3 OR {p}.numbercreditcards > 5, false) THEN 'Expenses' END, "
+            f"CASE WHEN coalesce({p}.age > 45, false) THEN 'Boomer' END, "
+            f"CASE WHEN coalesce({inc} < 50000 OR {p}.creditrating < 600 OR {p}.networth < 100000, false) "
+            "THEN 'MoneyAlert' END, "
+            f"CASE WHEN coalesce({p}.numbercars > 3 OR {p}.numbercreditcards > 7, false) THEN 'Spender' END, "
+            f"CASE WHEN coalesce({p}.age < 25 AND {p}.networth > 1000000, false) THEN 'Inherited' END)")
+
+
+_FILLED = ("taxid", "lastname", "firstname", "middleinitial", "gender", "tier", "dob",
+           "addressline1", "addressline2", "postalcode", "city", "stateprov", "country", "phone1",
+           "phone2", "phone3", "email1", "email2", "lcl_tx_id", "nat_tx_id")
+
+# Customer versions of batch 1.
+DIM_CUSTOMER = f"""
+WITH s AS ({STAGE_CUSTOMER_ACTIONS}),
+a AS (SELECT * FROM s WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT')),
+f AS (
+  SELECT customerid, status, update_ts, actiontype,
+         """ + ",\n         ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED) + f"""
+  FROM a
+  WINDOW w AS (PARTITION BY customerid ORDER BY update_ts, actiontype
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+v AS (SELECT *, CAST(update_ts AS DATE) AS effectivedate,
+             coalesce(lead(CAST(update_ts AS DATE)) OVER (PARTITION BY customerid ORDER BY update_ts, actiontype),
+                      DATE '9999-12-31') AS enddate
+      FROM f),
+best AS (
+  SELECT upper(lastname) AS l, upper(firstname) AS fn, upper(addressline1) AS a1,
+         upper(postalcode) AS z, upper(coalesce(addressline2, '')) AS a2, min(agencyid) AS agencyid
+  FROM prospects WHERE batchid = 1 GROUP BY ALL),
+pd AS (SELECT best.*, p.creditrating, p.networth, {_nameplate_sql('p')} AS marketingnameplate
+       FROM best JOIN prospects p ON p.batchid = 1 AND p.agencyid = best.agencyid)
+SELECT CAST(strftime(effectivedate, '%Y%m%d') || CAST(customerid AS VARCHAR) AS BIGINT) AS sk_customerid,
+       customerid, taxid, status, lastname, firstname, middleinitial,
+       CASE WHEN upper(gender) IN ('M', 'F') THEN upper(gender) ELSE 'U' END AS gender,
+       tier, dob, addressline1, addressline2, postalcode, city, stateprov, country,
+       phone1, phone2, phone3, email1, email2,
+       nt.name AS nationaltaxratedesc, nt.rate AS nationaltaxrate,
+       lt.name AS localtaxratedesc, lt.rate AS localtaxrate,
+       pd.agencyid, pd.creditrating, pd.networth, pd.marketingnameplate,
+       enddate = DATE '9999-12-31' AS iscurrent, 1 AS batchid, effectivedate, enddate
+FROM v
+JOIN ref_codes lt ON lt.kind = 'TAX' AND lt.code = v.lcl_tx_id
+JOIN ref_codes nt ON nt.kind = 'TAX' AND nt.code = v.nat_tx_id
+LEFT JOIN pd ON pd.l = upper(v.lastname) AND pd.fn = upper(v.firstname)
+            AND pd.a1 = upper(v.addressline1) AND pd.z = upper(v.postalcode)
+            AND pd.a2 = upper(coalesce(v.addressline2, ''))
+WHERE effectivedate < enddate
+"""
+
+
+def _date8(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{8}}') "
+            f"THEN CAST(TRY_STRPTIME({expr}, '%Y%m%d') AS DATE) END")
+
+
+def _key(expr: str, fmt: str = "%Y%m%d") -> str:
+    return f"CAST(strftime({expr}, '{fmt}') AS BIGINT)"
+
+
+_EOT = "DATE '9999-12-31'"
+
+# Security versions split at every version of the issuing company.
+DIM_SECURITY = f"""
+WITH dc AS ({DIM_COMPANY}),
+l AS (SELECT DISTINCT line FROM finwire WHERE substr(line, 16, 3) = 'SEC'),
+s AS (
+  SELECT line, TRY_STRPTIME(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS pts,
+         {_field(19, 15)} AS symbol, {_field(34, 6)} AS issue, {_field(40, 4)} AS st,
+         {_field(44, 70)} AS name, {_field(114, 6)} AS exchangeid,
+         {_num(120, 13, 'BIGINT')} AS sharesoutstanding,
+         {_date8(_field(133, 8))} AS firsttrade, {_date8(_field(141, 8))} AS firsttradeonexchange,
+         {_num(149, 12, 'DOUBLE')} AS dividend, {_field(161, 60)} AS ref
+  FROM l),
+v AS (SELECT *, CAST(pts AS DATE) AS eff,
+             coalesce(lead(CAST(pts AS DATE)) OVER (PARTITION BY symbol ORDER BY pts, line), {_EOT}) AS en
+      FROM s),
+names AS (SELECT DISTINCT name, companyid FROM dc),
+r AS (SELECT v.*, CASE WHEN regexp_full_match(v.ref, '[0-9]+') THEN TRY_CAST(v.ref AS BIGINT)
+                       ELSE names.companyid END AS cid
+      FROM v LEFT JOIN names ON NOT regexp_full_match(v.ref, '[0-9]+') AND names.name = v.ref
+      WHERE v.eff < v.en),
+x AS (SELECT r.*, dc.sk_companyid, greatest(r.eff, dc.effectivedate) AS effectivedate,
+             least(r.en, dc.enddate) AS enddate
+      FROM r JOIN dc ON dc.companyid = r.cid AND r.eff < dc.enddate AND dc.effectivedate < r.en)
+SELECT ('0x' || substr(md5(symbol || '|' || strftime(effectivedate, '%Y-%m-%d')), 1, 15))::BIGINT AS sk_securityid,
+       symbol, issue, CASE st WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status,
+       name, exchangeid, sk_companyid, sharesoutstanding, firsttrade, firsttradeonexchange, dividend,
+       enddate = {_EOT} AS iscurrent, 1 AS batchid, effectivedate, enddate
+FROM x
+"""
+
+_BROKERS = ("SELECT employeeid FROM hr_employees "
+            "WHERE regexp_full_match(trim(employeejobcode, ' '), '[+-]?[0-9]+') "
+            "AND TRY_CAST(trim(employeejobcode, ' ') AS INTEGER) = 314")
+
+# Account versions of batch 1, split at every overlapping customer version.
+DIM_ACCOUNT = f"""
+WITH s AS ({STAGE_CUSTOMER_ACTIONS}),
+cust AS ({DIM_CUSTOMER}),
+a AS (SELECT * FROM s WHERE actiontype IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT')
+                          AND accountid IS NOT NULL),
+f AS (
+  SELECT accountid, status, update_ts, actiontype,
+         """ + ",\n         ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}"
+                                    for c in ("accountdesc", "taxstatus", "brokerid", "customerid")) + f"""
+  FROM a
+  WINDOW w AS (PARTITION BY accountid ORDER BY update_ts, actiontype
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+v AS (SELECT *, CAST(update_ts AS DATE) AS eff,
+             coalesce(lead(CAST(update_ts AS DATE)) OVER (PARTITION BY accountid ORDER BY update_ts, actiontype),
+                      {_EOT}) AS en
+      FROM f),
+x AS (SELECT v.*, c.sk_customerid,
+             CASE WHEN c.customerid IS NULL THEN v.eff ELSE greatest(v.eff, c.effectivedate) END AS effectivedate,
+             CASE WHEN c.customerid IS NULL THEN v.en ELSE least(v.en, c.enddate) END AS enddate
+      FROM v LEFT JOIN cust c
+        ON c.customerid = v.customerid AND v.eff < c.enddate AND c.effectivedate < v.en
+      WHERE v.eff < v.en)
+SELECT CAST(strftime(effectivedate, '%Y%m%d') || CAST(accountid AS VARCHAR) AS BIGINT) AS sk_accountid,
+       accountid, b.employeeid AS sk_brokerid, sk_customerid, accountdesc, taxstatus, status,
+       enddate = {_EOT} AS iscurrent, 1 AS batchid, effectivedate, enddate
+FROM x JOIN ({_BROKERS}) b ON b.employeeid = x.brokerid
+"""
+
+# End-of-day balances of batch 1, keyed to the account version of the day.
+FACT_CASH_BALANCES = f"""
+WITH acct AS ({DIM_ACCOUNT}),
+c AS (SELECT DISTINCT accountid, ct_dts, ct_amt, ct_name FROM cash_transactions WHERE batchid = 1),
+d AS (SELECT accountid, CAST(ct_dts AS DATE) AS day, sum(CAST(ct_amt AS DECIMAL(18, 2))) AS t
+      FROM c GROUP BY accountid, CAST(ct_dts AS DATE)),
+b AS (SELECT accountid, day, sum(t) OVER (PARTITION BY accountid ORDER BY day) AS bal FROM d)
+SELECT a.sk_customerid, a.sk_accountid, {_key('b.day')} AS sk_dateid, CAST(bal AS DOUBLE) AS cash,
+       1 AS batchid
+FROM b JOIN acct a ON a.accountid = b.accountid AND a.effectivedate <= b.day AND b.day < a.enddate
+"""
+
+# Watches of batch 1 with the versions valid on the placing date.
+FACT_WATCHES = f"""
+WITH cust AS ({DIM_CUSTOMER}),
+sec AS ({DIM_SECURITY}),
+w AS (SELECT DISTINCT * FROM watch_history WHERE batchid = 1),
+g AS (SELECT w_c_id, w_s_symb, CAST(min(w_dts) AS DATE) AS placed,
+             CAST(max(CASE WHEN w_action = 'CNCL' THEN w_dts END) AS DATE) AS removed_on
+      FROM w GROUP BY w_c_id, w_s_symb)
+SELECT c.sk_customerid, s.sk_securityid, {_key('placed')} AS sk_dateid_dateplaced,
+       {_key('removed_on')} AS sk_dateid_dateremoved, 1 AS batchid, removed_on IS NOT NULL AS removed
+FROM g
+JOIN cust c ON c.customerid = g.w_c_id AND c.effectivedate <= placed AND placed < c.enddate
+JOIN sec s ON s.symbol = g.w_s_symb AND s.effectivedate <= placed AND placed < s.enddate
+"""
+
+_TRADE_VALUES = ("t_st_id", "t_tt_id", "t_is_cash", "t_s_symb", "quantity", "bidprice", "t_ca_id",
+                 "executedby", "tradeprice", "fee", "commission", "tax")
+
+# Trades of batch 1 with lifecycle times and keys of the versions valid on creation.
+DIM_TRADE = f"""
+WITH sec AS ({DIM_SECURITY}),
+acct AS ({DIM_ACCOUNT}),
+t AS (SELECT DISTINCT * FROM trades WHERE batchid = 1),
+tl AS (SELECT * FROM t QUALIFY row_number() OVER (
+         PARTITION BY t_id ORDER BY t_dts DESC, """ + ", ".join(f"{c} DESC NULLS LAST" for c in _TRADE_VALUES) + f""") = 1),
+h AS ({TRADE_LIFECYCLE}),
+x AS (SELECT tl.*, h.create_ts, h.last_status, h.close_ts, CAST(h.create_ts AS DATE) AS cd
+      FROM tl JOIN h ON h.tradeid = tl.t_id)
+SELECT x.t_id AS tradeid, a.sk_brokerid,
+       {_key('create_ts')} AS sk_createdateid, {_key('create_ts', '%H%M%S')} AS sk_createtimeid,
+       {_key('close_ts')} AS sk_closedateid, {_key('close_ts', '%H%M%S')} AS sk_closetimeid,
+       CASE last_status WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' WHEN 'PNDG' THEN 'Pending'
+                        WHEN 'SBMT' THEN 'Submitted' WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status,
+       CASE t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TSL' THEN 'Stop Loss'
+                    WHEN 'TLS' THEN 'Limit Sell' WHEN 'TLB' THEN 'Limit Buy' END AS type,
+       t_is_cash = 1 AS cashflag, s.sk_securityid, s.sk_companyid, quantity, bidprice,
+       a.sk_customerid, a.sk_accountid, executedby, tradeprice, fee, commission, tax, 1 AS batchid,
+       close_ts IS NOT NULL AS closed
+FROM x
+JOIN sec s ON s.symbol = x.t_s_symb AND s.effectivedate <= cd AND cd < s.enddate
+JOIN acct a ON a.accountid = x.t_ca_id AND a.effectivedate <= cd AND cd < a.enddate
+"""
+
+# Daily market rows of batch 1 with 52-week extremes, P/E and yield.
+FACT_MARKET_HISTORY = f"""
+WITH sec AS ({DIM_SECURITY}),
+fin AS ({FINANCIAL}),
+dc AS ({DIM_COMPANY}),
+m AS (SELECT DISTINCT * FROM daily_market WHERE batchid = 1),
+w AS (
+  SELECT m.*,
+         max({{'v': dm_high, 'd': -(dm_date - DATE '1970-01-01')}}) OVER win AS hi,
+         min({{'v': dm_low, 'd': (dm_date - DATE '1970-01-01')}}) OVER win AS lo
+  FROM m
+  WINDOW win AS (PARTITION BY dm_s_symb
+                 ORDER BY dm_date, dm_high, dm_low, dm_close, dm_vol NULLS FIRST, batchid
+                 ROWS BETWEEN 364 PRECEDING AND CURRENT ROW)),
+e AS (SELECT fin.sk_companyid, fin.fi_qtr_start_date,
+             sum(fin.fi_basic_eps) OVER (PARTITION BY dc.companyid
+                                         ORDER BY fin.fi_qtr_start_date, fin.fi_year, fin.fi_qtr,
+                                                  fin.sk_companyid, fin.fi_basic_eps
+                                         ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS eps4
+      FROM fin JOIN dc ON dc.sk_companyid = fin.sk_companyid)
+SELECT s.sk_securityid, s.sk_companyid, {_key('dm_date')} AS sk_dateid,
+       CASE WHEN eps4 = 0 THEN NULL ELSE dm_close / eps4 END AS peratio,
+       (CASE WHEN dm_close = 0 THEN NULL ELSE s.dividend / dm_close END) / 100 AS yield,
+       hi.v AS fiftytwoweekhigh, {_key("DATE '1970-01-01' + CAST(-hi.d AS INTEGER)")} AS sk_fiftytwoweekhighdate,
+       lo.v AS fiftytwoweeklow, {_key("DATE '1970-01-01' + CAST(lo.d AS INTEGER)")} AS sk_fiftytwoweeklowdate,
+       dm_close AS closeprice, dm_high AS dayhigh, dm_low AS daylow, dm_vol AS volume, 1 AS batchid
+FROM w
+JOIN sec s ON s.symbol = w.dm_s_symb AND s.effectivedate <= dm_date AND dm_date < s.enddate
+LEFT JOIN e ON e.sk_companyid = s.sk_companyid AND year(e.fi_qtr_start_date) = year(dm_date)
+           AND quarter(e.fi_qtr_start_date) = quarter(dm_date)
+"""
