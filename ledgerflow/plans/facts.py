@@ -50,7 +50,11 @@ def fact_cash_balances_incremental(cash_transactions: DataFrame, dim_account_aft
     """FactCashBalances rows of one batch: account-days with a transaction of this batch
     (late rows included), balances continuing from earlier batches, keyed to the account's
     current version."""
-    bal = account_day_balances(cash_transactions, batch).where(F.col("rows_in_batch") > 0)
+    # Only accounts with activity in this batch get rows, so only their history is
+    # aggregated and windowed; the semi-join keeps the shuffle proportional to the batch.
+    touched = cash_transactions.where(F.col("batchid") == batch).select("accountid").distinct()
+    history = cash_transactions.join(touched, "accountid", "left_semi")
+    bal = account_day_balances(history, batch).where(F.col("rows_in_batch") > 0)
     acct = dim_account_after.where(F.col("iscurrent")).select(
         F.col("accountid").alias("__a_id"), "sk_accountid", "sk_customerid")
     joined = bal.join(acct, bal["accountid"] == acct["__a_id"])
