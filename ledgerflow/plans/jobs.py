@@ -16,7 +16,7 @@ from ledgerflow.plans import customer as cust
 from ledgerflow.plans import audit, quality
 from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.warehouse import Warehouse
-from ledgerflow.session import apply_defaults, new_run_root
+from ledgerflow.session import apply_defaults, new_run_root, shared_root
 from ledgerflow.sources.tables import read_feed
 
 
@@ -30,10 +30,25 @@ def new_warehouse(spark: SparkSession, tables_dir: str, label: str = "warehouse"
 _SHARED: dict[tuple[str, str], Warehouse] = {}
 
 
+def _build_digest(tables_dir: str) -> str:
+    """Digest of the tables folder and of this library's source, naming a warehouse folder
+    that later sessions may resume or reuse; changed code never reuses old tables."""
+    import hashlib
+    import pathlib
+
+    digest = hashlib.sha1(str(pathlib.Path(tables_dir).resolve()).encode())
+    package = pathlib.Path(__file__).resolve().parent.parent
+    for source in sorted(package.rglob("*.py")):
+        digest.update(source.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def shared_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    key = (spark.sparkContext.applicationId, tables_dir)
+    apply_defaults(spark)
+    root = f"{shared_root(spark)}/warehouse-{_build_digest(tables_dir)}"
+    key = (spark.sparkContext.applicationId, root)
     if key not in _SHARED:
-        _SHARED[key] = new_warehouse(spark, tables_dir, "warehouse")
+        _SHARED[key] = Warehouse(spark, tables_dir, root)
     return _SHARED[key]
 
 
@@ -43,9 +58,10 @@ def reset_shared() -> None:
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The shared warehouse after the full audited load of batches 1 to 3."""
+    """The shared warehouse after the full audited load of batches 1 to 3 (resumed at the
+    first batch without a completion record if an earlier session stopped part way)."""
     wh = shared_warehouse(spark, tables_dir)
-    if not wh.store.has("AuditReport"):
+    if not (wh.store.has("AuditReport") and wh.completed_batches() >= {0, 1, 2, 3}):
         load_incremental(wh)
     return wh
 
