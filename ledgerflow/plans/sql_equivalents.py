@@ -470,3 +470,64 @@ JOIN sec s ON s.symbol = w.dm_s_symb AND s.effectivedate <= dm_date AND dm_date
 LEFT JOIN e ON e.sk_companyid = s.sk_companyid AND year(e.fi_qtr_start_date) = year(dm_date)
            AND quarter(e.fi_qtr_start_date) = quarter(dm_date)
 """
+
+
+def _feed_batch_date(col: str) -> str:
+    return (f"CASE {col} WHEN 1 THEN DATE '2017-07-07' WHEN 2 THEN DATE '2017-07-08' "
+            f"WHEN 3 THEN DATE '2017-07-09' END")
+
+
+# Per-batch control totals recomputed from the raw feeds.
+SOURCE_CONTROL_TOTALS = f"""
+WITH s AS ({STAGE_CUSTOMER_ACTIONS}),
+cust_days AS (SELECT customerid, CAST(update_ts AS DATE) AS d, count(*) AS n FROM s
+              WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT') GROUP BY ALL),
+acct_days AS (SELECT accountid, CAST(update_ts AS DATE) AS d, count(*) AS n FROM s
+              WHERE actiontype IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT') AND accountid IS NOT NULL
+              GROUP BY ALL),
+cf AS (SELECT *, {_feed_batch_date('batchid')} AS bd FROM customer_feed),
+cf_rep AS (SELECT batchid, customerid, count(*) AS n FROM customer_feed GROUP BY ALL),
+af_rep AS (SELECT batchid, accountid, count(*) AS n FROM account_feed GROUP BY ALL)
+SELECT 'DimBroker' AS dataset, 1 AS batchid, 'HR_BROKERS' AS attribute, count(*) AS value
+FROM ({_BROKERS})
+UNION ALL SELECT 'DimCustomer', 1, 'C_NEW', count(*) FILTER (WHERE actiontype = 'NEW') FROM s
+UNION ALL SELECT 'DimCustomer', 1, 'C_UPDCUST', count(*) FILTER (WHERE actiontype = 'UPDCUST') FROM s
+UNION ALL SELECT 'DimCustomer', 1, 'C_INACT', count(*) FILTER (WHERE actiontype = 'INACT') FROM s
+UNION ALL SELECT 'DimCustomer', 1, 'C_ID_HIST', coalesce(sum(n - 1), 0) FROM cust_days
+UNION ALL SELECT 'DimCustomer', 1, 'C_TIER_INV', count(*) FROM customer_mgmt
+          WHERE customer.c_tier IS NOT NULL AND customer.c_tier NOT IN ('1', '2', '3')
+UNION ALL SELECT 'DimCustomer', 1, 'C_DOB_TO', count(*) FROM s
+          WHERE dob <= DATE '2017-07-07' - INTERVAL 100 YEAR
+UNION ALL SELECT 'DimCustomer', 1, 'C_DOB_TY', count(*) FROM s WHERE dob > DATE '2017-07-07'
+UNION ALL SELECT 'DimCustomer', batchid, 'C_NEW', count(*) FILTER (WHERE cdc_flag = 'I') FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_UPDCUST', count(*) FILTER (WHERE cdc_flag = 'U') FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_INACT', count(*) FILTER (WHERE status = 'INAC') FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_TIER_INV', count(*) FILTER (WHERE tier IS NOT NULL AND tier NOT IN (1, 2, 3))
+          FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_DOB_TO', count(*) FILTER (WHERE dob <= bd - INTERVAL 100 YEAR)
+          FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_DOB_TY', count(*) FILTER (WHERE dob > bd) FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_ID_HIST', sum(n - 1) FROM cf_rep GROUP BY batchid
+UNION ALL SELECT 'DimAccount', 1, 'CA_ADDACCT', count(*) FILTER (WHERE actiontype IN ('NEW', 'ADDACCT')) FROM s
+UNION ALL SELECT 'DimAccount', 1, 'CA_UPDACCT', count(*) FILTER (WHERE actiontype = 'UPDACCT') FROM s
+UNION ALL SELECT 'DimAccount', 1, 'CA_CLOSEACCT', count(*) FILTER (WHERE actiontype = 'CLOSEACCT') FROM s
+UNION ALL SELECT 'DimAccount', 1, 'CA_ID_HIST', coalesce(sum(n - 1), 0) FROM acct_days
+UNION ALL SELECT 'DimAccount', batchid, 'CA_ADDACCT', count(*) FILTER (WHERE cdc_flag = 'I') FROM account_feed GROUP BY batchid
+UNION ALL SELECT 'DimAccount', batchid, 'CA_UPDACCT', count(*) FILTER (WHERE cdc_flag = 'U') FROM account_feed GROUP BY batchid
+UNION ALL SELECT 'DimAccount', batchid, 'CA_CLOSEACCT', count(*) FILTER (WHERE status = 'INAC') FROM account_feed GROUP BY batchid
+UNION ALL SELECT 'DimAccount', batchid, 'CA_ID_HIST', sum(n - 1) FROM af_rep GROUP BY batchid
+UNION ALL SELECT 'DimCompany', 1, 'FW_CMP', count(*) FILTER (WHERE substr(line, 16, 3) = 'CMP') FROM finwire
+UNION ALL SELECT 'DimSecurity', 1, 'FW_SEC', count(*) FILTER (WHERE substr(line, 16, 3) = 'SEC') FROM finwire
+UNION ALL SELECT 'Financial', 1, 'FW_FIN', count(*) FILTER (WHERE substr(line, 16, 3) = 'FIN') FROM finwire
+UNION ALL SELECT 'DimTrade', batchid, 'T_NEW', count(*) FILTER (WHERE batchid = 1 OR cdc_flag = 'I') FROM trades GROUP BY batchid
+UNION ALL SELECT 'DimTrade', batchid, 'T_CanceledTrades', count(*) FILTER (WHERE t_st_id = 'CNCL') FROM trades GROUP BY batchid
+UNION ALL SELECT 'DimTrade', batchid, 'T_InvalidCommision', count(*) FILTER (WHERE commission > tradeprice * quantity)
+          FROM trades GROUP BY batchid
+UNION ALL SELECT 'DimTrade', batchid, 'T_InvalidCharge', count(*) FILTER (WHERE fee > tradeprice * quantity)
+          FROM trades GROUP BY batchid
+UNION ALL SELECT 'FactWatches', batchid, 'WH_ACTIVE',
+          count(*) FILTER (WHERE w_action = 'ACTV') - count(*) FILTER (WHERE w_action = 'CNCL')
+          FROM watch_history GROUP BY batchid
+UNION ALL SELECT 'FactWatches', batchid, 'WH_RECORDS', count(*) FROM watch_history GROUP BY batchid
+UNION ALL SELECT 'FactMarketHistory', batchid, 'DM_RECORDS', count(*) FROM daily_market GROUP BY batchid
+"""

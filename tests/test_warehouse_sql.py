@@ -19,6 +19,7 @@ CASES = [
     (jobs.fact_cash_balances, sql.FACT_CASH_BALANCES),
     (jobs.fact_watches, sql.FACT_WATCHES),
     (jobs.fact_market_history, sql.FACT_MARKET_HISTORY),
+    (jobs.source_control_totals, sql.SOURCE_CONTROL_TOTALS),
 ]
 
 
