@@ -19,6 +19,8 @@ Layout under the warehouse root (plain Parquet, one writer):
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ LOG_COLUMNS = ("messagedateandtime", "batchid", "messagesource", "messagetext",
                "messagedata")
 
 
+def run_together(steps: Sequence[Callable[[], object]]) -> None:
+    """Run independent build steps as concurrent Spark jobs of this session, so small
+    tables fill the cluster slots that one job alone leaves idle; the first failure is
+    raised once every step has ended."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
 class Warehouse:
     """A brokerage warehouse rooted at ``root`` and loaded from the feeds in ``feeds_dir``."""
 
@@ -269,12 +281,14 @@ class Warehouse:
             self.store.read("DimSecurity")), 1))
 
     def load_history(self) -> None:
-        """Every table of batch 1, in dependency order."""
-        for build in (self.build_reference, self.build_broker, self.build_company,
-                      self.build_security, self.build_financial, self.build_customer,
-                      self.build_account, self.build_prospect, self.build_trade, self.build_cash,
-                      self.build_market, self.build_watches):
-            build()
+        """Every table of batch 1.  The builds of each group depend only on tables of
+        earlier groups, so a group runs as concurrent jobs."""
+        for group in ((self.build_reference, self.build_broker, self.build_staging),
+                      (self.build_company, self.build_customer),
+                      (self.build_security, self.build_financial, self.build_account,
+                       self.build_prospect),
+                      (self.build_trade, self.build_cash, self.build_market, self.build_watches)):
+            run_together(group)
 
     def _split_trades(self, rows: DataFrame, batch: int) -> None:
         """Persist trade rows of a batch: closed ones into the closed partitions, the
@@ -291,28 +305,50 @@ class Warehouse:
 
     # -- increments ----------------------------------------------------------------------
     def apply_batch(self, batch: int) -> None:
-        """Apply change batch ``batch`` (2 or 3), reading the state after ``batch - 1``."""
+        """Apply change batch ``batch`` (2 or 3), reading the state after ``batch - 1``.
+
+        Customers come first; accounts, prospects and watches need the new customers;
+        trades and cash need the new accounts; market history needs neither.  Each group
+        runs as concurrent jobs."""
         s, prev = self.store, batch - 1
         company, security, financial = s.read("DimCompany"), s.read("DimSecurity"), s.read("Financial")
-        customer = self._write("DimCustomer", cust.dim_customer_incremental(
-            s.read_version("DimCustomer", prev), self.feed("customer_feed"), s.read("TaxRate"),
-            self.feed("prospects"), batch), ["iscurrent"], version=batch, segment="current")
-        account = s.write_version("DimAccount", acct.dim_account_incremental(
-            s.read_version("DimAccount", prev), self.feed("account_feed"), customer,
-            s.read("DimBroker"), batch), batch, ["iscurrent"])
-        s.write_version("Prospect", cust.prospect_table(
-            s.read("stage/ProspectRuns"), customer.where(F.col("iscurrent")), batch), batch)
-        known = self.table("DimTrade", prev).select("tradeid")
-        trades = trd.dim_trade_incremental(s.read_version("DimTrade.open", prev), known,
-                                           self.feed("trades"), security, account, batch)
-        self._split_trades(trades, batch)
-        self._write_batch("FactCashBalances", facts.fact_cash_balances_incremental(
-            self.feed("cash_transactions"), account, batch), batch)
-        self._write_batch("FactMarketHistory", facts.fact_market_history_incremental(
-            self.feed("daily_market"), security, financial, company, batch), batch)
-        watches = facts.fact_watches_incremental(s.read_version("FactWatches.open", prev),
-                                                 self.feed("watch_history"), customer, security, batch)
-        self._split_watches(watches, batch)
+        out: dict[str, DataFrame] = {}
+
+        def customers() -> None:
+            out["customer"] = self._write("DimCustomer", cust.dim_customer_incremental(
+                s.read_version("DimCustomer", prev), self.feed("customer_feed"), s.read("TaxRate"),
+                self.feed("prospects"), batch), ["iscurrent"], version=batch, segment="current")
+
+        def market() -> None:
+            self._write_batch("FactMarketHistory", facts.fact_market_history_incremental(
+                self.feed("daily_market"), security, financial, company, batch), batch)
+
+        def accounts() -> None:
+            out["account"] = s.write_version("DimAccount", acct.dim_account_incremental(
+                s.read_version("DimAccount", prev), self.feed("account_feed"), out["customer"],
+                s.read("DimBroker"), batch), batch, ["iscurrent"])
+
+        def prospects() -> None:
+            s.write_version("Prospect", cust.prospect_table(
+                s.read("stage/ProspectRuns"), out["customer"].where(F.col("iscurrent")), batch), batch)
+
+        def watches() -> None:
+            self._split_watches(facts.fact_watches_incremental(
+                s.read_version("FactWatches.open", prev), self.feed("watch_history"),
+                out["customer"], security, batch), batch)
+
+        def trades() -> None:
+            known = self.table("DimTrade", prev).select("tradeid")
+            self._split_trades(trd.dim_trade_incremental(
+                s.read_version("DimTrade.open", prev), known, self.feed("trades"), security,
+                out["account"], batch), batch)
+
+        def cash() -> None:
+            self._write_batch("FactCashBalances", facts.fact_cash_balances_incremental(
+                self.feed("cash_transactions"), out["account"], batch), batch)
+
+        for group in ((customers, market), (accounts, prospects, watches), (trades, cash)):
+            run_together(group)
 
     # -- validation ----------------------------------------------------------------------
     def validate(self, batch: int, clock: _dt.datetime | None = None) -> None:
