@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.audit import audit_report
 from ledgerflow.plans.quality import quality_alerts, source_control_totals, visibility_snapshot
-from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.plans.warehouse import Warehouse, run_together
 
 
 def _now() -> _dt.datetime:
@@ -42,8 +42,11 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
             log_visibility(wh, joined=False)
             log_visibility(wh, joined=True)
     last = max(batches)
-    wh.log("alerts", quality_alerts(wh, _now(), last))
-    totals = wh.store.write("ControlTotals", source_control_totals(wh))
+    # Alerts go to the message log and totals to their own table, so they run side by side;
+    # the audit reads both and comes after.
+    run_together([lambda: wh.log("alerts", quality_alerts(wh, _now(), last)),
+                  lambda: wh.store.write("ControlTotals", source_control_totals(wh))])
+    totals = wh.store.read("ControlTotals")
     alerts = wh.messages().where(F.col("messagetype") == "Alert")
     report = audit_report(wh, totals, wh.messages(), alerts).orderBy("test", "batch")
     wh.store.write("AuditReport", report.coalesce(1))
