@@ -17,13 +17,13 @@ from ledgerflow.sources.tables import read_feed
 
 # Labelled documents that the model is learnt from, at most, and the passes over them.
 TRAINING_ROWS = 40_000
-PASSES = 2
+PASSES = 4
 HASH_BITS = 22
 # Distances between the two words of a pair: 1 is a bigram, the others skip words.
 PAIR_DISTANCES = (1, 2, 3)
 THRESHOLD = 0.7
 
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 2.0, 1.0
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 8.0, 0.1
 
 
 def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
