@@ -16,7 +16,7 @@ from ledgerflow.llm.text import NOT_ALPHANUMERIC, Chunk, chunks, map_texts, mix
 from ledgerflow.sources.tables import read_feed
 
 # Labelled documents that the model is learnt from, at most, and the passes over them.
-TRAINING_ROWS = 40_000
+TRAINING_ROWS = 20_000
 PASSES = 4
 HASH_BITS = 22
 # Distances between the two words of a pair: 1 is a bigram, the others skip words.
