@@ -42,7 +42,7 @@ def dim_company(finwire: DataFrame, industry: DataFrame) -> DataFrame:
     posting date of the company's next line, and the day's last line wins.
     """
     cmp = records(finwire, "CMP", CMP_LAYOUT)
-    joined = cmp.join(F.broadcast(industry), cmp["industryid"] == industry["in_id"])
+    joined = cmp.join(industry, cmp["industryid"] == industry["in_id"])
     versions = versions_from_log(
         joined.withColumn("companyid", F.col("cik").try_cast("bigint")),
         ["companyid"], ["posted_at", "line"], "posted_at")
@@ -76,10 +76,11 @@ def resolve_company(lines: DataFrame, names: DataFrame, ref: str = "company_ref"
     """Company id of a reference that holds either a zero-padded id or a name.
 
     Instead of an OR join, numeric references are cast and only name references look up
-    the name table (a plain equi-join); unresolved names give NULL.
+    the name table (a plain equi-join); unresolved names give NULL.  Numeric references get
+    keys of their own that match no name, so they spread over all partitions.
     """
     numeric = F.col(ref).rlike(r"^[0-9]+$")
-    keyed = lines.withColumn("__by_name", F.when(~numeric, F.col(ref)))
+    keyed = lines.withColumn("__by_name", F.when(numeric, F.concat(F.lit("\0"), F.col(ref))).otherwise(F.col(ref)))
     joined = keyed.join(names, keyed["__by_name"] == names["ref_name"], "left")
     return (joined.withColumn(out, F.when(numeric, F.col(ref).try_cast("bigint"))
                               .otherwise(F.col("ref_companyid")))

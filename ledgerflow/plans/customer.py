@@ -125,13 +125,11 @@ def attach_demographics(customers: DataFrame, demographics: DataFrame) -> DataFr
 
 def attach_tax_rates(customers: DataFrame, tax_rates: DataFrame, how: str = "inner") -> DataFrame:
     """Local and national tax descriptions and rates; an unknown code drops the row
-    (inner) or leaves NULLs (left).  TaxRate is a fixed-size lookup, so it is broadcast."""
-    lcl = F.broadcast(tax_rates.select(F.col("tx_id").alias("__l_id"),
-                                       F.col("tx_name").alias("localtaxratedesc"),
-                                       F.col("tx_rate").alias("localtaxrate")))
-    nat = F.broadcast(tax_rates.select(F.col("tx_id").alias("__n_id"),
-                                       F.col("tx_name").alias("nationaltaxratedesc"),
-                                       F.col("tx_rate").alias("nationaltaxrate")))
+    (inner) or leaves NULLs (left)."""
+    lcl = tax_rates.select(F.col("tx_id").alias("__l_id"), F.col("tx_name").alias("localtaxratedesc"),
+                           F.col("tx_rate").alias("localtaxrate"))
+    nat = tax_rates.select(F.col("tx_id").alias("__n_id"), F.col("tx_name").alias("nationaltaxratedesc"),
+                           F.col("tx_rate").alias("nationaltaxrate"))
     out = customers.join(lcl, customers["lcl_tx_id"] == lcl["__l_id"], how)
     out = out.join(nat, out["nat_tx_id"] == nat["__n_id"], how)
     return out.drop("__l_id", "__n_id")

@@ -142,8 +142,8 @@ def fact_holdings(trades: DataFrame, dim_trade_df: DataFrame, batch: int | None
 
     Buys add the quantity and sells subtract it; the running position per (account,
     symbol) is a running window sum after one shuffle on that pair.  With ``batch`` only
-    the changes of trades completed in that batch are returned, the position still
-    counting every earlier completed trade.
+    the changes of trades that DimTrade completed in that batch are returned, the position
+    still counting every earlier completed trade; later rows of closed trades add none.
     """
     rows = trades.distinct()
     values = [c for c in TRADE_COLUMNS if c != "t_id"] + ["batchid"]
@@ -154,15 +154,15 @@ def fact_holdings(trades: DataFrame, dim_trade_df: DataFrame, batch: int | None
     w = (Window.partitionBy("t_ca_id", "t_s_symb").orderBy("t_dts", "t_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     positions = done.withColumn("currentholding", F.sum(signed.cast("bigint")).over(w))
-    if batch is not None:
-        positions = positions.where(F.col("batchid") == batch)
     dt = dim_trade_df.select("tradeid", "sk_customerid", "sk_accountid", "sk_securityid",
                              "sk_companyid", "sk_closedateid", "sk_closetimeid",
-                             F.col("tradeprice").alias("__price"))
+                             F.col("tradeprice").alias("__price"), F.col("batchid").alias("__batch"))
     joined = positions.join(dt, positions["t_id"] == dt["tradeid"])
+    if batch is not None:
+        joined = joined.where(F.col("__batch") == batch)
     return joined.select(
         "tradeid", F.col("t_id").alias("currenttradeid"), "sk_customerid", "sk_accountid",
         "sk_securityid", "sk_companyid", F.col("sk_closedateid").alias("sk_dateid"),
         F.col("sk_closetimeid").alias("sk_timeid"), F.col("__price").alias("currentprice"),
         F.col("currentholding").cast("int").alias("currentholding"),
-        F.col("batchid").cast("int").alias("batchid"))
+        F.col("__batch").cast("int").alias("batchid"))

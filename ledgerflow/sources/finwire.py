@@ -106,7 +106,7 @@ def split_record_types(lines: DataFrame, line_col: str = "line") -> DataFrame:
                           F.when(is_whole_number(ref), F.lit("FIN_COMPANYID"))
                           .otherwise(F.lit("FIN_NAME"))).otherwise(rtype),
         "recdate": yyyymmdd_date(F.substring(line, 1, 8)),
-        "value": F.substring(line, 19, 1 << 20),
+        "value": line.substr(F.lit(19), F.length(line)),
     })
 
 
