@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import analytics
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
-from ledgerflow.plans import audit, quality
+from ledgerflow.plans import audit, quality, statements
 from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import apply_defaults, new_run_root, shared_root
@@ -101,6 +101,12 @@ def prospect_snapshot_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.prospect_snapshot_runs(_feed(spark, tables_dir, "prospects"))
 
 
+def monthly_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.monthly_account_statements(*[
+        _feed(spark, tables_dir, name)
+        for name in ("cash_transactions", "holding_history", "trades", "daily_market")])
+
+
 # -- staging -------------------------------------------------------------------------------
 def finwire_record_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = shared_warehouse(spark, tables_dir)

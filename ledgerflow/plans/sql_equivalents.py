@@ -531,3 +531,41 @@ UNION ALL SELECT 'FactWatches', batchid, 'WH_ACTIVE',
 UNION ALL SELECT 'FactWatches', batchid, 'WH_RECORDS', count(*) FROM watch_history GROUP BY batchid
 UNION ALL SELECT 'FactMarketHistory', batchid, 'DM_RECORDS', count(*) FROM daily_market GROUP BY batchid
 """
+
+# Monthly statements, valuing every position anew at each statement's month end.
+MONTHLY_ACCOUNT_STATEMENTS = """
+WITH cash AS (
+  SELECT DISTINCT accountid, ct_dts, ct_amt::DECIMAL(20, 2) AS amt FROM cash_transactions),
+done AS (
+  SELECT t_id, t_dts, t_ca_id, t_s_symb FROM trades WHERE t_st_id = 'CMPT'
+  QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY t_dts, t_ca_id, t_s_symb) = 1),
+moves AS (
+  SELECT d.t_ca_id AS accountid, d.t_s_symb AS symbol, d.t_dts AS moved_at, h.hh_after_qty - h.hh_before_qty AS qty
+  FROM (SELECT DISTINCT * FROM holding_history) h JOIN done d ON h.hh_t_id = d.t_id),
+months AS (
+  SELECT accountid, date_trunc('month', ct_dts)::DATE AS month FROM cash
+  UNION SELECT accountid, date_trunc('month', moved_at)::DATE FROM moves),
+held AS (
+  SELECT m.accountid, m.month, v.symbol, sum(v.qty) AS position
+  FROM months m JOIN moves v ON v.accountid = m.accountid AND v.moved_at < m.month + INTERVAL 1 MONTH
+  GROUP BY ALL HAVING sum(v.qty) <> 0),
+closes AS (
+  SELECT dm_s_symb AS symbol, dm_date, max(dm_close) AS price FROM daily_market GROUP BY ALL),
+valued AS (
+  SELECT h.accountid, h.month, count(*) AS positions,
+         sum(h.position * coalesce(c.price, 0)::DECIMAL(18, 4)) AS market_value
+  FROM (SELECT *, (month + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE AS month_end FROM held) h
+  ASOF LEFT JOIN closes c ON h.symbol = c.symbol AND h.month_end >= c.dm_date
+  GROUP BY ALL),
+flows AS (
+  SELECT m.accountid, m.month,
+         sum(CASE WHEN c.amt > 0 AND date_trunc('month', c.ct_dts) = m.month THEN c.amt END) AS cash_in,
+         sum(CASE WHEN c.amt < 0 AND date_trunc('month', c.ct_dts) = m.month THEN c.amt END) AS cash_out,
+         sum(c.amt) AS cash_balance
+  FROM months m LEFT JOIN cash c ON c.accountid = m.accountid AND c.ct_dts < m.month + INTERVAL 1 MONTH
+  GROUP BY ALL)
+SELECT f.accountid, f.month, coalesce(cash_in, 0)::DOUBLE AS cash_in,
+       coalesce(cash_out, 0)::DOUBLE AS cash_out, coalesce(cash_balance, 0)::DOUBLE AS cash_balance,
+       coalesce(v.positions, 0) AS positions, coalesce(v.market_value, 0)::DOUBLE AS market_value
+FROM flows f LEFT JOIN valued v USING (accountid, month)
+"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The twelve raw feeds of the brokerage warehouse load.
+# The raw feeds of the brokerage warehouse load.
 FEEDS = (
     "ref_codes", "hr_employees", "customer_mgmt", "customer_feed", "account_feed",
-    "prospects", "finwire", "trades", "trade_history", "cash_transactions",
-    "daily_market", "watch_history",
+    "prospects", "finwire", "trades", "trade_history", "holding_history",
+    "cash_transactions", "daily_market", "watch_history",
 )
 
 # Batch dates of the three loads: 1 is the history, 2 and 3 are one-day increments.
@@ -20,7 +20,3 @@ END_OF_TIME = "9999-12-31"
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one feed table from ``tables_dir`` (a folder of ``<name>.parquet`` datasets)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def batch_date(batch: int) -> str:
-    return BATCH_DATES[int(batch)]

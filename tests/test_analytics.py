@@ -19,6 +19,7 @@ CASES = [
     (jobs.finwire_record_split, sql.FINWIRE_RECORD_SPLIT),
     (jobs.reference_tables, sql.REFERENCE_TABLES),
     (jobs.dim_broker, sql.DIM_BROKER),
+    (jobs.monthly_account_statements, sql.MONTHLY_ACCOUNT_STATEMENTS),
 ]
 
 
