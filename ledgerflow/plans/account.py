@@ -72,8 +72,8 @@ def dim_account_incremental(dim: DataFrame, account_feed: DataFrame, dim_custome
 
     A direct change closes the account's open version at the batch date and opens a new
     one keyed to the customer's current version and a known broker (an unknown broker
-    skips the change).  Accounts of customers that got a new version in this batch are
-    re-versioned too, keeping their attributes.  Changes already applied are skipped.
+    skips the change).  Accounts without a row in the feed whose customer got a new version in
+    this batch are re-versioned too, keeping their attributes.  Changes already applied are skipped.
     """
     d = F.lit(BATCH_DATES[batch]).cast("date")
     eot = F.lit(END_OF_TIME).cast("date")
@@ -85,20 +85,21 @@ def dim_account_incremental(dim: DataFrame, account_feed: DataFrame, dim_custome
                 F.col("effectivedate").alias("__c_eff"), F.col("batchid").alias("__c_batch"))
 
     brokers = _brokers(dim_broker)
-    direct = account_feed_images(account_feed, batch).join(applied, "accountid", "left_anti")
+    images = account_feed_images(account_feed, batch)
+    direct = images.join(applied, "accountid", "left_anti")
     direct = direct.join(brokers, direct["brokerid"] == brokers["__b_id"])
     direct = direct.join(cust_now, direct["customerid"] == cust_now["__c_id"], "left")
     direct_rows = _finish_account(direct.withColumns({
         "batchid": F.lit(batch), "effectivedate": d, "enddate": eot}))
 
-    # Current accounts whose customer was re-versioned at this batch, and not changed directly.
+    # Current accounts whose customer was re-versioned at this batch, and that have no row in the feed.
     reversioned = cust_now.where((F.col("__c_eff") == d) & (F.col("__c_batch") == batch))
     sk_map = current.select("accountid", F.col("sk_customerid").alias("__old_sk"))
     cust_of_account = dim_customer_after.select(F.col("sk_customerid").alias("__sk"),
                                                 F.col("customerid").alias("__owner"))
     owners = sk_map.join(cust_of_account, sk_map["__old_sk"] == cust_of_account["__sk"]) \
         .select("accountid", "__owner")
-    cascade_src = (current.join(direct.select("accountid"), "accountid", "left_anti")
+    cascade_src = (current.join(images.select("accountid"), "accountid", "left_anti")
                    .join(applied, "accountid", "left_anti")
                    .join(owners, "accountid"))
     cascade = cascade_src.join(reversioned, cascade_src["__owner"] == reversioned["__c_id"]) \

@@ -584,6 +584,73 @@ def check_count_stability(spark, log: DataFrame) -> DataFrame:
     return _union([batch_rows, joined_rows, vis_rows])
 
 
+# -- holdings ------------------------------------------------------------------------------
+HOLDING_KEYS = {"SK_CustomerID": ("DimCustomer", "sk_customerid"), "SK_AccountID": ("DimAccount", "sk_accountid"),
+                "SK_CompanyID": ("DimCompany", "sk_companyid"), "SK_SecurityID": ("DimSecurity", "sk_securityid")}
+
+
+def check_holdings(wh: "Warehouse") -> DataFrame:
+    """The checks of FactHoldings, counted in one pass: rows against the sent changes, batches,
+    dimension versions in effect on the close date, the changing trade, and the close date."""
+    rows = wh.table("FactHoldings").withColumn("__day", _date_of_key(F.col("sk_dateid")))
+    for test, (dimension, key) in HOLDING_KEYS.items():
+        started = wh.table(dimension).groupBy(key).agg(F.min("effectivedate").alias("__from"))
+        rows = rows.join(started, key, "left").withColumn(
+            test, ~F.coalesce(F.col("__from") <= F.col("__day"), F.lit(False))).drop("__from")
+    trades = wh.table("DimTrade").select(
+        F.col("tradeid").alias("currenttradeid"), F.col("sk_closedateid").alias("sk_dateid"),
+        F.col("sk_closetimeid").alias("sk_timeid")).distinct().withColumn("__trade", F.lit(True))
+    rows = rows.join(trades, ["currenttradeid", "sk_dateid", "sk_timeid"], "left")
+    first, last = _window_bounds(F.col("batchid"))
+    overall = [*HOLDING_KEYS, "CurrentTradeID"]
+    counted = rows.withColumn("CurrentTradeID", F.col("__trade").isNull()).groupBy(
+        F.col("batchid").alias("batch")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(test).alias(test) for test in overall],
+        F.count_if((F.col("__day") < first) | (F.col("__day") > last)).alias("outside"))
+    sent = wh.feed("holding_history").groupBy(F.col("batchid").alias("batch")).agg(F.count(F.lit(1)).alias("sent"))
+    batches = wh.spark.createDataFrame([(b,) for b in BATCH_IDS], "batch int")
+    per_batch = batches.join(counted, "batch", "left").join(sent, "batch", "left").na.fill(0)
+
+    def result(test: str, batch: Column, violations: Column) -> Column:
+        return F.struct(F.lit(test).alias("test"), batch.cast("int").alias("batch"),
+                        violations.cast("bigint").alias("violations"))
+
+    by_batch = per_batch.select(F.explode(F.array(
+        result("Row count", F.col("batch"), F.abs(F.col("rows") - F.col("sent"))),
+        result("SK_DateID", F.col("batch"), F.col("outside")))).alias("r"))
+    none = F.lit(None)
+    whole = (per_batch.agg(F.count_if(F.col("rows") == 0).alias("Batches"),
+                           *[F.sum(test).alias(test) for test in overall])
+             .select(F.explode(F.array(*[result(test, none, F.col(test)) for test in ("Batches", *overall)]))
+                     .alias("r")))
+    return by_batch.unionByName(whole).select("r.*").withColumn("passed", F.col("violations") == 0)
+
+
+# -- table checks after any load -----------------------------------------------------------
+def table_checks(wh: "Warehouse", totals: DataFrame) -> dict[str, DataFrame]:
+    """The checks that read only the warehouse tables and the control totals, by name."""
+    return {
+        "check_batch_coverage": check_batch_coverage(wh),
+        "check_batch_windows": check_batch_windows(wh),
+        "check_cross_table": check_cross_table(wh),
+        "check_domains": check_domains(wh),
+        "check_foreign_keys": check_foreign_keys(wh),
+        "check_formats": check_formats(wh),
+        "check_row_counts": check_row_counts(wh, totals),
+        "check_row_invariants": check_row_invariants(wh),
+        "check_scd2_histories": check_scd2_histories(wh),
+        "check_temporal_keys": check_temporal_keys(wh),
+        "check_unique_keys": check_unique_keys(wh),
+    }
+
+
+def check_results(checks: dict[str, DataFrame]) -> DataFrame:
+    """Every test of several checks as (check_name, passed, test), the test with all its figures
+    as JSON."""
+    return _union([df.select(F.lit(name).alias("check_name"), "passed", F.to_json(F.struct("*")).alias("test"))
+                   for name, df in checks.items()])
+
+
 # -- the report ----------------------------------------------------------------------------
 def audit_report(wh: "Warehouse", totals: DataFrame, log: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every check as (test, batch, result, description); a pass reads 'OK'."""
@@ -635,4 +702,7 @@ def audit_report(wh: "Warehouse", totals: DataFrame, log: DataFrame, alerts: Dat
             "test", F.col("batch").cast("int"), "result",
             F.lit("counts never fall; joined counts equal plain counts").alias("description")),
     ]
+    if wh.has_feed("holding_history"):
+        parts.append(rows(check_holdings(wh), F.concat(F.lit("FactHoldings "), F.col("test")), F.col("batch"),
+                          F.col("passed"), F.concat(F.lit("violations: "), F.col("violations").cast("string"))))
     return _union(parts)

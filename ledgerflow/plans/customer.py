@@ -187,13 +187,13 @@ def dim_customer_incremental(dim: DataFrame, customer_feed: DataFrame, tax_rates
     A change closes the customer's open version at the batch date and opens a new one;
     a change with an unknown tax code is skipped.  A change already applied (the open
     version started at this batch) is skipped too, so re-applying a batch changes nothing.
-    Current customers without a change take the demographics of the batch's prospects.
+    Current customers without a row in the feed take the demographics of the batch's prospects.
     """
     d = F.lit(BATCH_DATES[batch]).cast("date")
     eot = F.lit(END_OF_TIME).cast("date")
     demo = prospect_demographics(prospects, batch)
-    changes = customer_feed_images(customer_feed, batch).drop("cdc_flag")
-    changes = attach_tax_rates(changes, tax_rates)
+    images = customer_feed_images(customer_feed, batch).drop("cdc_flag")
+    changes = attach_tax_rates(images, tax_rates)
     current = dim.where(F.col("iscurrent"))
     applied = current.where((F.col("effectivedate") == d) & (F.col("batchid") == batch)) \
         .select("customerid")
@@ -205,12 +205,14 @@ def dim_customer_incremental(dim: DataFrame, customer_feed: DataFrame, tax_rates
     changed_ids = changes.select("customerid")
     closed = (current.join(changed_ids, "customerid", "left_semi")
               .withColumns({"enddate": d, "iscurrent": F.lit(False)}))
-    untouched_current = current.join(changed_ids, "customerid", "left_anti")
-    refreshed = attach_demographics(untouched_current.drop(*DEMOGRAPHICS), demo) \
+    sent = images.select("customerid")
+    refreshed = attach_demographics(current.join(sent, "customerid", "left_anti").drop(*DEMOGRAPHICS), demo) \
         .select(*DIM_CUSTOMER_COLUMNS)
+    skipped = (current.join(sent, "customerid", "left_semi").join(changed_ids, "customerid", "left_anti")
+               .select(*DIM_CUSTOMER_COLUMNS))
     history = dim.where(~F.col("iscurrent"))
     return (history.unionByName(closed.select(*DIM_CUSTOMER_COLUMNS))
-            .unionByName(refreshed).unionByName(new_versions))
+            .unionByName(refreshed).unionByName(skipped).unionByName(new_versions))
 
 
 # -- prospect table ------------------------------------------------------------------------

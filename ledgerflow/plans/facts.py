@@ -131,7 +131,7 @@ def fact_market_history_incremental(daily_market: DataFrame, dim_security_after:
 
 # -- watches -------------------------------------------------------------------------------
 def _watch_groups(watch_history: DataFrame, batch: int) -> DataFrame:
-    rows = watch_history.where(F.col("batchid") == batch).distinct()
+    rows = watch_history.where(F.col("batchid") == batch)
     return rows.groupBy("w_c_id", "w_s_symb").agg(
         F.to_date(F.min("w_dts")).alias("any_first"),
         F.to_date(F.min(F.when(F.col("w_action") == "ACTV", F.col("w_dts")))).alias("placed"),
@@ -160,7 +160,7 @@ def fact_watches(watch_history: DataFrame, dim_customer: DataFrame, dim_security
 
 def fact_watches_incremental(open_watches: DataFrame, watch_history: DataFrame,
                              dim_customer_after: DataFrame, dim_security_after: DataFrame,
-                             batch: int, as_of: bool = False) -> DataFrame:
+                             batch: int) -> DataFrame:
     """Open watches after one batch plus the rows closed or inserted in it.
 
     A cancel closes the pair's open row, found through any version of the customer and the
@@ -187,31 +187,14 @@ def fact_watches_incremental(open_watches: DataFrame, watch_history: DataFrame,
 
     placements = (groups.where(F.col("placed").isNotNull())
                   .join(open_pairs.select(*key), key, "left_anti"))
-    if as_of:
-        # Replays and late rows: the versions valid on the placing date.
-        cv = dim_customer_after.select(F.col("customerid").alias("__c_id"), "sk_customerid",
-                                       "effectivedate", "enddate")
-        with_c = as_of_join(placements, cv, [("w_c_id", "__c_id")], F.col("placed")) \
-            .drop("__c_id", "effectivedate", "enddate")
-        sv = dim_security_after.select(F.col("symbol").alias("__s_symb"), "sk_securityid",
-                                       "effectivedate", "enddate")
-        new_rows = as_of_join(with_c, sv, [("w_s_symb", "__s_symb")], F.col("placed"))
-    else:
-        cust_now = dim_customer_after.where(F.col("iscurrent")).select(
-            F.col("customerid").alias("w_c_id"), "sk_customerid")
-        sec_now = dim_security_after.where(F.col("iscurrent")).select(
-            F.col("symbol").alias("w_s_symb"), "sk_securityid")
-        new_rows = placements.join(cust_now, "w_c_id").join(sec_now, "w_s_symb")
+    cust_now = dim_customer_after.where(F.col("iscurrent")).select(
+        F.col("customerid").alias("w_c_id"), "sk_customerid")
+    sec_now = dim_security_after.where(F.col("iscurrent")).select(
+        F.col("symbol").alias("w_s_symb"), "sk_securityid")
+    new_rows = placements.join(cust_now, "w_c_id").join(sec_now, "w_s_symb")
     removed_after = F.col("removed_ts").isNotNull() & (F.col("removed_ts") > F.col("placed_ts"))
     inserted = new_rows.select(
         "sk_customerid", "sk_securityid", date_key("placed").alias("sk_dateid_dateplaced"),
         F.when(removed_after, date_key("removed_on")).alias("sk_dateid_dateremoved"),
         F.lit(batch).alias("batchid"), removed_after.alias("removed"))
     return still_open.unionByName(closed).unionByName(inserted)
-
-
-def batch_window(batch: int) -> tuple[str, str]:
-    """(first, last) business date covered by a batch."""
-    if batch == 1:
-        return "1950-01-01", BATCH_DATES[1]
-    return BATCH_DATES[batch], BATCH_DATES[batch]

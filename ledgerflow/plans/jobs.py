@@ -1,23 +1,31 @@
 """Runnable jobs: each takes a session and the folder holding the raw feed tables, does its
 work on Spark, and returns its result as a DataFrame.
 
-Jobs that write tables build a fresh warehouse under the session's shared root
+Jobs that write tables do so in folders of their own under the session's shared root
 (``ledgerflow.session.shared_root``) and return their table read back from storage.
 """
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.compare import bag_difference
 from ledgerflow.plans import analytics
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
-from ledgerflow.plans import audit, quality, statements
+from ledgerflow.plans import audit, layout, quality, statements
 from ledgerflow.plans.loads import load_incremental, log_visibility
-from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.plans.oneshot import load_one_shot
+from ledgerflow.plans.warehouse import BATCHES, LOADED_TABLES, Warehouse
 from ledgerflow.session import apply_defaults, new_run_root, shared_root
-from ledgerflow.sources.tables import read_feed
+from ledgerflow.sources.storage import TableStore
+from ledgerflow.sources.tables import FEEDS, read_feed
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, label: str = "warehouse") -> Warehouse:
@@ -25,30 +33,33 @@ def new_warehouse(spark: SparkSession, tables_dir: str, label: str = "warehouse"
     return Warehouse(spark, tables_dir, new_run_root(spark, label))
 
 
-# One warehouse per session and tables folder, so jobs that need the same tables reuse
-# what earlier jobs of the session already built instead of rebuilding it.
+# Per session and state of the feeds: the warehouse whose tables jobs build one by one, so jobs
+# that need the same tables reuse them.
 _SHARED: dict[tuple[str, str], Warehouse] = {}
 
 
-def _build_digest(tables_dir: str) -> str:
-    """Digest of the tables folder and of this library's source, naming a warehouse folder
-    that later sessions may resume or reuse; changed code never reuses old tables."""
-    import hashlib
-    import pathlib
-
-    digest = hashlib.sha1(str(pathlib.Path(tables_dir).resolve()).encode())
+def _feeds_digest(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of this library's source and of the feed files (path, size and time of change), so
+    neither changed code nor changed data reuses old tables."""
+    source = hashlib.sha1()
     package = pathlib.Path(__file__).resolve().parent.parent
-    for source in sorted(package.rglob("*.py")):
-        digest.update(source.read_bytes())
-    return digest.hexdigest()[:16]
+    for path in sorted(package.rglob("*.py")):
+        source.update(path.read_bytes())
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{tables_dir.rstrip('/')}/{{{','.join(FEEDS)}}}.parquet")
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"))
+             .collect()[0])
+    source.update(f"{files['n']}|{files['h']}".encode())
+    return source.hexdigest()[:16]
 
 
 def shared_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """This session's warehouse for single tables.  Each table is written once and never again,
+    so a returned DataFrame stays readable whatever runs after it."""
     apply_defaults(spark)
-    root = f"{shared_root(spark)}/warehouse-{_build_digest(tables_dir)}"
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, f"{shared_root(spark)}/{_feeds_digest(spark, tables_dir)}")
     if key not in _SHARED:
-        _SHARED[key] = Warehouse(spark, tables_dir, root)
+        _SHARED[key] = new_warehouse(spark, tables_dir, "tables")
     return _SHARED[key]
 
 
@@ -58,11 +69,19 @@ def reset_shared() -> None:
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The shared warehouse after the full audited load of batches 1 to 3 (resumed at the
-    first batch without a completion record if an earlier session stopped part way)."""
-    wh = shared_warehouse(spark, tables_dir)
-    if not (wh.store.has("AuditReport") and wh.completed_batches() >= {0, 1, 2, 3}):
-        load_incremental(wh)
+    """A warehouse after the full audited load of batches 1 to 3.
+
+    Every load has a folder of its own and is reused only once it is finished, also by later
+    sessions; so sessions loading side by side don't disturb each other.
+    """
+    apply_defaults(spark)
+    folder = f"{shared_root(spark)}/warehouse-{_feeds_digest(spark, tables_dir)}"
+    for run in sorted(TableStore(spark, folder).list_dir(folder)):
+        wh = Warehouse(spark, tables_dir, f"{folder}/{run}")
+        if wh.store.has("AuditReport"):  # written last
+            return wh
+    wh = Warehouse(spark, tables_dir, f"{folder}/{uuid.uuid4().hex[:12]}")
+    load_incremental(wh)
     return wh
 
 
@@ -193,10 +212,9 @@ def fact_watches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerflow.plans.trade import fact_holdings as holdings
     wh = shared_warehouse(spark, tables_dir)
-    wh.build_trade()
-    return holdings(wh.feed("trades").where(F.col("batchid") == 1), wh.table("DimTrade", 1))
+    wh.build_holdings()
+    return wh.table("FactHoldings", 1)
 
 
 # -- increments (whole tables after batch ``batch``, or that batch's appended rows) --------
@@ -232,9 +250,7 @@ def fact_watches_incremental(spark: SparkSession, tables_dir: str, batch: int =
 
 
 def fact_holdings_incremental(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
-    from ledgerflow.plans.trade import fact_holdings as holdings
-    wh = loaded_warehouse(spark, tables_dir)
-    return holdings(wh.feed("trades").where(F.col("batchid") <= batch), wh.table("DimTrade", batch), batch)
+    return loaded_warehouse(spark, tables_dir).table("FactHoldings", batch).where(F.col("batchid") == batch)
 
 
 def prospect_dimension(spark: SparkSession, tables_dir: str, batch: int = 3) -> DataFrame:
@@ -277,6 +293,13 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_warehouse(spark, tables_dir).store.read("AuditReport")
 
 
+def load_visibility_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load with snapshots of what readers see, and report how each table's count moved."""
+    wh = new_warehouse(spark, tables_dir, "watched-load")
+    load_incremental(wh, snapshots=True)
+    return quality.visible_count_moves(wh.messages(), max(BATCHES))
+
+
 def _totals_and_log(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return wh.store.read("ControlTotals"), wh.messages()
 
@@ -346,6 +369,10 @@ def check_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.check_count_stability(spark, log)
 
 
+def check_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.check_holdings(loaded_warehouse(spark, tables_dir))
+
+
 # -- feeds ---------------------------------------------------------------------------------
 def feed_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.feeds import feed_text_round_trip as round_trip
@@ -361,31 +388,47 @@ def convert_feeds_to_parquet(spark: SparkSession, tables_dir: str, files: int =
 
 def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.plans.feeds import ingest_from_specs, raw_feed_specs
-    from ledgerflow.sources.storage import TableStore
     apply_defaults(spark)
     store = TableStore(spark, new_run_root(spark, "ingest"))
     return ingest_from_specs(spark, raw_feed_specs(tables_dir), store)
 
 
-def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the empty typed warehouse; one row per table with its columns and rows."""
-    from ledgerflow.plans.schemas import WAREHOUSE_DDL
-    wh = new_warehouse(spark, tables_dir, "init")
-    wh.init()
-    parts = []
-    for name in WAREHOUSE_DDL:
-        if name in ("FactHoldings", "DImessages"):
-            continue
-        df = wh.table(name, 0)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("columns"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# -- the load of all batches at once, and the layout for lookups ---------------------------
+def _one_shot(spark: SparkSession, tables_dir: str) -> Warehouse:
+    wh = new_warehouse(spark, tables_dir, "one-shot")
+    load_one_shot(wh)
+    return wh
 
 
 def load_warehouse_one_shot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All batches in one pass into a fresh warehouse; one row per table with its count."""
-    from ledgerflow.plans.oneshot import load_one_shot
-    return load_one_shot(new_warehouse(spark, tables_dir, "one-shot"))
+    """All batches at once into a fresh warehouse; one row per table with its count."""
+    return _one_shot(spark, tables_dir).row_counts()
+
+
+def load_warehouse_one_shot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table of the load of all batches at once against the batch-by-batch load.  Keys of
+    versions are made of natural key and effective date, so equal keys name the same version."""
+    by_batch, at_once = loaded_warehouse(spark, tables_dir), _one_shot(spark, tables_dir)
+    rows = [bag_difference(by_batch.table(name), at_once.table(name)).select(
+        F.lit(name).alias("table_name"), F.col("left_rows").alias("incremental_rows"),
+        F.col("right_rows").alias("one_shot_rows"), F.col("only_left").alias("only_incremental"),
+        F.col("only_right").alias("only_one_shot"),
+        (F.col("only_left") + F.col("only_right") == 0).alias("same")) for name in LOADED_TABLES]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def audit_one_shot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table checks of the load of all batches at once: tests and failures per check.  The failed
+    tests with their figures go to the table ``FailedTests`` of that warehouse."""
+    wh = _one_shot(spark, tables_dir)
+    totals = wh.store.write("ControlTotals", quality.source_control_totals(wh))
+    results = wh.store.write("TestResults", audit.check_results(audit.table_checks(wh, totals)))
+    wh.store.write("FailedTests", results.where(~F.col("passed")).drop("passed"))
+    return results.groupBy("check_name").agg(F.count(F.lit(1)).alias("tests"),
+                                             F.count_if(~F.col("passed")).alias("failed"))
+
+
+def clustered_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clustered copies of the large tables, and what their files hold."""
+    store = TableStore(spark, new_run_root(spark, "clustered"))
+    return layout.clustered_tables(loaded_warehouse(spark, tables_dir), store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,16 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
     at the first batch without a completion record.  Then raise the quality alerts,
     write the control totals and the audit report.  Returns each table's final count.
 
-    With ``snapshots`` a visibility snapshot (plain and joined) is logged after every batch.
+    With ``snapshots``, what readers see is logged before each batch and after every table
+    write.
     """
+    snapshot_turn = Lock()
+
+    def log_snapshot() -> None:
+        with snapshot_turn:  # tables are written side by side
+            log_visibility(wh, joined=False)
+
+
     done = wh.completed_batches() if wh.store.has("DImessages") else set()
     if 0 not in done:
         wh.init()
@@ -32,15 +41,16 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
     for batch in batches:
         if batch in done:
             continue
+        if snapshots:
+            log_snapshot()
+            wh.after_write = log_snapshot
         if batch == 1:
             wh.build_staging()
             wh.load_history()
         else:
             wh.apply_batch(batch)
+        wh.after_write = None
         wh.validate(batch)
-        if snapshots:
-            log_visibility(wh, joined=False)
-            log_visibility(wh, joined=True)
     last = max(batches)
     # Alerts go to the message log and totals to their own table, so they run side by side;
     # the audit reads both and comes after.

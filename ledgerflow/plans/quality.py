@@ -5,6 +5,7 @@ live in ``ledgerflow.plans.audit``."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,33 +54,32 @@ def valid_date_key(c: Column) -> Column:
     return F.try_to_timestamp(c.cast("string"), F.lit("yyyyMMdd")).isNotNull()
 
 
-def joined_fact_counts(wh: "Warehouse", batch: int) -> dict[str, DataFrame]:
-    """Per fact, a one-row frame with the count of rows whose dimension keys all exist and
-    whose date key is a valid date."""
-    acct = wh.table("DimAccount", batch).select("sk_accountid", "sk_brokerid")
-    cust = wh.table("DimCustomer", batch).select("sk_customerid")
-    broker = wh.table("DimBroker", batch).select("sk_brokerid")
-    sec = wh.table("DimSecurity", batch).select("sk_securityid")
-    comp = wh.table("DimCompany", batch).select("sk_companyid")
-    cash = (wh.table("FactCashBalances", batch).where(valid_date_key(F.col("sk_dateid")))
+def joined_facts(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Per fact, the rows whose dimension keys all exist and whose date key is a valid date."""
+    acct = table("DimAccount").select("sk_accountid", "sk_brokerid")
+    cust = table("DimCustomer").select("sk_customerid")
+    broker = table("DimBroker").select("sk_brokerid")
+    sec = table("DimSecurity").select("sk_securityid")
+    comp = table("DimCompany").select("sk_companyid")
+    cash = (table("FactCashBalances").where(valid_date_key(F.col("sk_dateid")))
             .join(acct, "sk_accountid").join(cust, "sk_customerid", "left_semi")
             .join(broker, "sk_brokerid", "left_semi"))
-    market = (wh.table("FactMarketHistory", batch).where(valid_date_key(F.col("sk_dateid")))
+    market = (table("FactMarketHistory").where(valid_date_key(F.col("sk_dateid")))
               .join(comp, "sk_companyid", "left_semi").join(sec, "sk_securityid", "left_semi"))
-    watches = (wh.table("FactWatches", batch).where(valid_date_key(F.col("sk_dateid_dateplaced")))
+    watches = (table("FactWatches").where(valid_date_key(F.col("sk_dateid_dateplaced")))
                .join(cust, "sk_customerid", "left_semi").join(sec, "sk_securityid", "left_semi"))
     return {"FactCashBalances": cash, "FactMarketHistory": market, "FactWatches": watches}
 
 
-def table_counts(wh: "Warehouse", batch: int, at: _dt.datetime, log_batch: int,
+def table_counts(table: Callable[[str], DataFrame], at: _dt.datetime, log_batch: int,
                  mtype: str, joined: bool) -> list[DataFrame]:
     """'Row count' rows of every counted table (and 'Row count joined' rows)."""
     rows = []
     for name in COUNTED_TABLES:
-        n = wh.table(name, batch).agg(F.count(F.lit(1)).alias("n"))
+        n = table(name).agg(F.count(F.lit(1)).alias("n"))
         rows.append(_log_rows(n, at, log_batch, name, "Row count", mtype, F.col("n")))
     if joined:
-        for name, df in joined_fact_counts(wh, batch).items():
+        for name, df in joined_facts(table).items():
             n = df.agg(F.count(F.lit(1)).alias("n"))
             rows.append(_log_rows(n, at, log_batch, name, "Row count joined", mtype, F.col("n")))
     return rows
@@ -87,7 +87,7 @@ def table_counts(wh: "Warehouse", batch: int, at: _dt.datetime, log_batch: int,
 
 def batch_validation(wh: "Warehouse", batch: int, at: _dt.datetime) -> DataFrame:
     """The 18 validation metrics of a batch, as message-log rows."""
-    rows = table_counts(wh, batch, at, batch, "Validation", joined=True)
+    rows = table_counts(lambda name: wh.table(name, batch), at, batch, "Validation", joined=True)
     inactive = (wh.table("DimCustomer", batch)
                 .where(F.col("iscurrent") & (F.col("status") == "Inactive"))
                 .agg(F.count(F.lit(1)).alias("n")))
@@ -107,11 +107,24 @@ def completion_record(spark: SparkSession, batch: int, at: _dt.datetime) -> Data
 
 
 def visibility_snapshot(wh: "Warehouse", joined: bool, at: _dt.datetime) -> DataFrame:
-    """Row counts of the warehouse as it stands, under the highest logged batch id."""
-    batches = wh.messages().agg(F.max("batchid").alias("b")).collect()
-    latest = batches[0]["b"] if batches and batches[0]["b"] is not None else 0
+    """Row counts of the warehouse as readers see it now, under the highest logged batch id."""
+    latest = wh.messages().agg(F.coalesce(F.max("batchid"), F.lit(0)).alias("b")).collect()[0]["b"]
     mtype = "Visibility_2" if joined else "Visibility_1"
-    return _union(table_counts(wh, max(latest, 0), at, latest, mtype, joined))
+    return _union(table_counts(wh.table_now, at, latest, mtype, joined))
+
+
+def visible_count_moves(log: DataFrame, last_batch: int) -> DataFrame:
+    """How far the visible row count of every table moved while each batch was loaded.
+
+    A snapshot logged while a batch loads carries the id of the last batch completed before.
+    """
+    seen = log.where((F.col("messagetype") == "Visibility_1") & (F.col("messagetext") == "Row count")) \
+        .where(F.col("batchid") < last_batch)
+    count, at = F.col("messagedata").cast("bigint"), F.col("messagedateandtime")
+    return (seen.groupBy((F.col("batchid") + 1).cast("int").alias("batchid"),
+                         F.col("messagesource").alias("table_name"))
+            .agg(F.min_by(count, at).alias("first_count"), F.max_by(count, at).alias("last_count"))
+            .withColumn("fell", F.col("last_count") < F.col("first_count")))
 
 
 # -- alerts --------------------------------------------------------------------------------

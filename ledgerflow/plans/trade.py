@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import STATUS_LABELS, TRADE_TYPE_LABELS
@@ -76,7 +76,7 @@ def dim_trade(trades: DataFrame, trade_history: DataFrame, dim_security: DataFra
     times, decoded labels, and security, company, account, customer and broker keys of
     the versions valid on the creation date."""
     values = [c for c in TRADE_COLUMNS if c != "t_id"]
-    hist_trades = latest_record(trades.where(F.col("batchid") == 1).distinct(), ["t_id"],
+    hist_trades = latest_record(trades.where(F.col("batchid") == 1), ["t_id"],
                                 ["t_dts"], values)
     life = trade_lifecycle(trade_history)
     joined = hist_trades.join(life, hist_trades["t_id"] == life["tradeid"]).drop("tradeid")
@@ -87,21 +87,18 @@ def dim_trade(trades: DataFrame, trade_history: DataFrame, dim_security: DataFra
 def trade_changes(trades: DataFrame, batch: int) -> DataFrame:
     """Per trade changed in ``batch``: its latest row by (t_dts, cdc_dsn) and the time of
     its earliest row in the batch."""
-    rows = trades.where(F.col("batchid") == batch).distinct()
     values = [c for c in TRADE_COLUMNS if c != "t_id"]
-    latest = latest_record(rows, ["t_id"], ["t_dts", "cdc_dsn"], values)
-    first = rows.groupBy("t_id").agg(F.min("t_dts").alias("first_dts"))
-    return latest.join(first, "t_id")
+    return latest_record(trades.where(F.col("batchid") == batch), ["t_id"], ["t_dts", "cdc_dsn"],
+                         values, extra=[F.min("t_dts").alias("first_dts")])
 
 
 def dim_trade_incremental(open_trades: DataFrame, known_ids: DataFrame, trades: DataFrame,
-                          dim_security: DataFrame, dim_account: DataFrame, batch: int,
-                          as_of: bool = False) -> DataFrame:
+                          dim_security: DataFrame, dim_account: DataFrame, batch: int) -> DataFrame:
     """New and updated trade rows of one batch.
 
     ``open_trades`` are the trade rows not yet closed; ``known_ids`` holds the ids of every
     trade in the table (``tradeid``).  New trades are inserted with keys from the current
-    security and account versions (or, with ``as_of``, those valid on the creation date); open trades take the mutable columns of their latest
+    security and account versions; open trades take the mutable columns of their latest
     row and batch ``batch``; closed trades never change.  Returns the changed and inserted
     rows together with the untouched open ones, i.e. the open part after the batch plus
     the trades that closed in it.
@@ -109,16 +106,13 @@ def dim_trade_incremental(open_trades: DataFrame, known_ids: DataFrame, trades:
     changes = trade_changes(trades, batch).withColumn(
         "__close_ts", _close_ts(F.col("t_st_id"), F.col("t_dts")))
 
-    new = changes.join(known_ids, changes["t_id"] == known_ids["tradeid"], "left_anti")
-    if as_of:
-        # Replays and late rows: the versions valid on the creation date.
-        new_keyed = _attach_keys_as_of(new, dim_security, dim_account, "first_dts")
-    else:
-        # Batches applied in order: the current versions (open-ended, so valid on any
-        # date up to the end of time).
-        new_keyed = _attach_keys_as_of(new.withColumn("__at", F.lit("9999-12-30").cast("date")),
-                                       dim_security.where(F.col("iscurrent")),
-                                       dim_account.where(F.col("iscurrent")), "__at")
+    # The long list of known ids is first cut down to the few that the batch names.
+    known = known_ids.join(changes.select(F.col("t_id").alias("tradeid")), "tradeid", "left_semi")
+    new = changes.join(known, changes["t_id"] == known["tradeid"], "left_anti")
+    # The current versions are open-ended, so valid on any date up to the end of time.
+    new_keyed = _attach_keys_as_of(new.withColumn("__at", F.lit("9999-12-30").cast("date")),
+                                   dim_security.where(F.col("iscurrent")),
+                                   dim_account.where(F.col("iscurrent")), "__at")
     inserted = _trade_row(new_keyed, "first_dts", "t_st_id", "__close_ts", F.lit(batch))
 
     upd = changes.select(
@@ -136,33 +130,20 @@ def dim_trade_incremental(open_trades: DataFrame, known_ids: DataFrame, trades:
     return untouched.select(*DIM_TRADE_COLUMNS).unionByName(updated).unionByName(inserted)
 
 
-def fact_holdings(trades: DataFrame, dim_trade_df: DataFrame, batch: int | None = None) -> DataFrame:
-    """Holding changes: the position of an account in a security after each completed
-    trade, with the trade's keys, price and close date and time.
+def fact_holdings(holding_history: DataFrame, dim_trade_after: DataFrame, batch: int) -> DataFrame:
+    """Holding changes of one batch: the position after each trade that changed a holding,
+    with that trade's keys, price and close date and time.
 
-    Buys add the quantity and sells subtract it; the running position per (account,
-    symbol) is a running window sum after one shuffle on that pair.  With ``batch`` only
-    the changes of trades that DimTrade completed in that batch are returned, the position
-    still counting every earlier completed trade; later rows of closed trades add none.
+    ``dim_trade_after`` is DimTrade after the batch.  A change sent more than once counts
+    once.  The first batch may name any trade, a later one only trades touched in it; a
+    change whose trade is missing is dropped.
     """
-    rows = trades.distinct()
-    values = [c for c in TRADE_COLUMNS if c != "t_id"] + ["batchid"]
-    latest = latest_record(rows, ["t_id"], ["t_dts", "cdc_dsn"], values)
-    done = latest.where(F.col("t_st_id") == "CMPT")
-    signed = F.when(F.col("t_tt_id").isin("TMS", "TLS", "TSL"), -F.col("quantity")) \
-        .otherwise(F.col("quantity"))
-    w = (Window.partitionBy("t_ca_id", "t_s_symb").orderBy("t_dts", "t_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    positions = done.withColumn("currentholding", F.sum(signed.cast("bigint")).over(w))
-    dt = dim_trade_df.select("tradeid", "sk_customerid", "sk_accountid", "sk_securityid",
-                             "sk_companyid", "sk_closedateid", "sk_closetimeid",
-                             F.col("tradeprice").alias("__price"), F.col("batchid").alias("__batch"))
-    joined = positions.join(dt, positions["t_id"] == dt["tradeid"])
-    if batch is not None:
-        joined = joined.where(F.col("__batch") == batch)
-    return joined.select(
-        "tradeid", F.col("t_id").alias("currenttradeid"), "sk_customerid", "sk_accountid",
-        "sk_securityid", "sk_companyid", F.col("sk_closedateid").alias("sk_dateid"),
-        F.col("sk_closetimeid").alias("sk_timeid"), F.col("__price").alias("currentprice"),
-        F.col("currentholding").cast("int").alias("currentholding"),
-        F.col("__batch").cast("int").alias("batchid"))
+    changes = holding_history.where(F.col("batchid") == batch).distinct()
+    trades = dim_trade_after if batch == 1 else dim_trade_after.where(F.col("batchid") == batch)
+    trades = trades.drop("batchid")
+    return changes.join(trades, changes["hh_t_id"] == trades["tradeid"]).select(
+        F.col("hh_h_t_id").alias("tradeid"), F.col("hh_t_id").alias("currenttradeid"),
+        "sk_customerid", "sk_accountid", "sk_securityid", "sk_companyid",
+        F.col("sk_closedateid").alias("sk_dateid"), F.col("sk_closetimeid").alias("sk_timeid"),
+        F.col("tradeprice").alias("currentprice"), F.col("hh_after_qty").alias("currentholding"),
+        F.lit(batch).alias("batchid"))

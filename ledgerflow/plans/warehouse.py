@@ -10,8 +10,8 @@ Layout under the warehouse root (plain Parquet, one writer):
   partitioned by the batch that closed them (dynamic overwrite, so a retry is harmless);
   ``DimTrade.open/v<b>`` and ``FactWatches.open/v<b>``: the rows still open after *b*.
   Only open rows are ever rewritten.
-* ``FactCashBalances``, ``FactMarketHistory``: partitioned by ``batchid``; a batch
-  overwrites only its own partition.
+* ``FactCashBalances``, ``FactMarketHistory``, ``FactHoldings``: partitioned by ``batchid``;
+  a batch overwrites only its own partition.
 * ``stage/...``: parsed feeds; ``DImessages`` and ``Expectations``: the message log and
   the observed expectation counts, partitioned by the step that wrote them.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,20 @@ from ledgerflow.plans import customer as cust
 from ledgerflow.plans import facts
 from ledgerflow.plans import reference as ref
 from ledgerflow.plans import trade as trd
-from ledgerflow.plans.schemas import empty_table, schema_of
+from ledgerflow.plans.schemas import WAREHOUSE_DDL, empty_table, schema_of
 from ledgerflow.sources.finwire import split_record_types
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import read_feed
 
 BATCHES = (1, 2, 3)
+# The tables whose counts a load reports, in order.
+LOADED_TABLES = ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
+                 "Financial", "DimCustomer", "DimAccount", "Prospect", "DimTrade",
+                 "FactCashBalances", "FactMarketHistory", "FactWatches")
+# Facts that only grow: each batch adds its own partition.
+BATCH_FACTS = ("FactCashBalances", "FactMarketHistory", "FactHoldings")
+VERSIONED = {"DimCustomer": "DimCustomer", "DimAccount": "DimAccount", "Prospect": "Prospect",
+             "DimTrade.open": "DimTrade", "FactWatches.open": "FactWatches"}
 
 # Row rules evaluated while tables are written: (table, rule, expression that must hold).
 EXPECTATIONS = {
@@ -69,6 +78,8 @@ class Warehouse:
         self.spark = spark
         self.feeds_dir = feeds_dir
         self.store = TableStore(spark, root)
+        # Called after every table write, for instance to log what readers see.
+        self.after_write: Callable[[], None] | None = None
         self._feeds: dict[str, DataFrame] = {}
         self._done: set[str] = set()
 
@@ -78,6 +89,9 @@ class Warehouse:
             self._feeds[name] = read_feed(self.spark, self.feeds_dir, name)
         return self._feeds[name]
 
+    def has_feed(self, name: str) -> bool:
+        return self.store.exists(f"{self.feeds_dir.rstrip('/')}/{name}.parquet")
+
     # -- table access --------------------------------------------------------------------
     def table(self, name: str, batch: int = 3) -> DataFrame:
         """A warehouse table as it stands after ``batch``."""
@@ -94,10 +108,16 @@ class Warehouse:
             open_rows = s.read_version("FactWatches.open", batch)
             return removed.select(*facts.FACT_WATCH_COLUMNS).unionByName(
                 open_rows.select(*facts.FACT_WATCH_COLUMNS))
-        if name in ("FactCashBalances", "FactMarketHistory"):
+        if name in BATCH_FACTS:
             return s.read(name).where(F.col("batchid") <= batch)
         return s.read(name)
 
+    def table_now(self, name: str) -> DataFrame:
+        """A warehouse table as it stands at this moment, also while a load runs: parts of a
+        batch that is still being written don't show."""
+        batch = self.store.standing(name)
+        return self.table(name, batch) if batch else empty_table(self.spark, name)
+
     # -- writes with observed expectations ---------------------------------------------
     def _observed(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation | None]:
         rules = EXPECTATIONS.get(table)
@@ -133,7 +153,11 @@ class Warehouse:
         self._record_expectations(name.split(".")[0], segment, obs)
         return out
 
-    def _write_batch(self, name: str, df: DataFrame, batch: int) -> DataFrame:
+    def _write_batch(self, name: str, df: DataFrame, batch: int) -> None:
+        self._write_partition(name, df, batch)
+        self._finished(name, batch)
+
+    def _write_partition(self, name: str, df: DataFrame, batch: int) -> DataFrame:
         df, obs = self._observed(name.split(".")[0], df)
         out = self.store.write_partitions(name, df)
         self._record_expectations(name.split(".")[0], f"{name}:batch={batch}", obs)
@@ -161,22 +185,25 @@ class Warehouse:
     def init(self) -> None:
         """Create (or reset) every table empty and typed, and clear the message log.
 
-        Versioned tables get an empty batch-0 version; a later load overwrites the
-        versions of batches 1 to 3 as it goes.
+        Versioned tables get an empty batch-0 version.  On a reset their later versions and the
+        staging tables are emptied too, so nothing of an earlier load can be read.
         """
         s = self.store
+        for name in WAREHOUSE_DDL:
+            s.set_standing(name, 0)
         for name in ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
                      "Financial"):
             s.write(name, empty_table(self.spark, name))
-        for name in ("DimCustomer", "DimAccount"):
-            s.write_version(name, empty_table(self.spark, name), 0, ["iscurrent"])
-        s.write_version("Prospect", empty_table(self.spark, "Prospect"), 0)
-        for name in ("FactCashBalances", "FactMarketHistory"):
+        for folder, table in VERSIONED.items():
+            by = ["iscurrent"] if table in ("DimCustomer", "DimAccount") else []
+            for version in {0, *s.versions(folder)}:
+                s.write_version(folder, empty_table(self.spark, table), version, by)
+        for name in BATCH_FACTS:
             s.write(name, empty_table(self.spark, name), ["batchid"])
         s.write("DimTrade.closed", empty_table(self.spark, "DimTrade"), ["batchid"])
-        s.write_version("DimTrade.open", empty_table(self.spark, "DimTrade"), 0)
         s.write("FactWatches.removed", empty_table(self.spark, "FactWatches"), ["batchid"])
-        s.write_version("FactWatches.open", empty_table(self.spark, "FactWatches"), 0)
+        for name in s.list_dir(s.path("stage")):
+            s.write(f"stage/{name}", self.spark.createDataFrame([], s.read(f"stage/{name}").schema))
         log = self.spark.createDataFrame([], schema_of("DImessages")).withColumn(
             "logstep", F.lit(None).cast("string"))
         s.write("DImessages", log, ["logstep"])
@@ -204,31 +231,41 @@ class Warehouse:
             build()
             self._done.add(step)
 
+    def _finished(self, name: str, batch: int) -> None:
+        """Let readers see a table as of ``batch``, now that all of it is written."""
+        self.store.set_standing(name, batch)
+        if self.after_write:
+            self.after_write()
+
+    def _write_once(self, name: str, df: DataFrame) -> None:
+        self.store.write(name, df)
+        self._finished(name, 1)
+
     def build_reference(self) -> None:
         def run():
             codes = self.feed("ref_codes")
-            self.store.write("TaxRate", ref.tax_rates(codes))
-            self.store.write("Industry", ref.industries(codes))
-            self.store.write("BatchDate", ref.batch_dates(self.spark))
+            self._write_once("TaxRate", ref.tax_rates(codes))
+            self._write_once("Industry", ref.industries(codes))
+            self._write_once("BatchDate", ref.batch_dates(self.spark))
         self._once("reference", run)
 
     def build_broker(self) -> None:
-        self._once("broker", lambda: self.store.write(
+        self._once("broker", lambda: self._write_once(
             "DimBroker", ref.dim_broker(self.feed("hr_employees"))))
 
     def build_company(self) -> None:
         self.build_reference()
-        self._once("company", lambda: self.store.write(
+        self._once("company", lambda: self._write_once(
             "DimCompany", comp.dim_company(self.feed("finwire"), self.store.read("Industry"))))
 
     def build_security(self) -> None:
         self.build_company()
-        self._once("security", lambda: self.store.write(
+        self._once("security", lambda: self._write_once(
             "DimSecurity", comp.dim_security(self.feed("finwire"), self.store.read("DimCompany"))))
 
     def build_financial(self) -> None:
         self.build_company()
-        self._once("financial", lambda: self.store.write(
+        self._once("financial", lambda: self._write_once(
             "Financial", comp.financial(self.feed("finwire"), self.store.read("DimCompany"))))
 
     def build_staging(self) -> None:
@@ -237,22 +274,19 @@ class Warehouse:
     def build_customer(self) -> None:
         self.build_reference()
         self.build_staging()
-        self._once("customer", lambda: self._write("DimCustomer", cust.dim_customer(
-            self.staged_actions(), self.store.read("TaxRate"), self.feed("prospects")),
-            ["iscurrent"], version=1, segment="current"))
+        self._once("customer", lambda: self._write_customers(cust.dim_customer(
+            self.staged_actions(), self.store.read("TaxRate"), self.feed("prospects")), 1))
 
     def build_account(self) -> None:
         self.build_customer()
         self.build_broker()
-        self._once("account", lambda: self.store.write_version("DimAccount", acct.dim_account(
+        self._once("account", lambda: self._write_accounts(acct.dim_account(
             self.staged_actions(), self.store.read_version("DimCustomer", 1),
-            self.store.read("DimBroker")), 1, ["iscurrent"]))
+            self.store.read("DimBroker")), 1))
 
     def build_prospect(self) -> None:
         self.build_customer()
-        self._once("prospect", lambda: self.store.write_version("Prospect", cust.prospect_table(
-            self.store.read("stage/ProspectRuns"),
-            self.store.read_version("DimCustomer", 1).where(F.col("iscurrent")), 1), 1))
+        self._once("prospect", lambda: self.change_prospects(1))
 
     def build_trade(self) -> None:
         self.build_security()
@@ -261,6 +295,10 @@ class Warehouse:
             self.feed("trades"), self.feed("trade_history"), self.store.read("DimSecurity"),
             self.store.read_version("DimAccount", 1)), 1))
 
+    def build_holdings(self) -> None:
+        self.build_trade()
+        self._once("holdings", lambda: self.change_holdings(1))
+
     def build_cash(self) -> None:
         self.build_account()
         self._once("cash", lambda: self._write_batch("FactCashBalances", facts.fact_cash_balances(
@@ -287,68 +325,89 @@ class Warehouse:
                       (self.build_company, self.build_customer),
                       (self.build_security, self.build_financial, self.build_account,
                        self.build_prospect),
-                      (self.build_trade, self.build_cash, self.build_market, self.build_watches)):
+                      (self.build_holdings, self.build_cash, self.build_market, self.build_watches)):
             run_together(group)
 
+    def _write_customers(self, rows: DataFrame, batch: int) -> None:
+        self._write("DimCustomer", rows, ["iscurrent"], version=batch, segment="current")
+        self._finished("DimCustomer", batch)
+
+    def _write_accounts(self, rows: DataFrame, batch: int) -> None:
+        self.store.write_version("DimAccount", rows, batch, ["iscurrent"])
+        self._finished("DimAccount", batch)
+
     def _split_trades(self, rows: DataFrame, batch: int) -> None:
         """Persist trade rows of a batch: closed ones into the closed partitions, the
         rest as the open set after the batch."""
         staged = self.store.write(f"stage/DimTrade.b{batch}", rows)
-        self._write_batch("DimTrade.closed", staged.where(F.col("closed")), batch)
+        self._write_partition("DimTrade.closed", staged.where(F.col("closed")), batch)
         self._write("DimTrade.open", staged.where(~F.col("closed")), version=batch,
                     segment="open")
+        self._finished("DimTrade", batch)
 
     def _split_watches(self, rows: DataFrame, batch: int) -> None:
         staged = self.store.write(f"stage/FactWatches.b{batch}", rows)
         self.store.write_partitions("FactWatches.removed", staged.where(F.col("removed")))
         self.store.write_version("FactWatches.open", staged.where(~F.col("removed")), batch)
+        self._finished("FactWatches", batch)
 
     # -- increments ----------------------------------------------------------------------
+    # Each applies the changes of one batch to one table, reading the state after the batch
+    # before it; a retried batch leaves the table as a single run would.
+    def change_customers(self, batch: int) -> None:
+        self._write_customers(cust.dim_customer_incremental(
+            self.store.read_version("DimCustomer", batch - 1), self.feed("customer_feed"),
+            self.store.read("TaxRate"), self.feed("prospects"), batch), batch)
+
+    def change_accounts(self, batch: int) -> None:
+        self._write_accounts(acct.dim_account_incremental(
+            self.store.read_version("DimAccount", batch - 1), self.feed("account_feed"),
+            self.store.read_version("DimCustomer", batch), self.store.read("DimBroker"), batch), batch)
+
+    def change_prospects(self, batch: int) -> None:
+        customers = self.store.read_version("DimCustomer", batch).where(F.col("iscurrent"))
+        self.store.write_version("Prospect", cust.prospect_table(
+            self.store.read("stage/ProspectRuns"), customers, batch), batch)
+        self._finished("Prospect", batch)
+
+    def change_trades(self, batch: int) -> None:
+        self._split_trades(trd.dim_trade_incremental(
+            self.store.read_version("DimTrade.open", batch - 1),
+            self.table("DimTrade", batch - 1).select("tradeid"), self.feed("trades"),
+            self.store.read("DimSecurity"), self.store.read_version("DimAccount", batch), batch), batch)
+
+    def change_holdings(self, batch: int) -> None:
+        """Without a feed of holding changes the table stays empty."""
+        if self.has_feed("holding_history"):
+            self._write_batch("FactHoldings", trd.fact_holdings(
+                self.feed("holding_history"), self.table("DimTrade", batch), batch), batch)
+
+    def change_cash(self, batch: int) -> None:
+        self._write_batch("FactCashBalances", facts.fact_cash_balances_incremental(
+            self.feed("cash_transactions"), self.store.read_version("DimAccount", batch), batch), batch)
+
+    def change_market(self, batch: int) -> None:
+        self._write_batch("FactMarketHistory", facts.fact_market_history_incremental(
+            self.feed("daily_market"), self.store.read("DimSecurity"), self.store.read("Financial"),
+            self.store.read("DimCompany"), batch), batch)
+
+    def change_watches(self, batch: int) -> None:
+        self._split_watches(facts.fact_watches_incremental(
+            self.store.read_version("FactWatches.open", batch - 1), self.feed("watch_history"),
+            self.store.read_version("DimCustomer", batch), self.store.read("DimSecurity"), batch), batch)
+
     def apply_batch(self, batch: int) -> None:
-        """Apply change batch ``batch`` (2 or 3), reading the state after ``batch - 1``.
-
-        Customers come first; accounts, prospects and watches need the new customers;
-        trades and cash need the new accounts; market history needs neither.  Each group
-        runs as concurrent jobs."""
-        s, prev = self.store, batch - 1
-        company, security, financial = s.read("DimCompany"), s.read("DimSecurity"), s.read("Financial")
-        out: dict[str, DataFrame] = {}
-
-        def customers() -> None:
-            out["customer"] = self._write("DimCustomer", cust.dim_customer_incremental(
-                s.read_version("DimCustomer", prev), self.feed("customer_feed"), s.read("TaxRate"),
-                self.feed("prospects"), batch), ["iscurrent"], version=batch, segment="current")
-
-        def market() -> None:
-            self._write_batch("FactMarketHistory", facts.fact_market_history_incremental(
-                self.feed("daily_market"), security, financial, company, batch), batch)
-
-        def accounts() -> None:
-            out["account"] = s.write_version("DimAccount", acct.dim_account_incremental(
-                s.read_version("DimAccount", prev), self.feed("account_feed"), out["customer"],
-                s.read("DimBroker"), batch), batch, ["iscurrent"])
-
-        def prospects() -> None:
-            s.write_version("Prospect", cust.prospect_table(
-                s.read("stage/ProspectRuns"), out["customer"].where(F.col("iscurrent")), batch), batch)
-
-        def watches() -> None:
-            self._split_watches(facts.fact_watches_incremental(
-                s.read_version("FactWatches.open", prev), self.feed("watch_history"),
-                out["customer"], security, batch), batch)
-
-        def trades() -> None:
-            known = self.table("DimTrade", prev).select("tradeid")
-            self._split_trades(trd.dim_trade_incremental(
-                s.read_version("DimTrade.open", prev), known, self.feed("trades"), security,
-                out["account"], batch), batch)
-
-        def cash() -> None:
-            self._write_batch("FactCashBalances", facts.fact_cash_balances_incremental(
-                self.feed("cash_transactions"), out["account"], batch), batch)
-
-        for group in ((customers, market), (accounts, prospects, watches), (trades, cash)):
-            run_together(group)
+        """Apply change batch ``batch`` (2 or 3).  Customers come first; accounts, prospects
+        and watches need the new customers; trades and cash need the new accounts; holdings
+        need the new trades; market history needs neither.  Each group runs as concurrent jobs."""
+        def trades_and_holdings(batch: int) -> None:
+            self.change_trades(batch)
+            self.change_holdings(batch)
+
+        for group in ((self.change_customers, self.change_market),
+                      (self.change_accounts, self.change_prospects, self.change_watches),
+                      (trades_and_holdings, self.change_cash)):
+            run_together([partial(change, batch) for change in group])
 
     # -- validation ----------------------------------------------------------------------
     def validate(self, batch: int, clock: _dt.datetime | None = None) -> None:
@@ -359,10 +418,7 @@ class Warehouse:
         self.log(f"pcr-b{batch}", completion_record(self.spark, batch, at))
 
     def row_counts(self, batch: int = 3) -> DataFrame:
-        names = ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
-                 "Financial", "DimCustomer", "DimAccount", "Prospect", "DimTrade",
-                 "FactCashBalances", "FactMarketHistory", "FactWatches")
-        parts = [self.table(n, batch).select(F.lit(n).alias("table_name")) for n in names]
+        parts = [self.table(n, batch).select(F.lit(n).alias("table_name")) for n in LOADED_TABLES]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

@@ -19,9 +19,11 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMA_FILE = "_schema.json"
+STANDING_FOLDER = "_standing"
 
 
 class TableStore:
@@ -55,26 +57,42 @@ class TableStore:
         return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
     # -- schemas -----------------------------------------------------------------------
+    def _write_line(self, path: str, text: str) -> None:
+        fs, hpath = self._fs(path)
+        out = fs.create(hpath, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _read_line(self, path: str) -> str | None:
+        if not self.exists(path):
+            return None
+        fs, hpath = self._fs(path)
+        java_io = self.spark.sparkContext._jvm.java.io
+        reader = java_io.BufferedReader(java_io.InputStreamReader(fs.open(hpath), "UTF-8"))
+        text = reader.readLine()
+        reader.close()
+        return text
+
     def _save_schema(self, path: str, schema: StructType) -> None:
         """Keep the written schema beside the data (``_`` files are skipped by readers), so
         partition columns read back with their own types rather than inferred ones."""
-        fs, hpath = self._fs(f"{path}/{SCHEMA_FILE}")
-        out = fs.create(hpath, True)
-        out.write(bytearray(schema.json().encode("utf-8")))
-        out.close()
+        self._write_line(f"{path}/{SCHEMA_FILE}", schema.json())
 
     def _load(self, path: str) -> DataFrame:
-        schema_path = f"{path}/{SCHEMA_FILE}"
-        if self.exists(schema_path):
-            fs, hpath = self._fs(schema_path)
-            stream = fs.open(hpath)
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
-            reader.close()
-            return self.spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
+        schema = self._read_line(f"{path}/{SCHEMA_FILE}")
+        if schema:
+            return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- what readers may see --------------------------------------------------------------
+    def set_standing(self, name: str, batch: int) -> None:
+        """Record that every part of a table is written up to ``batch``."""
+        self._write_line(f"{self.root}/{STANDING_FOLDER}/{name}", str(int(batch)))
+
+    def standing(self, name: str) -> int:
+        """The last batch whose part of the table is wholly written; 0 for an empty table."""
+        return int(self._read_line(f"{self.root}/{STANDING_FOLDER}/{name}") or 0)
+
     # -- whole tables ------------------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.path(name)
@@ -106,13 +124,14 @@ class TableStore:
         self._save_schema(path, df.schema)
         return self._load(path)
 
+    def versions(self, name: str) -> list[int]:
+        """The batches for which a whole version of the table is written."""
+        path = self.path(name)
+        return [int(entry[1:]) for entry in self.list_dir(path)
+                if entry.startswith("v") and entry[1:].isdigit() and self.complete(f"{path}/{entry}")]
+
     def latest_version(self, name: str, batch: int) -> int | None:
-        versions = []
-        for entry in self.list_dir(self.path(name)):
-            if entry.startswith("v") and entry[1:].isdigit() and int(entry[1:]) <= batch:
-                if self.complete(f"{self.path(name)}/{entry}"):
-                    versions.append(int(entry[1:]))
-        return max(versions) if versions else None
+        return max((v for v in self.versions(name) if v <= batch), default=None)
 
     def read_version(self, name: str, batch: int) -> DataFrame:
         version = self.latest_version(name, batch)
@@ -129,22 +148,10 @@ class TableStore:
         return self.read(name)
 
     # -- layout --------------------------------------------------------------------------
-    def write_clustered(self, name: str, df: DataFrame, cols: Sequence[str],
-                        partitions: int | None = None) -> DataFrame:
-        """Co-locate rows by ``cols`` (range partitions, sorted within each file) so that
-        Parquet min/max statistics let readers skip files on those columns."""
-        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        clustered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    def write_clustered(self, name: str, df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
+        """Write about ``files`` files whose ranges of ``cols`` follow one another, so Parquet
+        min/max statistics let readers skip files.  A value of ``cols`` with very many rows
+        is spread over neighbouring files by a hash of the other columns."""
+        spread = F.xxhash64(*[c for c in df.columns if c not in cols])
+        clustered = df.repartitionByRange(files, *cols, spread).sortWithinPartitions(*cols)
         return self.write(name, clustered)
-
-    def write_sized(self, name: str, df: DataFrame, max_records_per_file: int,
-                    partition_by: Sequence[str] = ()) -> DataFrame:
-        """Rebalance partitions before writing and cap the rows of each file."""
-        path = self.path(name)
-        writer = df.hint("rebalance").write.mode("overwrite").option(
-            "maxRecordsPerFile", str(max_records_per_file)).option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._save_schema(path, df.schema)
-        return self.read(name)

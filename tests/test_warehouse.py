@@ -10,9 +10,14 @@ from ledgerflow.plans import account as acct
 from ledgerflow.plans import audit
 from ledgerflow.plans import customer as cust
 from ledgerflow.plans import trade as trd
+from ledgerflow.operators.compare import bag_difference
+from ledgerflow.plans.layout import clustered_tables, overlapping_files
 from ledgerflow.plans.loads import load_incremental
-from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.plans.oneshot import load_one_shot
+from ledgerflow.plans.quality import visible_count_moves
+from ledgerflow.plans.warehouse import LOADED_TABLES, Warehouse
 from ledgerflow.session import new_run_root
+from ledgerflow.sources.storage import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -109,20 +114,52 @@ def test_expectations_count_every_row(loaded):
         assert r["passed"] + r["failed"] == counts[r["table_name"]], r
 
 
-SURROGATES = {"DimCustomer": ["sk_customerid"], "DimAccount": ["sk_accountid", "sk_customerid"],
-              "DimTrade": ["sk_accountid", "sk_customerid", "sk_securityid", "sk_companyid"],
-              "FactCashBalances": ["sk_accountid", "sk_customerid"],
-              "FactWatches": ["sk_customerid", "sk_securityid"]}
+def test_load_of_all_batches_at_once_leaves_the_same_tables(loaded, spark):
+    wh, counts = loaded
+    one = Warehouse(spark, wh.feeds_dir, new_run_root(spark, "test-one-shot"))
+    assert {r["table_name"]: r["row_count"] for r in load_one_shot(one).collect()} == counts
+    for name in (*LOADED_TABLES, "FactHoldings"):
+        assert same_rows(wh.table(name), one.table(name)), name
+
 
+def test_bags_differ_by_one_repeat(spark):
+    left = spark.createDataFrame([(1, 0.1 + 0.2, None), (1, 0.3, None), (2, 1.0, "a")], "k int, v double, t string")
+    right = spark.createDataFrame([(1, 0.3, None), (2, 1.0, "b")], "k int, v double, t string")
+    assert tuple(bag_difference(left, right).first()) == (3, 2, 2, 1)
+    assert tuple(bag_difference(left.limit(0), right).first()) == (0, 2, 0, 2)
 
-def test_one_shot_equals_batch_by_batch(loaded, spark):
-    from ledgerflow.plans.oneshot import load_one_shot
+
+def test_clustered_copies_hold_the_same_rows_in_separate_ranges(loaded, spark):
     wh, counts = loaded
-    one = Warehouse(spark, wh.feeds_dir, new_run_root(spark, "test-one-shot"))
-    one_counts = {r["table_name"]: r["row_count"] for r in load_one_shot(one).collect()}
-    assert one_counts == counts
-    for name in counts:
-        inc = wh.table(name, 3)
-        shot = one.store.read(name).select(*inc.columns)
-        drop = SURROGATES.get(name, [])
-        assert same_rows(inc.drop(*drop), shot.drop(*drop)), name
+    store = TableStore(spark, new_run_root(spark, "test-clustered"))
+    for r in clustered_tables(wh, store).collect():
+        assert r["row_count"] == counts[r["table_name"]] and r["same"] and r["overlaps"] == 0, r
+
+
+def test_overlapping_files_are_counted(spark):
+    store = TableStore(spark, new_run_root(spark, "test-overlaps"))
+    keys = [[(1, 1), (3, 1)], [(3, 1), (5, 1)], [(2, 9), (4, 1)], [(3, 1)]]  # the third meets two others
+    for i, pairs in enumerate(keys):
+        spark.createDataFrame(pairs, "a int, b int").coalesce(1).write.mode("append").parquet(store.path("t"))
+    assert overlapping_files(store.read("t"), ("a", "b")).first()["overlaps"] == 2
+
+
+def test_readers_see_whole_tables_only(spark, small_tables_dir, loaded):
+    _, counts = loaded
+    wh = Warehouse(spark, small_tables_dir, new_run_root(spark, "test-visible"))
+    load_incremental(wh, snapshots=True)
+    log = wh.messages()
+    moves = {(r["batchid"], r["table_name"]): r for r in visible_count_moves(log, 3).collect()}
+    assert len(moves) == 39
+    for (batch, name), r in moves.items():
+        before = moves[batch - 1, name]["last_count"] if batch > 1 else 0
+        assert r["first_count"] == before and r["last_count"] == wh.table(name, batch).count(), r
+    assert all(moves[3, name]["last_count"] == counts[name] for _, name in moves)
+    between = log.where((F.col("messagetype") == "Visibility_1")).select(
+        (F.col("batchid") + 1).alias("b"), "messagesource", F.col("messagedata").cast("long").alias("n")).distinct()
+    for r in between.collect():
+        move = moves[r["b"], r["messagesource"]]
+        assert r["n"] in (move["first_count"], move["last_count"]), r
+    wh.init()  # a reset empties every table
+    assert all(r["row_count"] == 0 for r in wh.row_counts().collect())
+    assert wh.table("FactHoldings").isEmpty() and wh.staged_actions().isEmpty()
