@@ -1,10 +1,8 @@
-"""Typed definitions of every warehouse table, used to create the empty warehouse and to
-conform written frames to their declared column order and types."""
+"""Typed definitions of every warehouse table, used to create the empty warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WAREHOUSE_DDL = {
@@ -77,28 +75,10 @@ WAREHOUSE_DDL = {
         "messagetext string, messagetype string, messagedata string"),
 }
 
-STAGING_DDL = {
-    "CustomerMgmt": (
-        "customerid bigint, accountid bigint, brokerid bigint, taxid string, accountdesc string, "
-        "taxstatus tinyint, status string, lastname string, firstname string, "
-        "middleinitial string, gender string, tier tinyint, dob date, addressline1 string, "
-        "addressline2 string, postalcode string, city string, stateprov string, country string, "
-        "phone1 string, phone2 string, phone3 string, email1 string, email2 string, "
-        "lcl_tx_id string, nat_tx_id string, update_ts timestamp_ntz, actiontype string"),
-    "FinWire": "file_name string, rectype string, recdate date, value string",
-    "ProspectRuns": "agencyid string, first_batch int, last_batch int",
-}
-
 
 def schema_of(name: str) -> StructType:
-    ddl = WAREHOUSE_DDL.get(name) or STAGING_DDL[name]
-    return StructType.fromDDL(ddl)
+    return StructType.fromDDL(WAREHOUSE_DDL[name])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schema_of(name))
-
-
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns in order, cast to their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])

@@ -25,6 +25,9 @@ class Mutated:
         df = self._wh.table(name, batch)
         return self._change(df) if name == self._name else df
 
+    def feed(self, name: str):
+        return self._wh.feed(name)
+
 
 @pytest.fixture(scope="module")
 def wh(spark, small_tables_dir):
@@ -118,3 +121,15 @@ def test_batch_window_violation_is_caught(wh):
                                 .withColumn("effectivedate", F.lit(dt.date(2017, 7, 20))))
     rows = audit.check_batch_windows(Mutated(wh, "DimAccount", late)).collect()
     assert ("DimAccount", 2) in failing(rows, ["table_name", "batch"])
+
+
+def test_holding_of_an_unknown_trade_is_caught(wh):
+    def rename(df):
+        first, rest = one_row(df.where(F.col("sk_dateid").isNotNull()), "currenttradeid")
+        return rest.unionByName(first.withColumn("currenttradeid", F.lit(-1).cast("bigint")).select(*df.columns))
+    count = lambda tables: {(r["test"], r["batch"]): r["violations"] for r in audit.check_holdings(tables).collect()}
+    plain = count(Mutated(wh, "FactHoldings", lambda df: df.where(F.col("sk_dateid").isNotNull())))
+    changed = count(Mutated(wh, "FactHoldings", rename))
+    assert len(plain) == 12
+    assert {k for k in plain if plain[k] != changed[k]} == {("CurrentTradeID", None)}
+    assert changed["CurrentTradeID", None] == plain["CurrentTradeID", None] + 1

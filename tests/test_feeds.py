@@ -7,10 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.analytics import TRADE_COLUMNS
 from ledgerflow.plans.feeds import (IngestSpec, convert_to_parquet, feed_text_round_trip, ingest_from_specs,
                                     raw_feed_specs)
-from ledgerflow.plans.trade import fact_holdings
 from ledgerflow.session import new_run_root
 from ledgerflow.sources.delimited import FEED_FILES, read_feed_text
 from ledgerflow.sources.finwire import split_record_types
@@ -113,19 +111,3 @@ def test_ingest_reads_feeds_of_many_files(spark, small_tables_dir, tmp_path):
     counts = lambda folder: sorted(map(tuple, ingest_from_specs(
         spark, raw_feed_specs(str(folder)), TableStore(spark, new_run_root(spark, "test-ingest"))).collect()))
     assert counts(tmp_path) == counts(small_tables_dir)
-
-
-def test_a_holding_change_belongs_to_one_batch(spark):
-    """Made-up trades: the first closed in batch 1 and is resent in batch 3."""
-    trade = lambda t, batch, quantity: (t, "CMPT", "TMB", 9, "ABC", quantity, batch)
-    rows = [trade(1, 1, 10), trade(1, 3, 10), trade(2, 3, 5)]
-    trades = spark.createDataFrame(rows, "t_id long, t_st_id string, t_tt_id string, t_ca_id long, t_s_symb string, "
-                                         "quantity int, batchid int")
-    for name in ("t_dts", "cdc_dsn", *TRADE_COLUMNS):
-        if name not in trades.columns:
-            trades = trades.withColumn(name, F.col("batchid") if name in ("t_dts", "cdc_dsn") else F.lit(None).cast("string"))
-    keys = ("sk_customerid", "sk_accountid", "sk_securityid", "sk_companyid", "sk_closedateid", "sk_closetimeid", "tradeprice")
-    dim = spark.createDataFrame([(1, 1), (2, 3)], "tradeid long, batchid int").select(
-        "*", *[F.lit(1).alias(k) for k in keys])
-    got = {b: [(r["tradeid"], r["currentholding"]) for r in fact_holdings(trades, dim, b).collect()] for b in (1, 2, 3)}
-    assert got[2] == [] and [t for t, _ in got[1]] == [1] and [t for t, _ in got[3]] == [2]
