@@ -437,21 +437,23 @@ def check_count_deltas(spark, log: DataFrame, totals: DataFrame) -> DataFrame:
     def per_batch(attrs: dict[str, int]) -> DataFrame:
         return batches.join(_totals_sum(totals, attrs, True), "batchid", "left")
 
-    inactive = _logged(log, "DimCustomer", "Inactive customers").withColumnRenamed("n", "actual")
-    trades = _logged(log, "DimTrade", "Row count").withColumnRenamed("n", "actual")
-    market = _logged(log, "FactMarketHistory", "Row count")
-    prev = market.select((F.col("batchid") + 1).alias("batchid"), F.col("n").alias("prev"))
-    market_growth = market.join(prev, "batchid", "left").select(
-        "batchid", (F.col("n") - F.coalesce(F.col("prev"), F.lit(0))).alias("actual"))
-    wrows = _logged(log, "FactWatches", "Row count")
-    winact = _logged(log, "FactWatches", "Inactive watches").withColumnRenamed("n", "i")
-    active = wrows.join(winact, "batchid", "left").select(
-        "batchid", (F.col("n") - F.coalesce(F.col("i"), F.lit(0))).alias("actual"))
+    def counted(source: str, text: str = "Row count") -> DataFrame:
+        return _logged(log, source, text).withColumnRenamed("n", "actual")
+
+    def growth(source: str) -> DataFrame:
+        now = _logged(log, source, "Row count")
+        before = now.select((F.col("batchid") + 1).alias("batchid"), F.col("n").alias("before"))
+        return now.join(before, "batchid", "left").select(
+            "batchid", (F.col("n") - F.coalesce(F.col("before"), F.lit(0))).alias("actual"))
+
+    placed_and_removed = counted("FactWatches").unionByName(counted("FactWatches", "Inactive watches")) \
+        .groupBy("batchid").agg(F.sum("actual").alias("actual"))
     specs = [
-        ("DimCustomer inactive customers", inactive, cumulative({"C_INACT": 1})),
-        ("DimTrade row count", trades, cumulative({"T_NEW": 1})),
-        ("FactMarketHistory row count", market_growth, per_batch({"DM_RECORDS": 1})),
-        ("FactWatches active watches", active, cumulative({"WH_ACTIVE": 1})),
+        ("DimCustomer inactive customers", counted("DimCustomer", "Inactive customers"), cumulative({"C_INACT": 1})),
+        ("DimTrade row count", counted("DimTrade"), cumulative({"T_NEW": 1})),
+        ("FactMarketHistory row count", growth("FactMarketHistory"), per_batch({"DM_RECORDS": 1})),
+        ("FactWatches row count", growth("FactWatches"), per_batch({"WH_ACTIVE": 1})),
+        ("FactWatches active watches", placed_and_removed, cumulative({"WH_RECORDS": 1})),
     ]
     out = []
     for test, actual, expected in specs:

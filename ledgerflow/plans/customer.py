@@ -56,8 +56,8 @@ def _phone(n: int) -> Column:
                         F.col(f"{base}.c_local"), F.col(f"{base}.c_ext"))
 
 
-def stage_customer_actions(customer_mgmt: DataFrame) -> DataFrame:
-    """One flat, typed row per customer action.
+def stage_customer_actions(customer_mgmt: DataFrame, *also: Column) -> DataFrame:
+    """One flat, typed row per customer action, with any columns asked for besides.
 
     Nested leaves become flat columns (a missing branch gives NULL), empty strings become
     NULL, numbers and dates that do not parse become NULL, phones are formatted, and the
@@ -92,6 +92,7 @@ def stage_customer_actions(customer_mgmt: DataFrame) -> DataFrame:
         _text(f"{c}.tax_info.c_nat_tx_id").alias("nat_tx_id"),
         F.col("action_ts").alias("update_ts"),
         F.col("action_type").alias("actiontype"),
+        *also,
     )
 
 

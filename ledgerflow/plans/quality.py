@@ -176,94 +176,85 @@ def quality_alerts(wh: "Warehouse", at: _dt.datetime, batch: int = 3) -> DataFra
 
 
 # -- control totals ------------------------------------------------------------------------
-def _total(df: DataFrame, dataset: str, attribute: str, batch: Column | int, value: Column) -> DataFrame:
-    b = batch if isinstance(batch, Column) else F.lit(batch)
-    return df.groupBy(b.cast("int").alias("batchid")).agg(value.cast("bigint").alias("value")) \
-        .select(F.lit(dataset).alias("dataset"), "batchid", F.lit(attribute).alias("attribute"), "value")
+def _extra(among: Column, *key: Column) -> Column:
+    """Rows that meet ``among`` beyond the first of their ``key``."""
+    return F.count_if(among) - F.count_distinct(F.when(among, F.struct(*key)))
+
+
+def _totals(df: DataFrame, values: dict[str, dict[str, Column]], batch: int | None = None) -> DataFrame:
+    """Totals by dataset and attribute in one pass over a feed: per ``batchid``, or for the whole
+    feed under one batch."""
+    named = {f"{dataset}.{attribute}": value for dataset, of in values.items() for attribute, value in of.items()}
+    sums = [value.cast("bigint").alias(name) for name, value in named.items()]
+    counted = df.groupBy(F.col("batchid").cast("int").alias("batchid")).agg(*sums) if batch is None \
+        else df.agg(*sums).withColumn("batchid", F.lit(batch))
+    rows = [F.struct(F.lit(name.split(".")[0]).alias("dataset"), F.col("batchid"),
+                     F.lit(name.split(".")[1]).alias("attribute"), F.col(f"`{name}`").alias("value")) for name in named]
+    return counted.select(F.inline(F.array(*rows)))
 
 
 def source_control_totals(wh: "Warehouse") -> DataFrame:
-    """Per-batch control totals recomputed from the raw feeds: record and action counts,
-    same-day repeats and planted bad values."""
-    parts: list[DataFrame] = []
-    hr = wh.feed("hr_employees")
+    """Per-batch control totals recomputed from the raw feeds, each read once: record and action
+    counts, same-day repeats and bad values as they were sent."""
     code = F.trim(F.col("employeejobcode"))
-    parts.append(_total(hr, "DimBroker", "HR_BROKERS", 1,
-                        F.count_if(code.rlike(r"^[+-]?[0-9]+$") & (code.try_cast("int") == 314))))
+    brokers = {"HR_BROKERS": F.count_if(code.rlike(r"^[+-]?[0-9]+$") & (code.try_cast("int") == 314))}
 
-    actions = stage_customer_actions(wh.feed("customer_mgmt"))
-    raw_tier = F.col("customer.c_tier")
-    mgmt = wh.feed("customer_mgmt")
+    action, day = F.col("actiontype"), F.to_date("update_ts")
     first_date = F.lit(BATCH_DATES[1]).cast("date")
-    cust_actions = actions.where(F.col("actiontype").isin("NEW", "UPDCUST", "INACT"))
-    for attr, kind in (("C_NEW", "NEW"), ("C_UPDCUST", "UPDCUST"), ("C_INACT", "INACT")):
-        parts.append(_total(actions, "DimCustomer", attr, 1, F.count_if(F.col("actiontype") == kind)))
-    same_day = (cust_actions.groupBy("customerid", F.to_date("update_ts"))
-                .agg((F.count(F.lit(1)) - 1).alias("extra")))
-    parts.append(_total(same_day, "DimCustomer", "C_ID_HIST", 1, F.coalesce(F.sum("extra"), F.lit(0))))
-    parts.append(_total(mgmt, "DimCustomer", "C_TIER_INV", 1,
-                        F.count_if(raw_tier.isNotNull() & ~raw_tier.isin("1", "2", "3"))))
-    parts.append(_total(actions, "DimCustomer", "C_DOB_TO", 1,
-                        F.count_if(F.timestamp_diff("YEAR", F.col("dob"), first_date) >= 100)))
-    parts.append(_total(actions, "DimCustomer", "C_DOB_TY", 1, F.count_if(F.col("dob") > first_date)))
-
-    feed = wh.feed("customer_feed")
-    bdate = _batch_dates_column(F.col("batchid"))
-    b = F.col("batchid")
-    parts += [
-        _total(feed, "DimCustomer", "C_NEW", b, F.count_if(F.col("cdc_flag") == "I")),
-        _total(feed, "DimCustomer", "C_UPDCUST", b, F.count_if(F.col("cdc_flag") == "U")),
-        _total(feed, "DimCustomer", "C_INACT", b, F.count_if(F.col("status") == "INAC")),
-        _total(feed, "DimCustomer", "C_TIER_INV", b,
-               F.count_if(F.col("tier").isNotNull() & ~F.col("tier").isin(1, 2, 3))),
-        _total(feed, "DimCustomer", "C_DOB_TO", b,
-               F.count_if(F.timestamp_diff("YEAR", F.col("dob"), bdate) >= 100)),
-        _total(feed, "DimCustomer", "C_DOB_TY", b, F.count_if(F.col("dob") > bdate)),
-    ]
-    feed_rep = feed.groupBy("batchid", "customerid").agg((F.count(F.lit(1)) - 1).alias("extra"))
-    parts.append(_total(feed_rep, "DimCustomer", "C_ID_HIST", b, F.sum("extra")))
-
-    acct_actions = actions.where(F.col("actiontype").isin("NEW", "ADDACCT", "UPDACCT", "CLOSEACCT")
-                                 & F.col("accountid").isNotNull())
-    parts += [
-        _total(actions, "DimAccount", "CA_ADDACCT", 1, F.count_if(F.col("actiontype").isin("NEW", "ADDACCT"))),
-        _total(actions, "DimAccount", "CA_UPDACCT", 1, F.count_if(F.col("actiontype") == "UPDACCT")),
-        _total(actions, "DimAccount", "CA_CLOSEACCT", 1, F.count_if(F.col("actiontype") == "CLOSEACCT")),
-    ]
-    acct_rep = (acct_actions.groupBy("accountid", F.to_date("update_ts"))
-                .agg((F.count(F.lit(1)) - 1).alias("extra")))
-    parts.append(_total(acct_rep, "DimAccount", "CA_ID_HIST", 1, F.coalesce(F.sum("extra"), F.lit(0))))
-    afeed = wh.feed("account_feed")
-    parts += [
-        _total(afeed, "DimAccount", "CA_ADDACCT", b, F.count_if(F.col("cdc_flag") == "I")),
-        _total(afeed, "DimAccount", "CA_UPDACCT", b, F.count_if(F.col("cdc_flag") == "U")),
-        _total(afeed, "DimAccount", "CA_CLOSEACCT", b, F.count_if(F.col("status") == "INAC")),
-    ]
-    afeed_rep = afeed.groupBy("batchid", "accountid").agg((F.count(F.lit(1)) - 1).alias("extra"))
-    parts.append(_total(afeed_rep, "DimAccount", "CA_ID_HIST", b, F.sum("extra")))
-
-    fw = wh.feed("finwire").select(record_type(F.col("line")).alias("t"))
-    for dataset, attr, t in (("DimCompany", "FW_CMP", "CMP"), ("DimSecurity", "FW_SEC", "SEC"),
-                             ("Financial", "FW_FIN", "FIN")):
-        parts.append(_total(fw, dataset, attr, 1, F.count_if(F.col("t") == t)))
-
-    trades = wh.feed("trades")
+    sent_tier = F.col("sent_tier")
+    bad_tier = F.when(sent_tier.isNull(), action == "NEW").otherwise(~sent_tier.isin("1", "2", "3"))
+    actions = stage_customer_actions(wh.feed("customer_mgmt"), F.col("customer.c_tier").alias("sent_tier"))
+    action_totals = {
+        "DimCustomer": {
+            "C_NEW": F.count_if(action == "NEW"),
+            "C_UPDCUST": F.count_if(action == "UPDCUST"),
+            "C_INACT": F.count_if(action == "INACT"),
+            "C_ID_HIST": _extra(action.isin("NEW", "UPDCUST", "INACT"), F.col("customerid"), day),
+            "C_TIER_INV": F.count_if(action.isin("NEW", "UPDCUST") & bad_tier),
+            "C_DOB_TO": F.count_if(F.timestamp_diff("YEAR", F.col("dob"), first_date) >= 100),
+            "C_DOB_TY": F.count_if(F.col("dob") > first_date)},
+        "DimAccount": {
+            "CA_ADDACCT": F.count_if(action.isin("NEW", "ADDACCT")),
+            "CA_UPDACCT": F.count_if(action == "UPDACCT"),
+            "CA_CLOSEACCT": F.count_if(action == "CLOSEACCT"),
+            "CA_ID_HIST": _extra(action.isin("NEW", "ADDACCT", "UPDACCT", "CLOSEACCT")
+                                 & F.col("accountid").isNotNull(), F.col("accountid"), day)}}
+
+    flag, status, tier = F.col("cdc_flag"), F.col("status"), F.col("tier")
+    batch_date = _batch_dates_column(F.col("batchid"))
+    customers = {
+        "C_NEW": F.count_if(flag == "I"),
+        "C_UPDCUST": F.count_if((flag == "U") & (status != "INAC")),
+        "C_INACT": F.count_if(status == "INAC"),
+        "C_ID_HIST": _extra(F.lit(True), F.col("customerid")),
+        "C_TIER_INV": F.count_if(tier.isNull() | ~tier.isin(1, 2, 3)),
+        "C_DOB_TO": F.count_if(F.timestamp_diff("YEAR", F.col("dob"), batch_date) >= 100),
+        "C_DOB_TY": F.count_if(F.col("dob") > batch_date)}
+    accounts = {
+        "CA_ADDACCT": F.count_if(flag == "I"),
+        "CA_UPDACCT": F.count_if((flag == "U") & (status == "ACTV")),
+        "CA_CLOSEACCT": F.count_if((flag == "U") & (status == "INAC")),
+        "CA_ID_HIST": _extra(F.lit(True), F.col("accountid"))}
+
+    lines = wh.feed("finwire").select(record_type(F.col("line")).alias("t"))
     value = F.col("tradeprice") * F.col("quantity")
-    parts += [
-        _total(trades, "DimTrade", "T_NEW", b,
-               F.count_if((F.col("batchid") == 1) | (F.col("cdc_flag") == "I"))),
-        _total(trades, "DimTrade", "T_CanceledTrades", b, F.count_if(F.col("t_st_id") == "CNCL")),
-        _total(trades, "DimTrade", "T_InvalidCommision", b, F.count_if(F.col("commission") > value)),
-        _total(trades, "DimTrade", "T_InvalidCharge", b, F.count_if(F.col("fee") > value)),
-    ]
-    watches = wh.feed("watch_history")
-    parts += [
-        _total(watches, "FactWatches", "WH_ACTIVE", b,
-               F.count_if(F.col("w_action") == "ACTV") - F.count_if(F.col("w_action") == "CNCL")),
-        _total(watches, "FactWatches", "WH_RECORDS", b, F.count(F.lit(1))),
-        _total(wh.feed("daily_market"), "FactMarketHistory", "DM_RECORDS", b, F.count(F.lit(1))),
-    ]
-    return _union(parts)
+    trades = {
+        "T_NEW": F.count_if((F.col("batchid") == 1) | (flag == "I")),
+        "T_CanceledTrades": F.count_if(F.col("t_st_id") == "CNCL"),
+        "T_InvalidCommision": F.count_if(F.col("commission") > value),
+        "T_InvalidCharge": F.count_if(F.col("fee") > value)}
+    watches = {"WH_ACTIVE": F.count_if(F.col("w_action") == "ACTV"), "WH_RECORDS": F.count(F.lit(1))}
+    return _union([
+        _totals(wh.feed("hr_employees"), {"DimBroker": brokers}, batch=1),
+        _totals(actions, action_totals, batch=1),
+        _totals(wh.feed("customer_feed"), {"DimCustomer": customers}),
+        _totals(wh.feed("account_feed"), {"DimAccount": accounts}),
+        _totals(lines, {"DimCompany": {"FW_CMP": F.count_if(F.col("t") == "CMP")},
+                        "DimSecurity": {"FW_SEC": F.count_if(F.col("t") == "SEC")},
+                        "Financial": {"FW_FIN": F.count_if(F.col("t") == "FIN")}}, batch=1),
+        _totals(wh.feed("trades"), {"DimTrade": trades}),
+        _totals(wh.feed("watch_history"), {"FactWatches": watches}),
+        _totals(wh.feed("daily_market"), {"FactMarketHistory": {"DM_RECORDS": F.count(F.lit(1))}})])
 
 
 # -- expectations --------------------------------------------------------------------------

@@ -495,14 +495,15 @@ UNION ALL SELECT 'DimCustomer', 1, 'C_UPDCUST', count(*) FILTER (WHERE actiontyp
 UNION ALL SELECT 'DimCustomer', 1, 'C_INACT', count(*) FILTER (WHERE actiontype = 'INACT') FROM s
 UNION ALL SELECT 'DimCustomer', 1, 'C_ID_HIST', coalesce(sum(n - 1), 0) FROM cust_days
 UNION ALL SELECT 'DimCustomer', 1, 'C_TIER_INV', count(*) FROM customer_mgmt
-          WHERE customer.c_tier IS NOT NULL AND customer.c_tier NOT IN ('1', '2', '3')
+          WHERE (action_type = 'NEW' AND customer.c_tier IS NULL)
+             OR (action_type IN ('NEW', 'UPDCUST') AND customer.c_tier NOT IN ('1', '2', '3'))
 UNION ALL SELECT 'DimCustomer', 1, 'C_DOB_TO', count(*) FROM s
           WHERE dob <= DATE '2017-07-07' - INTERVAL 100 YEAR
 UNION ALL SELECT 'DimCustomer', 1, 'C_DOB_TY', count(*) FROM s WHERE dob > DATE '2017-07-07'
 UNION ALL SELECT 'DimCustomer', batchid, 'C_NEW', count(*) FILTER (WHERE cdc_flag = 'I') FROM cf GROUP BY batchid
-UNION ALL SELECT 'DimCustomer', batchid, 'C_UPDCUST', count(*) FILTER (WHERE cdc_flag = 'U') FROM cf GROUP BY batchid
+UNION ALL SELECT 'DimCustomer', batchid, 'C_UPDCUST', count(*) FILTER (WHERE cdc_flag = 'U' AND status <> 'INAC') FROM cf GROUP BY batchid
 UNION ALL SELECT 'DimCustomer', batchid, 'C_INACT', count(*) FILTER (WHERE status = 'INAC') FROM cf GROUP BY batchid
-UNION ALL SELECT 'DimCustomer', batchid, 'C_TIER_INV', count(*) FILTER (WHERE tier IS NOT NULL AND tier NOT IN (1, 2, 3))
+UNION ALL SELECT 'DimCustomer', batchid, 'C_TIER_INV', count(*) FILTER (WHERE tier IS NULL OR tier NOT IN (1, 2, 3))
           FROM cf GROUP BY batchid
 UNION ALL SELECT 'DimCustomer', batchid, 'C_DOB_TO', count(*) FILTER (WHERE dob <= bd - INTERVAL 100 YEAR)
           FROM cf GROUP BY batchid
@@ -513,8 +514,10 @@ UNION ALL SELECT 'DimAccount', 1, 'CA_UPDACCT', count(*) FILTER (WHERE actiontyp
 UNION ALL SELECT 'DimAccount', 1, 'CA_CLOSEACCT', count(*) FILTER (WHERE actiontype = 'CLOSEACCT') FROM s
 UNION ALL SELECT 'DimAccount', 1, 'CA_ID_HIST', coalesce(sum(n - 1), 0) FROM acct_days
 UNION ALL SELECT 'DimAccount', batchid, 'CA_ADDACCT', count(*) FILTER (WHERE cdc_flag = 'I') FROM account_feed GROUP BY batchid
-UNION ALL SELECT 'DimAccount', batchid, 'CA_UPDACCT', count(*) FILTER (WHERE cdc_flag = 'U') FROM account_feed GROUP BY batchid
-UNION ALL SELECT 'DimAccount', batchid, 'CA_CLOSEACCT', count(*) FILTER (WHERE status = 'INAC') FROM account_feed GROUP BY batchid
+UNION ALL SELECT 'DimAccount', batchid, 'CA_UPDACCT', count(*) FILTER (WHERE cdc_flag = 'U' AND status = 'ACTV')
+          FROM account_feed GROUP BY batchid
+UNION ALL SELECT 'DimAccount', batchid, 'CA_CLOSEACCT', count(*) FILTER (WHERE cdc_flag = 'U' AND status = 'INAC')
+          FROM account_feed GROUP BY batchid
 UNION ALL SELECT 'DimAccount', batchid, 'CA_ID_HIST', sum(n - 1) FROM af_rep GROUP BY batchid
 UNION ALL SELECT 'DimCompany', 1, 'FW_CMP', count(*) FILTER (WHERE substr(line, 16, 3) = 'CMP') FROM finwire
 UNION ALL SELECT 'DimSecurity', 1, 'FW_SEC', count(*) FILTER (WHERE substr(line, 16, 3) = 'SEC') FROM finwire
@@ -525,8 +528,7 @@ UNION ALL SELECT 'DimTrade', batchid, 'T_InvalidCommision', count(*) FILTER (WHE
           FROM trades GROUP BY batchid
 UNION ALL SELECT 'DimTrade', batchid, 'T_InvalidCharge', count(*) FILTER (WHERE fee > tradeprice * quantity)
           FROM trades GROUP BY batchid
-UNION ALL SELECT 'FactWatches', batchid, 'WH_ACTIVE',
-          count(*) FILTER (WHERE w_action = 'ACTV') - count(*) FILTER (WHERE w_action = 'CNCL')
+UNION ALL SELECT 'FactWatches', batchid, 'WH_ACTIVE', count(*) FILTER (WHERE w_action = 'ACTV')
           FROM watch_history GROUP BY batchid
 UNION ALL SELECT 'FactWatches', batchid, 'WH_RECORDS', count(*) FROM watch_history GROUP BY batchid
 UNION ALL SELECT 'FactMarketHistory', batchid, 'DM_RECORDS', count(*) FROM daily_market GROUP BY batchid
