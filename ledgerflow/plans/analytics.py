@@ -4,7 +4,7 @@ state and prospect snapshot runs.  Each takes DataFrames and returns a DataFrame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import marketing_nameplate
@@ -66,8 +66,9 @@ def trailing_eps(financial_lines: DataFrame) -> DataFrame:
     return out.select("companyid", "fi_year", "fi_qtr", "fi_qtr_start_date", "eps", "eps4")
 
 
-def account_day_totals(cash: DataFrame) -> DataFrame:
-    """Net amount per account and day, rows equal in account, time, amount and text once.
+def account_day_totals(cash: DataFrame, *also: Column) -> DataFrame:
+    """Net amount per account and day, rows equal in account, time, amount and text once, and
+    any further aggregates of these rows (``amount`` and ``batchid``, where first sent).
 
     Raw rows are shuffled once on (account, day): duplicates share both, so the
     de-duplication and the daily sum run in place, and an account holding a tenth of
@@ -77,10 +78,9 @@ def account_day_totals(cash: DataFrame) -> DataFrame:
                         F.to_date("ct_dts").alias("day"))
     unique = (keyed.repartition("accountid", "day")
               .groupBy("accountid", "day", "ct_dts", "ct_amt", "ct_name")
-              .agg(F.min("batchid").alias("batchid")))
-    return unique.groupBy("accountid", "day").agg(
-        F.sum(F.col("ct_amt").cast("decimal(20,2)")).alias("daily_total"),
-        F.max("batchid").alias("last_batch"), F.min("batchid").alias("first_batch"))
+              .agg(F.min("batchid").alias("batchid"))
+              .withColumn("amount", F.col("ct_amt").cast("decimal(20,2)")))
+    return unique.groupBy("accountid", "day").agg(F.sum("amount").alias("daily_total"), *also)
 
 
 def running_cash_balance(cash_transactions: DataFrame) -> DataFrame:

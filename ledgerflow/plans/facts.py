@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import date_key
+from ledgerflow.operators.rollups import dedupe_by_key
 from ledgerflow.operators.temporal import as_of_join, rolling_extrema, running_total, trailing_sum
 from ledgerflow.plans.analytics import YEAR_OF_ROWS, account_day_totals
-from ledgerflow.sources.tables import BATCH_DATES
 
 FACT_CASH_COLUMNS = ("sk_customerid", "sk_accountid", "sk_dateid", "cash", "batchid")
 
@@ -25,18 +25,10 @@ FACT_WATCH_COLUMNS = (
 
 
 # -- cash ----------------------------------------------------------------------------------
-def account_day_balances(cash_transactions: DataFrame, max_batch: int) -> DataFrame:
-    """Per account and active day over batches <= ``max_batch``: the running balance, and
-    how many of the day's rows first arrived in ``max_batch``."""
-    daily = account_day_totals(cash_transactions.where(F.col("batchid") <= max_batch)) \
-        .withColumn("rows_in_batch", (F.col("last_batch") == max_batch).cast("int"))
-    return running_total(daily, ["accountid"], ["day"], "daily_total", "balance")
-
-
-def fact_cash_balances(cash_transactions: DataFrame, dim_account: DataFrame) -> DataFrame:
-    """FactCashBalances of batch 1: balance per account and active day, summed before the
-    account lookup, keyed to the account version valid on that day."""
-    bal = account_day_balances(cash_transactions.where(F.col("batchid") == 1), 1)
+def fact_cash_balances(days: DataFrame, dim_account: DataFrame) -> DataFrame:
+    """FactCashBalances of batch 1 from its ``account_day_totals``: balance per account and active
+    day, keyed to the account version valid on that day."""
+    bal = running_total(days, ["accountid"], ["day"], "daily_total", "balance")
     acct = dim_account.select(F.col("accountid").alias("__a_id"), "sk_accountid", "sk_customerid",
                               "effectivedate", "enddate")
     joined = as_of_join(bal, acct, [("accountid", "__a_id")], F.col("day"))
@@ -45,22 +37,43 @@ def fact_cash_balances(cash_transactions: DataFrame, dim_account: DataFrame) ->
                          F.lit(1).alias("batchid"))
 
 
-def fact_cash_balances_incremental(cash_transactions: DataFrame, dim_account_after: DataFrame,
+def changed_account_days(cash_transactions: DataFrame, batch: int) -> DataFrame:
+    """Totals per account and day of the accounts in a batch, from the batch's earliest day on.
+
+    ``added`` is the part of the day's total that the batch sent first, NULL if none.  A repeated
+    row has the time of the first one, so no older row is needed to tell them apart.
+    """
+    sent = cash_transactions.where(F.col("batchid") == batch)
+    first_day = sent.agg(F.to_date(F.min("ct_dts"))).first()[0]
+    recent = cash_transactions.where((F.col("batchid") <= batch)
+                                     & (F.col("ct_dts") >= F.lit(first_day).cast("timestamp_ntz")))
+    return account_day_totals(recent.join(sent.select("accountid").distinct(), "accountid", "left_semi"),
+                              F.sum(F.when(F.col("batchid") == batch, F.col("amount"))).alias("added"))
+
+
+def account_totals(days: DataFrame, added: str, before: DataFrame | None = None) -> DataFrame:
+    """Sum of all amounts per account: those before and the column ``added`` of ``days``."""
+    rows = days.select("accountid", F.col(added).alias("total"))
+    return (before.unionByName(rows) if before else rows).groupBy("accountid").agg(
+        F.sum("total").cast("decimal(38,2)").alias("total"))
+
+
+def fact_cash_balances_incremental(days: DataFrame, totals_before: DataFrame, dim_account_after: DataFrame,
                                    batch: int) -> DataFrame:
-    """FactCashBalances rows of one batch: account-days with a transaction of this batch
-    (late rows included), balances continuing from earlier batches, keyed to the account's
-    current version."""
-    # Only accounts with activity in this batch get rows, so only their history is
-    # aggregated and windowed; the semi-join keeps the shuffle proportional to the batch.
-    touched = cash_transactions.where(F.col("batchid") == batch).select("accountid").distinct()
-    history = cash_transactions.join(touched, "accountid", "left_semi")
-    bal = account_day_balances(history, batch).where(F.col("rows_in_batch") > 0)
-    acct = dim_account_after.where(F.col("iscurrent")).select(
-        F.col("accountid").alias("__a_id"), "sk_accountid", "sk_customerid")
-    joined = bal.join(acct, bal["accountid"] == acct["__a_id"])
-    return joined.select("sk_customerid", "sk_accountid", date_key("day").alias("sk_dateid"),
-                         F.col("balance").cast("double").alias("cash"),
-                         F.lit(batch).alias("batchid"))
+    """FactCashBalances rows of one batch: account-days with a transaction first sent in it (late
+    ones included), keyed to the account's current version.
+
+    ``days`` are the batch's ``changed_account_days`` and ``totals_before`` the ``account_totals``
+    of all earlier batches, so balances continue without reading the days before.
+    """
+    known = days.groupBy("accountid").agg(F.sum(F.col("daily_total") - F.coalesce("added", F.lit(0))).alias("known"))
+    opening = known.join(totals_before, "accountid", "left").select(
+        "accountid", (F.coalesce("total", F.lit(0)) - F.col("known")).alias("opening"))
+    bal = running_total(days, ["accountid"], ["day"], "daily_total", "moved").where(F.col("added").isNotNull())
+    acct = dim_account_after.where(F.col("iscurrent")).select("accountid", "sk_accountid", "sk_customerid")
+    return bal.join(opening, "accountid").join(acct, "accountid").select(
+        "sk_customerid", "sk_accountid", date_key("day").alias("sk_dateid"),
+        (F.col("opening") + F.col("moved")).cast("double").alias("cash"), F.lit(batch).alias("batchid"))
 
 
 # -- market --------------------------------------------------------------------------------
@@ -75,12 +88,37 @@ def company_eps(financial_df: DataFrame, dim_company: DataFrame) -> DataFrame:
                       F.quarter("fi_qtr_start_date").alias("__f_qtr"), "eps4")
 
 
-def market_rows_with_extremes(daily_market: DataFrame, max_batch: int) -> DataFrame:
-    """Distinct daily rows of batches <= ``max_batch`` with 52-week extremes."""
-    market = daily_market.where(F.col("batchid") <= max_batch).distinct()
+MARKET_TIES = ("dm_high", "dm_low", "dm_close", "dm_vol", "batchid")
+
+
+def with_year_extremes(market: DataFrame) -> DataFrame:
+    """Distinct daily rows with their 52-week extremes."""
     return rolling_extrema(market, ["dm_s_symb"], "dm_date", YEAR_OF_ROWS, "dm_high", "dm_low",
                            out=("fiftytwoweekhigh", "__hi_date", "fiftytwoweeklow", "__lo_date"),
-                           tie_breakers=["dm_high", "dm_low", "dm_close", "dm_vol", "batchid"])
+                           tie_breakers=MARKET_TIES)
+
+
+def last_market_year(market: DataFrame) -> DataFrame:
+    """The latest rows of every symbol, as many as the frame of its next row reaches back."""
+    latest = Window.partitionBy("dm_s_symb").orderBy(*[F.col(c).desc() for c in ("dm_date", *MARKET_TIES)])
+    return (market.withColumn("__n", F.row_number().over(latest)).where(F.col("__n") < YEAR_OF_ROWS).drop("__n"))
+
+
+def market_rows_in_reach(daily_market: DataFrame, year_before: DataFrame, batch: int) -> DataFrame:
+    """The rows of a batch and all rows that their 52-week frames hold.
+
+    ``year_before`` is the ``last_market_year`` of the earlier batches.  It is enough for rows
+    dated after it; a symbol with a late row is read again from its start.
+    """
+    sent = daily_market.where(F.col("batchid") == batch).distinct()
+    held = year_before.groupBy("dm_s_symb").agg(F.max("dm_date").alias("last_day"), F.count(F.lit(1)).alias("n"))
+    late = (sent.groupBy("dm_s_symb").agg(F.min("dm_date").alias("first_day")).join(held, "dm_s_symb")
+            .where((F.col("n") == YEAR_OF_ROWS - 1) & (F.col("first_day") <= F.col("last_day"))).select("dm_s_symb"))
+    in_reach = year_before.unionByName(sent)
+    if late.isEmpty():
+        return in_reach
+    whole = daily_market.where(F.col("batchid") <= batch).join(late, "dm_s_symb", "left_semi").distinct()
+    return in_reach.join(late, "dm_s_symb", "left_anti").unionByName(whole)
 
 
 def _finish_market(df: DataFrame, batch_col: F.Column) -> DataFrame:
@@ -108,7 +146,7 @@ def fact_market_history(daily_market: DataFrame, dim_security: DataFrame, financ
     """FactMarketHistory of batch 1: daily prices with 52-week extremes and their dates,
     keyed to the security version valid that day, with P/E from the same company
     version's report for that quarter and yield = dividend / close / 100."""
-    rows = market_rows_with_extremes(daily_market, 1)
+    rows = with_year_extremes(dedupe_by_key(daily_market.where(F.col("batchid") == 1), ["dm_s_symb"]))
     sec = dim_security.select(F.col("symbol").alias("__s_symb"), "sk_securityid", "sk_companyid",
                               "dividend", "effectivedate", "enddate")
     with_sec = as_of_join(rows, sec, [("dm_s_symb", "__s_symb")], F.col("dm_date"))
@@ -116,12 +154,12 @@ def fact_market_history(daily_market: DataFrame, dim_security: DataFrame, financ
     return _finish_market(with_eps, F.col("batchid"))
 
 
-def fact_market_history_incremental(daily_market: DataFrame, dim_security_after: DataFrame,
+def fact_market_history_incremental(in_reach: DataFrame, dim_security_after: DataFrame,
                                     financial_df: DataFrame, dim_company: DataFrame,
                                     batch: int) -> DataFrame:
-    """FactMarketHistory rows of one batch; windows reach back over earlier batches and
-    the security is its current version."""
-    rows = market_rows_with_extremes(daily_market, batch).where(F.col("batchid") == batch)
+    """FactMarketHistory rows of one batch, from its ``market_rows_in_reach``; the security is its
+    current version."""
+    rows = with_year_extremes(in_reach).where(F.col("batchid") == batch)
     sec = dim_security_after.where(F.col("iscurrent")).select(
         F.col("symbol").alias("__s_symb"), "sk_securityid", "sk_companyid", "dividend")
     with_sec = rows.join(sec, rows["dm_s_symb"] == sec["__s_symb"])

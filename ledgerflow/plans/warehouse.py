@@ -12,8 +12,10 @@ Layout under the warehouse root (plain Parquet, one writer):
   Only open rows are ever rewritten.
 * ``FactCashBalances``, ``FactMarketHistory``, ``FactHoldings``: partitioned by ``batchid``;
   a batch overwrites only its own partition.
-* ``stage/...``: parsed feeds; ``DImessages`` and ``Expectations``: the message log and
-  the observed expectation counts, partitioned by the step that wrote them.
+* ``stage/...``: parsed feeds, and what the next batch needs of earlier ones: the last year of
+  market rows per symbol and the sum of cash per account.
+* ``DImessages`` and ``Expectations``: the message log and the observed expectation counts,
+  partitioned by the step that wrote them.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.rollups import dedupe_by_key
 from ledgerflow.plans import account as acct
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
 from ledgerflow.plans import facts
 from ledgerflow.plans import reference as ref
 from ledgerflow.plans import trade as trd
+from ledgerflow.plans.analytics import account_day_totals
 from ledgerflow.plans.schemas import WAREHOUSE_DDL, empty_table, schema_of
 from ledgerflow.sources.finwire import split_record_types
 from ledgerflow.sources.storage import TableStore
@@ -301,15 +305,27 @@ class Warehouse:
 
     def build_cash(self) -> None:
         self.build_account()
-        self._once("cash", lambda: self._write_batch("FactCashBalances", facts.fact_cash_balances(
-            self.feed("cash_transactions"), self.store.read_version("DimAccount", 1)), 1))
+
+        def run():
+            days = self.store.write("stage/CashDays.b1", account_day_totals(
+                self.feed("cash_transactions").where(F.col("batchid") == 1)))
+            self.store.write("stage/CashTotals.b1", facts.account_totals(days, "daily_total"))
+            self._write_batch("FactCashBalances", facts.fact_cash_balances(
+                days, self.store.read_version("DimAccount", 1)), 1)
+        self._once("cash", run)
 
     def build_market(self) -> None:
         self.build_security()
         self.build_financial()
-        self._once("market", lambda: self._write_batch("FactMarketHistory", facts.fact_market_history(
-            self.feed("daily_market"), self.store.read("DimSecurity"), self.store.read("Financial"),
-            self.store.read("DimCompany")), 1))
+
+        def run():
+            market = self.feed("daily_market")
+            self.store.write("stage/MarketYear.b1", facts.last_market_year(
+                dedupe_by_key(market.where(F.col("batchid") == 1), ["dm_s_symb"])))
+            self._write_batch("FactMarketHistory", facts.fact_market_history(
+                market, self.store.read("DimSecurity"), self.store.read("Financial"),
+                self.store.read("DimCompany")), 1)
+        self._once("market", run)
 
     def build_watches(self) -> None:
         self.build_customer()
@@ -383,13 +399,20 @@ class Warehouse:
                 self.feed("holding_history"), self.table("DimTrade", batch), batch), batch)
 
     def change_cash(self, batch: int) -> None:
+        days = self.store.write(f"stage/CashDays.b{batch}", facts.changed_account_days(
+            self.feed("cash_transactions"), batch))
+        before = self.store.read(f"stage/CashTotals.b{batch - 1}")
+        self.store.write(f"stage/CashTotals.b{batch}", facts.account_totals(days, "added", before))
         self._write_batch("FactCashBalances", facts.fact_cash_balances_incremental(
-            self.feed("cash_transactions"), self.store.read_version("DimAccount", batch), batch), batch)
+            days, before, self.store.read_version("DimAccount", batch), batch), batch)
 
     def change_market(self, batch: int) -> None:
+        market, before = self.feed("daily_market"), self.store.read(f"stage/MarketYear.b{batch - 1}")
+        self.store.write(f"stage/MarketYear.b{batch}", facts.last_market_year(
+            before.unionByName(market.where(F.col("batchid") == batch).distinct())))
         self._write_batch("FactMarketHistory", facts.fact_market_history_incremental(
-            self.feed("daily_market"), self.store.read("DimSecurity"), self.store.read("Financial"),
-            self.store.read("DimCompany"), batch), batch)
+            facts.market_rows_in_reach(market, before, batch), self.store.read("DimSecurity"),
+            self.store.read("Financial"), self.store.read("DimCompany"), batch), batch)
 
     def change_watches(self, batch: int) -> None:
         self._split_watches(facts.fact_watches_incremental(

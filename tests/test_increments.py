@@ -8,8 +8,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.account import dim_account_incremental
+from ledgerflow.plans.analytics import account_day_totals
 from ledgerflow.plans.customer import dim_customer_incremental
-from ledgerflow.plans.facts import fact_cash_balances_incremental, fact_watches_incremental
+from ledgerflow.plans.facts import (account_totals, changed_account_days, fact_cash_balances_incremental,
+                                    fact_watches_incremental, last_market_year, market_rows_in_reach,
+                                    with_year_extremes)
 from ledgerflow.plans.schemas import schema_of
 from ledgerflow.plans.trade import dim_trade_incremental, fact_holdings
 from ledgerflow.sources.tables import read_feed
@@ -82,13 +85,42 @@ def test_trades_open_until_closed(spark, small_tables_dir):
 
 
 def test_cash_balances_continue(spark, small_tables_dir):
+    """Late rows count from their day on, rows sent again don't count twice."""
     at = dt.datetime(2017, 7, 8, 9)
+    days_ago = lambda n: at - dt.timedelta(n)
     cash = feed(spark, small_tables_dir, "cash_transactions", *[
         {"accountid": a, "ct_dts": day, "ct_amt": amount, "ct_name": "x", "batchid": batch}
-        for a, day, amount, batch in [(9, at - dt.timedelta(30), 0.1, 1), (9, at, 0.2, 2), (9, at, 0.2, 2), (8, at, 5.0, 1)]])
+        for a, day, amount, batch in [
+            (9, days_ago(30), 0.1, 1), (9, days_ago(1), 4.0, 1), (8, at, 5.0, 1),
+            (9, at, 0.2, 2), (9, at, 0.2, 2), (9, days_ago(2), 1.0, 2), (9, days_ago(1), 4.0, 2)]])
     accounts = rows(spark, "DimAccount", *[{**CURRENT, "sk_accountid": a * 10, "accountid": a} for a in (8, 9)])
-    got = fact_cash_balances_incremental(cash, accounts, 2).select("sk_accountid", "sk_dateid", "cash").collect()
-    assert [tuple(r) for r in got] == [(90, 20170708, 0.3)]
+    before = account_totals(account_day_totals(cash.where(F.col("batchid") == 1)), "daily_total")
+    days = changed_account_days(cash, 2)
+    got = fact_cash_balances_incremental(days, before, accounts, 2).select("sk_accountid", "sk_dateid", "cash")
+    assert sorted(map(tuple, got.collect())) == [(90, 20170706, 1.1), (90, 20170708, 5.3)]
+    after = {r["accountid"]: float(r["total"]) for r in account_totals(days, "added", before).collect()}
+    assert after == {8: 5.0, 9: 5.3}
+
+
+def test_market_frames_reach_into_earlier_batches(spark, small_tables_dir):
+    """Rows of a batch have the extremes that a window over the whole history gives, also a late row
+    whose frame starts before the rows kept, and a symbol without history."""
+    first = dt.date(2015, 7, 6)
+    price = lambda day, n, batch, symbol="LONG": {
+        "dm_date": first + dt.timedelta(day), "dm_s_symb": symbol, "dm_high": float(n), "dm_low": float(-n),
+        "dm_close": 0.0, "batchid": batch}
+    history = [price(day, 1000 - day if day != 200 else 5000, 1) for day in range(500) if day != 300]
+    history += [price(day, day, 1, "LATE") for day in range(500) if day != 450] + [price(day, day, 1, "NEW") for day in (8, 9)]
+    market = feed(spark, small_tables_dir, "daily_market", *history, history[-1], price(500, 1, 2), price(501, 2, 3),
+                  price(450, 7, 2, "LATE"), price(500, 3, 2, "LATE"), price(501, 4, 3, "LATE"), price(10, 0, 2, "NEW"),
+                  price(10, 0, 2, "NEW"), price(7, 50, 3, "FRESH"))
+    year = last_market_year(market.where(F.col("batchid") == 1).distinct())
+    for batch in (2, 3):
+        got = with_year_extremes(market_rows_in_reach(market, year, batch)).where(F.col("batchid") == batch)
+        whole = with_year_extremes(market.where(F.col("batchid") <= batch).distinct()).where(F.col("batchid") == batch)
+        assert sorted(map(str, got.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+        year = last_market_year(year.unionByName(market.where(F.col("batchid") == batch).distinct()))
+        assert year.groupBy("dm_s_symb").count().agg(F.max("count")).first()[0] == 364
 
 
 def test_watches_close_through_any_version(spark, small_tables_dir):

@@ -57,5 +57,5 @@ def test_scan_reads_only_needed_columns(spark, small_tables_dir):
 
 
 def test_batch_filter_reaches_the_scan(spark, small_tables_dir):
-    df = facts.account_day_balances(read_feed(spark, small_tables_dir, "cash_transactions"), 2)
-    assert "PushedFilters: [IsNotNull(batchid), LessThanOrEqual(batchid,2)]" in plan_of(df)
+    plan = plan_of(facts.changed_account_days(read_feed(spark, small_tables_dir, "cash_transactions"), 2))
+    assert "LessThanOrEqual(batchid,2)" in plan and "EqualTo(batchid,2)" in plan
