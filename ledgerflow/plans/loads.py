@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.audit import audit_report
 from ledgerflow.plans.quality import quality_alerts, source_control_totals, visibility_snapshot
 from ledgerflow.plans.warehouse import Warehouse, run_together
+from ledgerflow.sources.delimited import read_control_totals
+from ledgerflow.sources.extracts import read_extract
+from ledgerflow.sources.storage import TableStore
+from ledgerflow.sources.tables import FEEDS
 
 
 def _now() -> _dt.datetime:
@@ -18,14 +23,14 @@ def _now() -> _dt.datetime:
 
 
 def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
-                     snapshots: bool = False) -> DataFrame:
+                     snapshots: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """The audited load: reset and log batch 0, stage raw feeds once, load the history,
     apply each increment, and validate and mark every batch complete.  A restart resumes
     at the first batch without a completion record.  Then raise the quality alerts,
     write the control totals and the audit report.  Returns each table's final count.
 
     With ``snapshots``, what readers see is logged before each batch and after every table
-    write.
+    write.  The audit compares with the control totals ``totals``, by default counted in the feeds.
     """
     snapshot_turn = Lock()
 
@@ -33,7 +38,6 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
         with snapshot_turn:  # tables are written side by side
             log_visibility(wh, joined=False)
 
-
     done = wh.completed_batches() if wh.store.has("DImessages") else set()
     if 0 not in done:
         wh.init()
@@ -55,7 +59,7 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
     # Alerts go to the message log and totals to their own table, so they run side by side;
     # the audit reads both and comes after.
     run_together([lambda: wh.log("alerts", quality_alerts(wh, _now(), last)),
-                  lambda: wh.store.write("ControlTotals", source_control_totals(wh))])
+                  lambda: wh.store.write("ControlTotals", totals or source_control_totals(wh))])
     totals = wh.store.read("ControlTotals")
     alerts = wh.messages().where(F.col("messagetype") == "Alert")
     report = audit_report(wh, totals, wh.messages(), alerts).orderBy("test", "batch")
@@ -63,6 +67,26 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
     return wh.row_counts(last)
 
 
+def load_extracts(spark: SparkSession, extracts_dir: str, root: str) -> Warehouse:
+    """The audited load from raw extract files alone (see ``ledgerflow.sources.extracts``).
+
+    Each feed is parsed once into a Parquet table under ``root``, so later steps read only the
+    columns and batches they need; the audit takes its control totals from the files.
+    """
+    feeds = TableStore(spark, f"{root.rstrip('/')}/feeds")
+
+    def parse(name: str) -> None:
+        rows = read_extract(spark, extracts_dir, name)
+        if rows is not None:
+            feeds.write(f"{name}.parquet", rows)
+
+    run_together([partial(parse, name) for name in FEEDS if not feeds.has(f"{name}.parquet")] or [lambda: None])
+    wh = Warehouse(spark, feeds.root, f"{root.rstrip('/')}/warehouse")
+    load_incremental(wh, totals=read_control_totals(spark, extracts_dir).select(
+        "dataset", "batchid", "attribute", "value"))
+    return wh
+
+
 def log_visibility(wh: Warehouse, joined: bool) -> DataFrame:
     """Append a timestamped visibility snapshot to the message log."""
     at = _now()
