@@ -367,60 +367,41 @@ def check_foreign_keys(wh: "Warehouse") -> DataFrame:
     return _union(out).withColumn("passed", (F.col("orphans") == 0) & (F.col("multiples") == 0))
 
 
-def check_temporal_keys(wh: "Warehouse") -> DataFrame:
-    """Surrogate references that name no version valid over the child's interval or date."""
-    versions = {
-        "DimCustomer": ("sk_customerid", wh.table("DimCustomer")),
-        "DimAccount": ("sk_accountid", wh.table("DimAccount")),
-        "DimSecurity": ("sk_securityid", wh.table("DimSecurity")),
-        "DimCompany": ("sk_companyid", wh.table("DimCompany")),
-        "DimBroker": ("sk_brokerid", wh.table("DimBroker")),
-    }
+# Type-2 dimensions by the surrogate key that names one of their versions.
+VERSION_KEYS = {"sk_customerid": "DimCustomer", "sk_accountid": "DimAccount", "sk_securityid": "DimSecurity",
+                "sk_companyid": "DimCompany", "sk_brokerid": "DimBroker"}
+# References that must hold over the whole interval of a version, and on the date of a fact.
+INTERVAL_REFERENCES = {"DimAccount": ("sk_customerid",), "DimSecurity": ("sk_companyid",)}
+DATED_REFERENCES = {
+    "DimTrade": ("sk_createdateid", ("sk_securityid", "sk_companyid", "sk_accountid", "sk_customerid", "sk_brokerid")),
+    "FactCashBalances": ("sk_dateid", ("sk_accountid", "sk_customerid")),
+    "FactMarketHistory": ("sk_dateid", ("sk_securityid", "sk_companyid")),
+    "FactWatches": ("sk_dateid_dateplaced", ("sk_customerid", "sk_securityid")),
+}
 
-    def count(child_name: str, child: DataFrame, ref: str, parent_name: str,
-              at: Column | None, interval: bool, null_ok: bool) -> DataFrame:
-        key, parent = versions[parent_name]
-        p = parent.select(F.col(key).alias("__pk"), F.col("effectivedate").alias("__pe"),
-                          F.col("enddate").alias("__pn"))
-        c = child.select(F.col(ref).alias("__ref"),
-                         (at if at is not None else F.lit(None).cast("date")).alias("__at"),
-                         *( [F.col("effectivedate").alias("__ce"), F.col("enddate").alias("__cn")]
-                            if interval else []))
-        j = c.join(p, c["__ref"] == p["__pk"], "left")
-        if interval:
-            valid = (F.col("__pe") <= F.col("__ce")) & (F.col("__cn") <= F.col("__pn"))
-        else:
-            valid = (F.col("__pe") <= F.col("__at")) & (F.col("__at") < F.col("__pn"))
-        ok = F.coalesce(valid, F.lit(False))
-        if null_ok:
-            ok = ok | F.col("__ref").isNull()
-        return j.agg(F.count_if(~ok).alias("violations")).select(
-            F.lit(child_name).alias("child"), F.lit(ref).alias("reference"),
-            F.col("violations").cast("bigint"))
 
-    trade = wh.table("DimTrade")
-    created = _date_of_key(F.col("sk_createdateid"))
-    cash = wh.table("FactCashBalances")
-    market = wh.table("FactMarketHistory")
-    watch = wh.table("FactWatches")
-    out = [
-        count("DimAccount", wh.table("DimAccount"), "sk_customerid", "DimCustomer", None, True, True),
-        count("DimSecurity", wh.table("DimSecurity"), "sk_companyid", "DimCompany", None, True, False),
-    ]
-    for ref, parent in (("sk_securityid", "DimSecurity"), ("sk_companyid", "DimCompany"),
-                        ("sk_accountid", "DimAccount"), ("sk_customerid", "DimCustomer"),
-                        ("sk_brokerid", "DimBroker")):
-        out.append(count("DimTrade", trade, ref, parent, created, False, False))
-    for ref, parent in (("sk_accountid", "DimAccount"), ("sk_customerid", "DimCustomer")):
-        out.append(count("FactCashBalances", cash, ref, parent, _date_of_key(F.col("sk_dateid")),
-                         False, False))
-    for ref, parent in (("sk_securityid", "DimSecurity"), ("sk_companyid", "DimCompany")):
-        out.append(count("FactMarketHistory", market, ref, parent, _date_of_key(F.col("sk_dateid")),
-                         False, False))
-    for ref, parent in (("sk_customerid", "DimCustomer"), ("sk_securityid", "DimSecurity")):
-        out.append(count("FactWatches", watch, ref, parent,
-                         _date_of_key(F.col("sk_dateid_dateplaced")), False, False))
-    return _union(out).withColumn("passed", F.col("violations") == 0)
+def check_temporal_keys(wh: "Warehouse") -> DataFrame:
+    """Surrogate references that name no version valid over the child's interval or date; each
+    child is read once for all its references."""
+    def count(child: str, references: tuple[str, ...], first: Column, last: Column) -> DataFrame:
+        rows = wh.table(child).select(*references, first.alias("__first"), last.alias("__last"))
+        for key in references:
+            versions = wh.table(VERSION_KEYS[key]).groupBy(key).agg(
+                F.collect_set(F.struct("effectivedate", "enddate")).alias("__versions"))
+            valid = F.exists("__versions", lambda v: (v["effectivedate"] <= F.col("__first"))
+                             & (F.col("__last") < v["enddate"]))
+            rows = rows.join(versions, key, "left").withColumn(
+                f"{key}__valid", F.coalesce(valid, F.lit(False))).drop("__versions")
+        missing_allowed = child == "DimAccount"  # an account may belong to no known customer
+        counts = rows.agg(*[F.count_if(~F.col(f"{key}__valid") & (F.col(key).isNotNull() | F.lit(not missing_allowed)))
+                            .alias(key) for key in references])
+        return _violations_frame(counts, {key: {"child": child, "reference": key} for key in references})
+
+    # The last day of a version's half-open interval is the day before its end.
+    return _union([count(child, keys, F.col("effectivedate"), F.date_sub("enddate", 1))
+                   for child, keys in INTERVAL_REFERENCES.items()]
+                  + [count(child, keys, _date_of_key(F.col(day)), _date_of_key(F.col(day)))
+                     for child, (day, keys) in DATED_REFERENCES.items()])
 
 
 # -- log reconciliation --------------------------------------------------------------------
