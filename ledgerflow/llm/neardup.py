@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,13 @@ BANDS, BAND_ROWS, REGISTERS = 25, 5, 127
 SIGNATURE = BANDS * BAND_ROWS
 # Pairs estimated below this are not verified: four standard errors under the threshold.
 LEAST_ESTIMATE = 0.65
-# Nearest members of a bucket that each member is verified against, besides the spanning tree.
+# Nearest members of a bucket that each member is verified against first, besides the spanning tree.
 NEAREST = 2
 # A larger bucket is compared as pairs of blocks of about this many members.
 BLOCK = 2048
+# Where whole texts are compared, a member counts once more for each so many bytes.
+MEMBER_BYTES = 8192
+GROUP = ("band", "i", "j")
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,10 +84,10 @@ def signatures(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int)
 
 def sketch(docs: DataFrame) -> DataFrame:
     """Signature of every whole text: the keys of its ``bands``, a ``signature`` of one byte per
-    register, and the ``digest`` of the text.  All are null for a text without words, except
+    register, and the ``digest`` and ``size`` in bytes of the text.  All but the size are null for a text without words, except
     that an empty text has a digest."""
     schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("signature", pa.binary())])
+                        ("signature", pa.binary()), ("size", pa.int64())])
 
     def work(batch, texts):
         for chunk in chunks(pc.utf8_lower(texts)):
@@ -100,14 +103,15 @@ def sketch(docs: DataFrame) -> DataFrame:
                 batch.column(0).slice(chunk.first, len(chunk)), pa.array(digests, pa.binary()),
                 pa.array([b if w else None for b, w in zip(bands.view(np.int64), worded)], schema.field(2).type),
                 pa.array([s.tobytes() if w else None for s, w in zip(held.astype(np.uint8), worded)], pa.binary()),
+                pc.binary_length(own).cast(pa.int64()),
             ], schema=schema)
 
     return map_texts(docs.select("doc_id", "text"), work,
-                     "doc_id bigint, digest binary, bands array<bigint>, signature binary")
+                     "doc_id bigint, digest binary, bands array<bigint>, signature binary, size bigint")
 
 
 def bucket_links(nodes: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The links of a bucket worth verifying: a spanning forest of the largest estimated
+    """The links of a bucket to verify first: a spanning forest of the largest estimated
     similarities, and each member's NEAREST ones.  A group of n copies gives about n links."""
     order = np.argsort(nodes, kind="stable")
     nodes, held = nodes[order], held[order]
@@ -127,29 +131,125 @@ def bucket_links(nodes: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, int
         best[closer], parent[closer] = alike[closer], at
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that share a band and look similar by their signatures."""
-    members = texts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))
-    crowded = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-               .select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # Block i meets every block j of its bucket in the group (min(i, j), max(i, j)).
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grouped = (members.join(crowded, "band").withColumn("i", block).withColumn("j", other)
-               .select("band", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node")
-               .join(texts.select(F.col("doc_id").alias("node"), "signature"), "node"))
+def bucket_groups(texts: DataFrame) -> DataFrame:
+    """The members (``band``, ``node``) of all buckets that hold several classes, in groups ``band``,
+    ``i``, ``j`` of bounded size.
 
-    def link(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(tables, ("band", "i", "j")):
-            nodes = group["node"].to_numpy()
-            held = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            pairs = {(min(p), max(p)) for at in group_ranges(group, ("band", "i", "j"))
-                     for p in bucket_links(nodes[at], held[at]) if p[0] != p[1]}
+    ``texts`` has ``doc_id``, ``bands``, ``class`` and the ``share`` of a block that a text takes.
+    A large bucket is cut into blocks; each member has the number of its ``block``, and block i
+    meets every block j of its bucket in the group (min(i, j), max(i, j)).
+    """
+    members = texts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "class", "share")
+    mixed = (members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                         F.ceil(F.sum("share")).cast("int").alias("blocks"))
+             .where("low < high").select("band", "blocks"))
+    return (members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node"))
+
+
+def map_groups(members: DataFrame, links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """The distinct pairs ``a`` < ``b`` that ``links`` finds in the groups of ``members``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, GROUP):
+            pairs = {(min(p), max(p)) for at in group_ranges(table, GROUP)
+                     for p in links(table.slice(at.start, at.stop - at.start)) if p[0] != p[1]}
             a, b = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    by = ["band", "i", "j"]
-    return grouped.repartition(*by).sortWithinPartitions(*by).mapInArrow(link, "a bigint, b bigint").distinct()
+    return members.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(work, "a bigint, b bigint").distinct()
+
+
+def signatures_in(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts that share a band and look similar by their signatures: those
+    that are likely to join most of each bucket."""
+    grouped = (bucket_groups(texts.withColumns({"class": F.col("doc_id"), "share": F.lit(1 / BLOCK)})).drop("block")
+               .join(texts.select(F.col("doc_id").alias("node"), "signature"), "node"))
+    return map_groups(grouped, lambda group: bucket_links(group["node"].to_numpy(), signatures_in(group)))
+
+
+def open_pairs(group: pa.Table) -> dict[int, np.ndarray]:
+    """For the rows of a group, the later rows of other classes that look similar to them.  A pair
+    counts in one group only: that of its first common band, and of its two blocks."""
+    classes, blocks, held = group["class"].to_numpy(), group["block"].to_numpy(), signatures_in(group)
+    bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    band, i, j = (group[c][0].as_py() for c in GROUP)
+    found = {}
+    for at in range(len(classes)):
+        others = at + 1 + np.flatnonzero((classes[at + 1:] != classes[at]) & ((i == j) | (blocks[at + 1:] != blocks[at])))
+        others = others[(held[others] == held[at]).mean(1) >= LEAST_ESTIMATE]
+        others = others[bands[at][(bands[others] == bands[at]).argmax(1)] == band]
+        if len(others):
+            found[at] = others
+    return found
+
+
+def joining_links(group: pa.Table, least: float) -> Iterator[tuple[int, int]]:
+    """Links between the classes of a group whose whole texts reach the similarity ``least``.
+
+    Every pair that looks similar is compared, the most similar ones of a text first, unless
+    links found before have joined its classes.
+    """
+    pairs = open_pairs(group)
+    if not pairs:
+        return
+    nodes, classes = group["node"].to_numpy(), np.array(group["class"].to_numpy())
+    used = np.unique(np.concatenate([[*pairs], *pairs.values()]))
+    texts = [*weighted_shingles(group["text"].take(pa.array(used)).combine_chunks())]
+    sizes = np.array([len(key) for key, _ in texts])
+    first = np.cumsum(sizes) - sizes
+    distinct, keys = np.unique(np.concatenate([key for key, _ in texts]), return_inverse=True)
+    weights = np.concatenate([weight for _, weight in texts])
+    own = np.zeros(len(distinct))
+    for at, others in pairs.items():
+        others = others[classes[others] != classes[at]]
+        if not len(others):
+            continue
+        x, ys = np.searchsorted(used, at), np.searchsorted(used, others)
+        mine = slice(first[x], first[x] + sizes[x])
+        own[keys[mine]] = weights[mine]
+        owner = np.repeat(np.arange(len(ys)), sizes[ys])
+        place = np.arange(len(owner)) + np.repeat(first[ys] - (np.cumsum(sizes[ys]) - sizes[ys]), sizes[ys])
+        most = most_similar(own[keys[place]], weights[place], owner, weights[mine].sum(), len(ys))
+        own[keys[mine]] = 0
+        for k in np.argsort(-most, kind="stable"):
+            if most[k] < least - 1e-9:
+                break
+            if classes[others[k]] != classes[at] and similarity(texts[x], texts[ys[k]]) >= least:
+                yield int(nodes[at]), int(nodes[others[k]])
+                classes[classes == classes[others[k]]] = classes[at]
+
+
+def most_similar(a: np.ndarray, b: np.ndarray, owner: np.ndarray, total: float, texts: int) -> np.ndarray:
+    """Upper bounds of the similarity of one text to ``texts`` others.
+
+    ``b`` has the weights of the shingles of the others, ``owner`` the text of each, and ``a``
+    their weights in the one text (0 where it lacks them), whose weights sum to ``total``.  The
+    sum of max(a[e] / a[d], b[e] / b[d]) over the common shingles e is at least the larger of the
+    two sums, so the bound is exact where the common shingles have the same weights.
+    """
+    rest_b = np.bincount(owner[a == 0], b[a == 0], texts)
+    common = a > 0
+    a, b, owner = a[common], b[common], owner[common]
+    sum_a, sum_b = np.bincount(owner, a, texts), np.bincount(owner, b, texts)
+    least = np.maximum(sum_a[owner] / a, sum_b[owner] / b) + (total - sum_a)[owner] / a + rest_b[owner] / b
+    return np.bincount(owner, 1 / least, texts)
+
+
+def remaining_links(texts: DataFrame, roots: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links that join the classes ``roots`` further, so that no two texts of different classes
+    share a band, look similar by their signatures and reach the similarity ``least``."""
+    classed = saved(texts.join(roots, F.col("doc_id") == F.col("node"), "left")
+                    .select("doc_id", "bands", "signature", F.coalesce("root", "doc_id").alias("class"),
+                            ((1 + F.col("size") / MEMBER_BYTES) / BLOCK).alias("share")), "classes")
+    members = saved(bucket_groups(classed), "mixed-buckets")
+    held = (docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .join(classed.drop("share"), "doc_id").withColumnRenamed("doc_id", "node"))
+    return map_groups(members.join(held, "node"), lambda group: joining_links(group, least))
 
 
 def group_ranges(table: pa.Table, keys: tuple[str, ...]) -> list[slice]:
@@ -183,23 +283,25 @@ def similarity(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray
     return float(sum(a[both][which == r].sum() / np.maximum(a, ratio * b).sum() for r, ratio in enumerate(ratios)))
 
 
+def weighted_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted shingle keys of every text, and their weights."""
+    for chunk in chunks(pc.utf8_lower(texts)):
+        doc, key, weight = shingles(chunk)
+        order = np.lexsort((key, doc))
+        edges = np.searchsorted(doc[order], np.arange(len(chunk) + 1))
+        for first, last in zip(edges, edges[1:]):
+            yield key[order[first:last]], weight[order[first:last]]
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Keep the pairs whose whole texts reach the similarity ``least``."""
     linked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = saved(docs.select("doc_id", "text").join(linked, "doc_id", "left_semi"), "linked-texts")
     sides = [texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
 
-    def weighted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in chunks(pc.utf8_lower(column)):
-            doc, key, weight = shingles(chunk)
-            order = np.lexsort((key, doc))
-            edges = np.searchsorted(doc[order], np.arange(len(chunk) + 1))
-            for first, last in zip(edges, edges[1:]):
-                yield key[order[first:last]], weight[order[first:last]]
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(*(weighted(batch.column(batch.schema.get_field_index(f"text_{c}"))) for c in "ab"))
+            sides = zip(*(weighted_shingles(batch.column(batch.schema.get_field_index(f"text_{c}"))) for c in "ab"))
             alike = pa.array([similarity(x, y) >= least for x, y in sides], pa.bool_())
             yield batch.select(["a", "b"]).filter(alike)
 
@@ -220,11 +322,14 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     sketched = saved(sketch(docs), "sketches")
     firsts = (sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")))
     firsts = saved(firsts, "distinct-texts")
-    texts = (sketched.where("bands is not null")
+    texts = (sketched.where("bands is not null").drop("digest")
              .join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
              .dropDuplicates(["doc_id"]))
     pairs = saved(candidate_links(texts), "candidate-links")
     roots = components(verified_links(pairs, docs, least))
+    more = saved(remaining_links(texts, roots, docs, least), "remaining-links")
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     return (sketched.select("doc_id", "digest").join(firsts, "digest", "left")
             .join(roots, F.col("first") == F.col("node"), "left")
             .select("doc_id", F.coalesce("root", "first", "doc_id").alias("class_id")))

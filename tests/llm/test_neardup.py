@@ -87,6 +87,21 @@ def test_planted_copies(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
 
 
+def test_links_among_texts_of_one_template(spark):
+    """Made-up texts that are just too different, with pairs among them that are just alike enough."""
+    rng, rows = random.Random(5), []
+    base = made_up_text(rng, 400)
+    for _ in range(60):
+        shared = edited(rng, base, 3)
+        rows += [" ".join(edited(rng, shared, 4)) for _ in range(2)]
+    held = [weights(t) for t in rows]
+    links = [(i, j) for i in range(len(rows)) for j in range(i) if exact(held[i], held[j]) >= 0.8]
+    wanted = root_of(links, range(len(rows)))
+    assert len(links) >= 50 and len(set(wanted.values())) >= 50
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in duplicate_classes(docs).collect()} == wanted
+
+
 def test_documents(spark, tables_dir):
     rows = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(spark, tables_dir).collect()}
