@@ -14,6 +14,8 @@ from ledgerflow.sources.tables import read_feed
 
 # Elements by how they lay out their content (HTML standard, section "Rendering").
 HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = SPACED | frozenset("""html body div section article aside nav header footer main address form fieldset legend
@@ -96,7 +98,8 @@ class PageText(HTMLParser):
         self.count: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        top = self.open[-1]
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in CLOSES:
             self.close_open(CLOSES[tag], BOUNDARY.get(tag, ("table",)))
         if tag in ENDS_PARAGRAPH:
@@ -119,6 +122,8 @@ class PageText(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if not self.count[tag]:
@@ -131,6 +136,8 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.close_to(len(self.open) - 1)
         top = self.open[-1]
         if not top.hidden:
             top.box.inline.append(data)

@@ -21,6 +21,9 @@ from ledgerflow.llm.html import extract_text, page_text, page_texts
     ("<table><tbody><tr><td colspan=2>wide</td><td>z</td></tr><tr><td>a<td>b<td>c</table>", "wide  z\na  b  c"),
     ("<p>seen<span hidden>not</span><i style='display: none'>nor</i> too</p><script>x('<p>')</script>", "seen too"),
     ("<title>t</title><style>p{}</style><body><h1>Head</h1>text", "Head\n\ntext"),
+    ("<head><title>t</title><p>text", "text"),
+    ("<html><head>\n<meta charset=utf-8><style>p{}</style>\nbare <b>text</b>", "bare text"),
+    ("<p>before <svg/>after</p><svg><g/><text>drawn</text></svg>end", "before after\n\nend"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("</p></div><td>stray</b>", "stray"),
     ("<table><tr><td>out<table><tr><td>in<td>ner</table></table>", "out\n\nin  ner"),
