@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import saved
 from ledgerflow.llm.text import map_texts
-from ledgerflow.llm.tokens import encoding, rank_path
+from ledgerflow.llm.tokens import encode_whole, rank_path
 from ledgerflow.sources.tables import read_feed
 
 WINDOW = 2048
@@ -39,9 +39,8 @@ def tokenize(docs: DataFrame, ranks: str, end_id: int = END_ID) -> DataFrame:
                         ("doc_tokens", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
     def rows(batch, texts) -> Iterator[tuple]:
-        encode = encoding(ranks).encode_ordinary
         for doc_id, source, text in zip(batch.column(0), batch.column(1), texts):
-            ids = np.array([*encode(text.as_py() or ""), end_id], "<u2")
+            ids = np.array([*encode_whole(ranks, text.as_py() or ""), end_id], "<u2")
             for start in range(0, len(ids), ROW_TOKENS):
                 part = ids[start:start + ROW_TOKENS]
                 yield doc_id.as_py(), source.as_py(), start, len(ids), len(part), part.tobytes()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from ledgerflow.llm.packing import END_ID, pack, packed_sequences, pieces_of
 from ledgerflow.llm.tokens import encoding, rank_path
@@ -82,5 +84,14 @@ def test_targets_hold_until_a_source_runs_dry(spark):
     assert 0.4 < share < 0.6
 
 
+def test_added_tokens_in_a_text_keep_their_ids(spark):
+    """Made-up texts that name the vocabulary's end token."""
+    texts = ["one<|endoftext|>two", "<|endoftext|>", " a <|endoftext|> <|endoftext|>\n", "<|endoftext", "none"]
+    vocabulary = Tokenizer.from_file(os.path.join(os.path.dirname(rank_path()), "byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r["doc_id"]: np.frombuffer(r["token_ids"], "<u4").tolist() for r in pack(docs, rank_path()).collect()}
+    assert got == {i: [*vocabulary.encode(t, add_special_tokens=False).ids, END_ID] for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert pieces_of(made_up_docs(spark).limit(0)).count() == 0
