@@ -171,3 +171,24 @@ def map_texts(df, work, schema: str, text: str = "text"):
             if batch.num_rows:
                 yield from work(batch, batch.column(batch.schema.get_field_index(text)))
     return df.mapInArrow(run, schema)
+
+
+def text_slices(texts: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``limit`` bytes; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def coded_words(texts: pa.Array, between: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text and the code of every word, in order, and the words by code.  Capitals of ASCII
+    are lowered first; ``between`` is the pattern of what separates words."""
+    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), between)
+    doc, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+    real = pc.not_equal(words, "")
+    coded = words.filter(real).dictionary_encode()
+    return doc[real.to_numpy(zero_copy_only=False)], coded.indices.to_numpy().astype(np.int64), coded.dictionary
