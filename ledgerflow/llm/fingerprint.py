@@ -24,7 +24,7 @@ HASHES = 128
 # The dictionary starts anew after so many characters, which bounds the memory for a very long text.
 BLOCK = 1 << 22
 # One document in so many begins a range of its own, but there are about MOST_RANGES at most.
-RANGE_DOCS, MOST_RANGES = 4096, 1 << 16
+RANGE_DOCS, MOST_RANGES = 512, 1 << 16
 LAST = (1 << 63) - 1
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
@@ -84,7 +84,7 @@ def signatures(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int)
 
 def sketch(docs: DataFrame) -> DataFrame:
     """Signature of every whole text: the keys of its ``bands``, a ``signature`` of one byte per
-    register, and the ``digest`` and ``size`` in bytes of the text.  All but the size are null for a text without words, except
+    register, and the ``digest`` (its MD5) and ``size`` in bytes of the text.  All but the size are null for a text without words, except
     that an empty text has a digest."""
     schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
                         ("signature", pa.binary()), ("size", pa.int64())])
@@ -92,7 +92,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     def work(batch, texts):
         for chunk in chunks(pc.utf8_lower(texts)):
             own = texts.slice(chunk.first, len(chunk))
-            digests = [hashlib.blake2b(t.as_buffer(), digest_size=16).digest() if t.is_valid else None for t in own]
+            digests = [hashlib.md5(t.as_buffer(), usedforsecurity=False).digest() if t.is_valid else None for t in own]
             doc, key, weight = shingles(chunk)
             held = signatures(doc, key, weight, len(chunk))
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(chunk), BANDS))
@@ -131,33 +131,39 @@ def bucket_links(nodes: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, int
         best[closer], parent[closer] = alike[closer], at
 
 
-def bucket_groups(texts: DataFrame) -> DataFrame:
+def bucket_groups(texts: DataFrame, across: bool) -> DataFrame:
     """The members (``band``, ``node``) of all buckets that hold several classes, in groups ``band``,
     ``i``, ``j`` of bounded size.
 
-    ``texts`` has ``doc_id``, ``bands``, ``class`` and the ``share`` of a block that a text takes.
-    A large bucket is cut into blocks; each member has the number of its ``block``, and block i
-    meets every block j of its bucket in the group (min(i, j), max(i, j)).
+    ``texts`` has ``node``, ``bands``, ``class`` and the ``share`` of a block that a text takes.  A large
+    bucket is cut into blocks, in another way for every band; each member has the number of its
+    ``block``.  A group is one block, or with ``across`` every pair of blocks (i up to j).
     """
-    members = texts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "class", "share")
+    members = texts.select(F.explode("bands").alias("band"), "node", "class", "share")
     mixed = (members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"),
                                          F.ceil(F.sum("share")).cast("int").alias("blocks"))
              .where("low < high").select("band", "blocks"))
-    return (members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("band", "node"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("block")
+    return (placed.withColumn("other", other)
             .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node"))
 
 
-def map_groups(members: DataFrame, links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
-    """The distinct pairs ``a`` < ``b`` that ``links`` finds in the groups of ``members``."""
+def map_groups(members: DataFrame, found: Callable[[pa.Table], Iterator[tuple]], schema: str) -> DataFrame:
+    """The distinct rows of whole numbers that ``found`` yields for the groups of ``members``."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, GROUP):
-            pairs = {(min(p), max(p)) for at in group_ranges(table, GROUP)
-                     for p in links(table.slice(at.start, at.stop - at.start)) if p[0] != p[1]}
-            a, b = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            rows = {row for at in group_ranges(table, GROUP) for row in found(table.slice(at.start, at.stop - at.start))}
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    return members.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(work, schema).distinct()
+
 
-    return members.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(work, "a bigint, b bigint").distinct()
+def ordered(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    return ((min(pair), max(pair)) for pair in pairs if pair[0] != pair[1])
 
 
 def signatures_in(table: pa.Table) -> np.ndarray:
@@ -165,11 +171,12 @@ def signatures_in(table: pa.Table) -> np.ndarray:
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that share a band and look similar by their signatures: those
-    that are likely to join most of each bucket."""
-    grouped = (bucket_groups(texts.withColumns({"class": F.col("doc_id"), "share": F.lit(1 / BLOCK)})).drop("block")
-               .join(texts.select(F.col("doc_id").alias("node"), "signature"), "node"))
-    return map_groups(grouped, lambda group: bucket_links(group["node"].to_numpy(), signatures_in(group)))
+    """Pairs ``a`` < ``b`` of texts that share a block of a bucket and look similar by their
+    signatures: those that are likely to join most of each bucket."""
+    grouped = (bucket_groups(texts.withColumns({"class": F.col("node"), "share": F.lit(1 / BLOCK)}), across=False)
+               .drop("block").join(texts.select("node", "signature"), "node"))
+    return map_groups(grouped, lambda group: ordered(bucket_links(group["node"].to_numpy(), signatures_in(group))),
+                      "a bigint, b bigint")
 
 
 def open_pairs(group: pa.Table) -> dict[int, np.ndarray]:
@@ -188,6 +195,15 @@ def open_pairs(group: pa.Table) -> dict[int, np.ndarray]:
     return found
 
 
+def open_members(group: pa.Table) -> Iterator[tuple[int, int, int, int, int]]:
+    """The members of a group that have an open pair in it."""
+    pairs = open_pairs(group)
+    if pairs:
+        key = [group[c][0].as_py() for c in GROUP]
+        used = np.unique(np.concatenate([[*pairs], *pairs.values()]))
+        yield from ((*key, b, n) for b, n in zip(group["block"].to_numpy()[used].tolist(), group["node"].to_numpy()[used].tolist()))
+
+
 def joining_links(group: pa.Table, least: float) -> Iterator[tuple[int, int]]:
     """Links between the classes of a group whose whole texts reach the similarity ``least``.
 
@@ -240,16 +256,21 @@ def most_similar(a: np.ndarray, b: np.ndarray, owner: np.ndarray, total: float,
     return np.bincount(owner, 1 / least, texts)
 
 
-def remaining_links(texts: DataFrame, roots: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def remaining_links(texts: DataFrame, roots: DataFrame, whole: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
     """Links that join the classes ``roots`` further, so that no two texts of different classes
-    share a band, look similar by their signatures and reach the similarity ``least``."""
-    classed = saved(texts.join(roots, F.col("doc_id") == F.col("node"), "left")
-                    .select("doc_id", "bands", "signature", F.coalesce("root", "doc_id").alias("class"),
+    share a band, look similar by their signatures and reach the similarity ``least``.
+
+    Signatures alone tell which members of a bucket still have a pair to compare; only those
+    send their ``whole`` texts there.
+    """
+    classed = saved(texts.join(roots, "node", "left")
+                    .select("node", "bands", "signature", F.coalesce("root", "node").alias("class"),
                             ((1 + F.col("size") / MEMBER_BYTES) / BLOCK).alias("share")), "classes")
-    members = saved(bucket_groups(classed), "mixed-buckets")
-    held = (docs.select("doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .join(classed.drop("share"), "doc_id").withColumnRenamed("doc_id", "node"))
-    return map_groups(members.join(held, "node"), lambda group: joining_links(group, least))
+    signed = classed.drop("share")
+    members = saved(map_groups(bucket_groups(classed, across=True).join(signed, "node"), open_members,
+                               "band bigint, i bigint, j bigint, block bigint, node bigint"), "open-members")
+    held = members.join(signed, "node").join(whole(members.select("node").distinct()), "node")
+    return map_groups(held, lambda group: ordered(joining_links(group, least)), "a bigint, b bigint")
 
 
 def group_ranges(table: pa.Table, keys: tuple[str, ...]) -> list[slice]:
@@ -293,11 +314,10 @@ def weighted_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
             yield key[order[first:last]], weight[order[first:last]]
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Keep the pairs whose whole texts reach the similarity ``least``."""
-    linked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(linked, "doc_id", "left_semi"), "linked-texts")
-    sides = [texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+def verified_links(pairs: DataFrame, whole: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """Keep the pairs whose ``whole`` texts reach the similarity ``least``."""
+    texts = saved(whole(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "linked-texts")
+    sides = [texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,6 +329,45 @@ def verified_links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame
     return joined.mapInArrow(verify, "a bigint, b bigint")
 
 
+def text_digest(text: Column) -> Column:
+    """The digest that ``sketch`` gives a text."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def classify(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``digest``, ``class_id`` and ``kept``, true for the row or
+    equal rows that stand for their class.  See ``duplicate_classes``.
+
+    Each distinct text is a node of the graph of links, whatever ids its rows have.
+    """
+    sketched = saved(sketch(docs), "sketches")
+    nodes = saved(sketched.where("digest is not null").groupBy("digest")
+                  .agg(F.min("doc_id").alias("first"), *(F.first(c).alias(c) for c in ("bands", "signature", "size")))
+                  .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    texts = nodes.where("bands is not null").select("node", "bands", "signature", "size")
+
+    def whole(wanted: DataFrame) -> DataFrame:
+        """``node`` and ``text`` of the wanted nodes, from the row with the smallest id of each."""
+        held = nodes.select("node", "digest", "first").join(wanted, "node", "left_semi")
+        rows = docs.select("doc_id", "text").where("text is not null")
+        return (rows.join(held, (text_digest(rows["text"]) == held["digest"]) & rows["doc_id"].eqNullSafe(held["first"]))
+                .select("node", "text").dropDuplicates(["node"]))
+
+    pairs = saved(candidate_links(texts), "candidate-links")
+    roots = components(verified_links(pairs, whole, least))
+    more = saved(remaining_links(texts, roots, whole, least), "remaining-links")
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    rooted = (nodes.select("node", "digest", "first").join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    best = rooted.groupBy("root").agg(F.min(F.struct(F.col("first").isNull(), "first", "node")).alias("best"))
+    named = rooted.join(best, "root").select("digest", "first", F.col("best.first").alias("class_id"),
+                                             (F.col("node") == F.col("best.node")).alias("kept"))
+    return (sketched.select("doc_id", "digest").join(named, "digest", "left")
+            .select("doc_id", "digest", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+                    (F.col("digest").isNull() | (F.col("kept") & F.col("doc_id").eqNullSafe(F.col("first")))).alias("kept")))
+
+
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Group near-duplicate documents of ``docs`` (``doc_id``, ``text``).
 
@@ -317,28 +376,26 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``doc_id`` and ``class_id``, the smallest id of the class, one row per input row.
 
     Equal texts are collapsed first, so copies cost nothing later.  Null texts are alike to
-    nothing; texts without words only to equal ones.  Rows that share an id are one document.
+    nothing; texts without words only to equal ones.  Rows are compared by their texts: rows that
+    share an id but not a text may be in different classes.  A class whose rows all lack an id
+    has none either.
     """
-    sketched = saved(sketch(docs), "sketches")
-    firsts = (sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")))
-    firsts = saved(firsts, "distinct-texts")
-    texts = (sketched.where("bands is not null").drop("digest")
-             .join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]))
-    pairs = saved(candidate_links(texts), "candidate-links")
-    roots = components(verified_links(pairs, docs, least))
-    more = saved(remaining_links(texts, roots, docs, least), "remaining-links")
-    if not more.isEmpty():
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    return (sketched.select("doc_id", "digest").join(firsts, "digest", "left")
-            .join(roots, F.col("first") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("root", "first", "doc_id").alias("class_id")))
+    return classify(docs, least).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every class of near-duplicates."""
-    copies = duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every class of near-duplicates, that with the smallest id, and all rows
+    without a text."""
+    rows = saved(classify(docs), "classified-rows")
+    repeated = (rows.where("kept and digest is not null").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("doc_id", "digest"))
+    dropped = rows.where("not kept").select("doc_id", "digest").distinct().unionByName(repeated)
+
+    def same(other: DataFrame) -> Column:
+        return (text_digest(docs["text"]) == other["digest"]) & docs["doc_id"].eqNullSafe(other["doc_id"])
+
+    once = docs.join(dropped, same(dropped), "left_anti")
+    return once.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

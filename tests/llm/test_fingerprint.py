@@ -56,7 +56,7 @@ def check(rows, docs):
         assert row["near_next"] == pytest.approx(plain_likeness(text, following), abs=0.25)
 
 
-@pytest.mark.parametrize("range_docs", [4096, 7])
+@pytest.mark.parametrize("range_docs", [512, 7])
 def test_documents(spark, small_tables_dir, monkeypatch, range_docs):
     monkeypatch.setattr(module, "RANGE_DOCS", range_docs)
     docs = [(r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{small_tables_dir}/documents.parquet").collect()]

@@ -9,6 +9,7 @@ from math import log
 
 import numpy as np
 
+from ledgerflow.llm import neardup
 from ledgerflow.llm.components import components
 from ledgerflow.llm.neardup import (duplicate_classes, drop_near_duplicates, near_duplicates, shingles,
                                     signatures, similarity)
@@ -126,5 +127,28 @@ def test_components(spark):
     assert got == {n: r for n, r in wanted.items() if n != r}
 
 
+def test_rows_that_share_ids_keep_every_distinct_text(spark):
+    """Made-up rows: repeated ids with different texts, repeated rows, and rows without an id."""
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(made_up_text(rng, 40)) for _ in range(4))
+    rows = [(2, b), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (None, c), (9, None), (9, None), (3, "")]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, digest string")
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(2, b), (5, a), (7, c), (None, d), (9, None), (9, None), (3, "")], key=str)
+    classes = Counter((r["doc_id"], r["class_id"]) for r in duplicate_classes(docs).collect())
+    assert classes == Counter({(2, 2): 1, (5, 5): 1, (5, 2): 1, (7, 7): 2, (None, None): 2, (None, 7): 1, (9, 9): 2, (3, 3): 1})
+
+
+def test_a_bucket_of_many_blocks(spark, monkeypatch):
+    """Made-up copies in one bucket that is compared in small blocks."""
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    rng = random.Random(9)
+    base = made_up_text(rng, 300)
+    rows = [" ".join(edited(rng, base, 2)) for _ in range(100)] + [" ".join(made_up_text(rng, 300)) for _ in range(5)]
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    assert Counter(r["class_id"] for r in duplicate_classes(docs).collect()) == {0: 100, **{n: 1 for n in range(100, 105)}}
+
+
 def test_empty_table(spark):
     assert duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert drop_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
