@@ -9,6 +9,14 @@ from ledgerflow.llm.storage import saved
 from ledgerflow.sources.tables import read_feed
 
 TURN_START, TURN_END = "<|start|>", "<|end|>"
+# A conversation's key: its id, or for a turn without one a hash of the turn.
+KEY = ("conv_id", "lone")
+
+
+def keyed(turns: DataFrame) -> DataFrame:
+    """The turns with the key of their conversation."""
+    lone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(F.lit(0))
+    return turns.select("conv_id", lone.alias("lone"), "turn", "role", "text")
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
@@ -18,17 +26,17 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     The prefix hash is the running exclusive-or of a hash of each turn with its position, so one
     window over the conversation computes all of them.  Rows that repeat a turn count once.
     """
-    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    ordered = Window.partitionBy(*KEY).orderBy("turn", "role", "text")
     same = [F.col(c).eqNullSafe(F.lag(c).over(ordered)) for c in ("turn", "role", "text")]
     new = (F.row_number().over(ordered) == 1) | ~(same[0] & same[1] & same[2])
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     said = [F.col("position"), F.col("role").isNull(), F.col("role"), F.col("text").isNull(), F.col("text")]
-    return (turns.select("conv_id", "turn", "role", "text").withColumn("_new", new)
+    return (turns.withColumn("_new", new)
             .withColumn("position", F.sum(F.col("_new").cast("int")).over(upto))
             .withColumn("_a", F.when(F.col("_new"), F.xxhash64(F.lit(1), *said)).otherwise(F.lit(0)))
             .withColumn("_b", F.when(F.col("_new"), F.xxhash64(F.lit(2), *said)).otherwise(F.lit(0)))
-            .select("conv_id", "_new", "position",
-                    F.max("position").over(Window.partitionBy("conv_id")).alias("turns"),
+            .select(*KEY, "_new", "position",
+                    F.max("position").over(Window.partitionBy(*KEY)).alias("turns"),
                     F.bit_xor("_a").over(upto).alias("hash_a"), F.bit_xor("_b").over(upto).alias("hash_b"))
             .where("_new").drop("_new"))
 
@@ -42,9 +50,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     prefixes = saved(turn_prefixes(turns), "turn-prefixes")
     place = ["position", "hash_a", "hash_b"]
     whole = (prefixes.where("position = turns").groupBy(*place)
-             .agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("snapshots")))
+             .agg(F.min(F.struct(F.col("conv_id").isNull(), *KEY)).alias("least"), F.count(F.lit(1)).alias("snapshots")))
     begun = prefixes.where("position < turns").select(*place).distinct()
-    return whole.join(begun, place, "left_anti").select("conv_id", "snapshots")
+    return whole.join(begun, place, "left_anti").select("least.conv_id", "least.lone", "snapshots")
 
 
 def render(turns: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def render(turns: DataFrame) -> DataFrame:
     shown = F.transform("said", lambda t: F.concat(
         F.lit(TURN_START), F.coalesce(t["role"], F.lit("")), F.lit("\n"),
         F.coalesce(t["text"], F.lit("")), F.lit(TURN_END)))
-    return (turns.groupBy("conv_id").agg(said.alias("said"))
+    return (turns.groupBy(*KEY).agg(said.alias("said"))
             .select("conv_id", F.size("said").cast("long").alias("n_turns"),
                     F.array_join(shown, "\n").alias("text")))
 
@@ -64,12 +72,13 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
 
     A chat service that logs the whole conversation after every answer leaves many snapshots of
     it; only the longest is kept.  Turns sort by number, then role and text; missing values sort
-    first and render as nothing, and rows without an id form one conversation.  Other columns are
-    ignored.
+    first and render as nothing, and a turn without a conversation id is a conversation of its
+    own.  Other columns are ignored.
     """
-    kept = maximal_conversations(turns)
-    chosen = turns.alias("t").join(kept.alias("k"), F.col("t.conv_id").eqNullSafe(F.col("k.conv_id")), "left_semi")
-    return render(chosen)
+    turns = keyed(turns)
+    kept = maximal_conversations(turns).select(*KEY)
+    same = turns["conv_id"].eqNullSafe(kept["conv_id"]) & (turns["lone"] == kept["lone"])
+    return render(turns.join(kept, same, "left_semi"))
 
 
 def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:

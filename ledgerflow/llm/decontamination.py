@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import CONTINUATION, NOT_ALPHANUMERIC, Chunk, chunks, map_texts, mix
+from ledgerflow.llm.text import CONTINUATION, NOT_ALPHANUMERIC, Chunk, chunks, grams, map_texts, mix
 from ledgerflow.sources.tables import read_feed
 
 # A q-gram is eight bytes of letters and digits, so it is its own 64-bit key.
@@ -21,6 +21,8 @@ EDIT_RATE = 0.1
 # Letters of benchmark text that one pass over the documents looks for.
 PASS_LETTERS = 4_000_000
 _SIEVE_BITS = 22
+# Shared q-grams that are counted at a time.
+STEP = 1 << 20
 
 SCHEMA = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 
@@ -38,7 +40,8 @@ def _sieve(keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """The q-grams of some passages, sorted, with the place each one has in its passage."""
+    """The q-grams of some passages, sorted, with the place each one has in its passage.  ``short``
+    has the passages of fewer than Q letters: by number of words, their ids by a hash of the words."""
 
     ids: list[int]
     letters: list[np.ndarray]
@@ -47,17 +50,22 @@ class PassageIndex:
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> "PassageIndex":
-        """Index passages of at least Q letters; shorter ones say too little to look for."""
-        ids, letters = [], []
+        ids, letters, short = [], [], {}
         for item_id, text in items:
-            data = np.frombuffer(pc.utf8_lower(text).as_py().encode(), np.uint8)
-            data = data[~NOT_ALPHANUMERIC[data]]
+            whole = np.frombuffer(pc.utf8_lower(text).as_py().encode(), np.uint8)
+            data = whole[~NOT_ALPHANUMERIC[whole]]
             if len(data) >= Q:
                 ids.append(item_id)
                 letters.append(data)
+            elif len(data):
+                chunk = Chunk(0, whole, np.array([0, len(whole)]))
+                words = chunk.spans(NOT_ALPHANUMERIC)
+                key = int(grams(chunk.keys(words), words.doc, len(words.doc))[0][0])
+                short.setdefault(len(words.doc), {}).setdefault(key, []).append(item_id)
         length = np.array([len(x) for x in letters], np.int64)
         # k edits spoil at most k * Q of a passage's q-grams; the budget leaves one or more.
         edits = np.minimum((length * EDIT_RATE).astype(np.int64), (length - Q) // Q)
@@ -66,7 +74,7 @@ class PassageIndex:
         order = np.argsort(keys, kind="stable")
         return cls(ids, letters, edits, length - Q + 1 - edits * Q, keys[order],
                    np.repeat(np.arange(len(ids)), [len(x) for x in found][:len(ids)])[order],
-                   np.concatenate([np.arange(len(x)) for x in found])[order])
+                   np.concatenate([np.arange(len(x)) for x in found])[order], short)
 
     def regions(self, keys: np.ndarray, at: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Item, document and first diagonal of the bands that share enough q-grams.
@@ -75,19 +83,31 @@ class PassageIndex:
         keeps its q-grams within k diagonals; bands are 2 k + 1 wide and overlap by half.
         """
         low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
-        times = high - low
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, diagonal = self.item[entry], np.repeat(at, times) - self.place[entry]
-        step = self.edits[item] + 1
-        band = np.concatenate([diagonal // step, diagonal // step - 1])
-        item, doc = np.tile(item, 2), np.tile(np.repeat(doc, times), 2)
-        order = np.lexsort((band, item, doc))
-        item, doc, band = item[order], doc[order], band[order]
-        edge = np.flatnonzero((item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (band[1:] != band[:-1])) + 1
-        first = np.concatenate([[0], edge]) if len(item) else edge
-        count = np.diff(np.append(first, len(item)))
-        for i in first[count >= self.needed[item[first]]]:
-            yield int(item[i]), int(doc[i]), int(band[i] * (self.edits[item[i]] + 1))
+        upto = np.cumsum(high - low)
+        bands, counts, first = np.zeros((3, 0), np.int64), np.zeros(0, np.int64), 0
+        # A repeated run of letters shares its q-grams many times over, so they are counted in steps.
+        while first < len(keys):
+            last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + STEP, side="right")))
+            times = (high - low)[first:last]
+            entry = np.repeat(low[first:last] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            item, diagonal = self.item[entry], np.repeat(at[first:last], times) - self.place[entry]
+            band = diagonal // (self.edits[item] + 1)
+            new = np.stack([np.tile(np.repeat(doc[first:last], times), 2), np.tile(item, 2), np.concatenate([band, band - 1])])
+            new, more = summed(new, np.ones(new.shape[1], np.int64))
+            bands, counts = summed(np.concatenate([bands, new], 1), np.concatenate([counts, more]))
+            first = last
+        for own, item, band in bands[:, counts >= self.needed[bands[1]]].T.tolist():
+            yield item, own, band * (int(self.edits[item]) + 1)
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys``, in order, and the sums of their counts."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1])
+    keys, counts = keys[:, order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+    return keys[:, first], np.add.reduceat(counts, first)
 
 
 def banded_distance(passage: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
@@ -143,14 +163,29 @@ def occurrences(index: PassageIndex, chunk: Chunk) -> Iterator[tuple[int, int, i
                int(leads[kept[first + end - 1] + 1] - origin), distance)
 
 
+def short_occurrences(index: PassageIndex, chunk: Chunk) -> Iterator[tuple[int, int, int, int, int]]:
+    """The same for passages of fewer than Q letters, which match exactly and as whole words."""
+    if not index.short:
+        return
+    words = chunk.spans(NOT_ALPHANUMERIC)
+    keys, leads = chunk.keys(words), chunk.running(~CONTINUATION)
+    for size, ids in index.short.items():
+        found, at = grams(keys, words.doc, size)
+        for hit in np.flatnonzero(np.isin(found, np.array([*ids], np.uint64))):
+            own, first, last = int(words.doc[at[hit]]), words.start[at[hit]], words.end[at[hit] + size - 1]
+            origin = leads[chunk.offsets[own]]
+            for item in ids[int(found[hit])]:
+                yield own, item, int(leads[first] - origin), int(leads[last] - origin), 0
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find every passage of ``benchmark`` (``item_id``, ``text``) in the whole texts of ``docs``
     (``doc_id``, ``text``), by letters and digits alone, with up to EDIT_RATE edits per letter.
 
     Candidate regions share the q-grams that the edit budget must leave intact; banded alignment
     then confirms them.  Returns ``doc_id``, ``item_id``, the characters ``start`` to ``end`` of
-    the text and the number of ``edits``, one row per occurrence.  Null texts, and passages of
-    fewer than eight letters, match nothing.  A large benchmark is searched in several passes over
+    the text and the number of ``edits``, one row per occurrence.  Null texts and passages without
+    letters match nothing; passages of fewer than eight letters match exactly, as whole words.  A large benchmark is searched in several passes over
     the documents, each with an index of bounded size.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -163,7 +198,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batch, texts, index=index) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(pc.utf8_lower(texts)):
-                rows = [*occurrences(index.value, chunk)]
+                rows = [*occurrences(index.value, chunk), *short_occurrences(index.value, chunk)]
                 if rows:
                     doc, *columns = (pa.array(c, pa.int64()) for c in zip(*rows))
                     ids = batch.column(0).slice(chunk.first, len(chunk)).take(doc)

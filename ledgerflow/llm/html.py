@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import textwrap
+from bisect import bisect_left
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +30,23 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("opt
 BOUNDARY = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
 ENDS_PARAGRAPH = BLOCK - {"tr", "td", "th", "option", "thead", "tbody", "tfoot", "caption", "html", "body"}
 
-_INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
-# Cells pad their column up to this width; wider ones push the rest of their line.
+# Longer lines of a cell are wrapped at blanks; only a longer word pushes the rest of its line.
 WIDEST_COLUMN = 60
 
 
 class Element:
-    """An open element.  Blocks collect finished lines; inline ones write to their block."""
+    """An open element.  Blocks collect finished lines; inline ones write to their block.
 
-    __slots__ = ("tag", "hidden", "box", "lines", "inline", "gap", "number", "rows", "literal", "span")
+    A ``hidden`` element hides all inside it; within an ``unseen`` one, others can be visible.
+    """
+
+    __slots__ = ("tag", "hidden", "unseen", "box", "lines", "inline", "gap", "number", "rows", "literal", "spans")
 
-    def __init__(self, tag: str, parent: "Element | None", hidden: bool, span: int = 1):
-        self.tag, self.hidden, self.span = tag, hidden, span
+    def __init__(self, tag: str, parent: "Element | None", hidden: bool, unseen: bool = False, spans: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.unseen, self.spans = tag, hidden, unseen, spans
         self.box = self if tag in BLOCK or parent is None else parent.box
         self.literal = tag in ("pre", "textarea") or parent is not None and parent.literal
         self.lines: list[str] = []
@@ -67,24 +74,47 @@ class Element:
             self.lines = lines
 
 
-def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of cells (their lines and column spans) with aligned columns."""
-    widths: dict[int, int] = {}
+def span_of(value: str | None, most: int) -> int:
+    """The columns or rows that a cell says it spans: 1 unless it names a number."""
+    digits = (value or "").strip().lstrip("0")
+    return min(int(digits[:6]), most) if digits.isascii() and digits.isdecimal() else 1
+
+
+def wrapped(line: str) -> list[str]:
+    """A line of a cell cut at blanks into lines of up to WIDEST_COLUMN characters."""
+    return textwrap.wrap(line, WIDEST_COLUMN, break_long_words=False, break_on_hyphens=False) if len(line) > WIDEST_COLUMN else [line]
+
+
+def table_lines(rows: list[list[tuple[list[str], tuple[int, int]]]]) -> list[str]:
+    """Rows of cells (their lines, and the columns and rows they span) with aligned columns."""
+    grid, taken = [], {}
     for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths.get(column, 0), *(min(len(x), WIDEST_COLUMN) for x in lines or [""]))
-            column += span
+        column, placed = 0, []
+        for lines, (columns, deep) in row:
+            while taken.get(column):
+                column += 1
+            placed.append((column, columns, [part for line in lines for part in wrapped(line)]))
+            if deep > 1:
+                taken.update({c: max(deep, taken.get(c, 0)) for c in range(column, column + columns)})
+            column += columns
+        taken = {c: left - 1 for c, left in taken.items() if left > 1}
+        grid.append(placed)
+    # Only columns in which a cell begins take up room.
+    widths = dict.fromkeys(sorted({column for placed in grid for column, _, _ in placed}), 0)
+    order = list(widths)
+    for column, columns, lines in sorted((cell for placed in grid for cell in placed), key=lambda cell: cell[1]):
+        own = order[bisect_left(order, column):bisect_left(order, column + columns)]
+        wide = max((min(len(x), WIDEST_COLUMN) for x in lines), default=0)
+        widths[own[-1]] += max(0, wide - sum(widths[c] + 2 for c in own) + 2)
+    starts = dict(zip(order, accumulate((widths[c] + 2 for c in order), initial=0)))
     shown = []
-    for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            column, parts = 0, []
-            for lines, span in row:
-                width = sum(widths.get(c, 0) + 2 for c in range(column, column + span)) - 2
-                parts.append((lines[k] if k < len(lines) else "").ljust(width))
-                column += span
-            shown.append("  ".join(parts).rstrip())
+    for placed in grid:
+        for k in range(max((len(lines) for _, _, lines in placed), default=0)):
+            line = ""
+            for column, _, lines in placed:
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " if line else "").ljust(starts[column]) + lines[k]
+            shown.append(line.rstrip())
     return shown
 
 
@@ -106,14 +136,15 @@ class PageText(HTMLParser):
             self.close_open(("p",), ("td", "th", "li", "table", "button"))
         top = self.open[-1]
         if tag == "br":
-            if not top.hidden:
+            if not (top.hidden or top.unseen):
                 top.box.inline.append("\n") if top.box.literal else top.box.end_line()
             return
         values = dict(attrs)
-        hidden = (top.hidden or tag in HIDDEN or "hidden" in values
-                  or bool(_INVISIBLE.search(values.get("style") or "")))
-        span = values.get("colspan") or "1"
-        element = Element(tag, top, hidden, min(int(span), 1000) if span.isdecimal() and int(span) else 1)
+        style = values.get("style") or ""
+        hidden = top.hidden or tag in HIDDEN or "hidden" in values or bool(_NOT_SHOWN.search(style))
+        seen = _VISIBILITY.search(style)
+        element = Element(tag, top, hidden, seen[1].lower() != "visible" if seen else top.unseen,
+                          (span_of(values.get("colspan"), 1000), span_of(values.get("rowspan"), 65534)))
         if element.box is element:
             top.box.end_line()
         if tag not in VOID:
@@ -139,7 +170,7 @@ class PageText(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.close_to(len(self.open) - 1)
         top = self.open[-1]
-        if not top.hidden:
+        if not (top.hidden or top.unseen):
             top.box.inline.append(data)
 
     def close_open(self, tags: tuple[str, ...], boundary: tuple[str, ...]) -> None:
@@ -170,7 +201,7 @@ class PageText(HTMLParser):
         parent, tag, lines = self.open[-1].box, element.tag, element.lines
         parent.end_line()
         if tag in CELL and parent.tag == "tr":
-            parent.rows.append((lines, element.span))
+            parent.rows.append((lines, element.spans))
         elif tag in ("tr", "thead", "tbody", "tfoot") and parent.tag in ("table", "thead", "tbody", "tfoot"):
             parent.rows.extend([element.rows] if tag == "tr" else element.rows)
             parent.add(lines)

@@ -22,7 +22,7 @@ LEAST_PIECE = 512
 # Tokens of one packing task, and of one stored row of a long document.
 SLICE_TOKENS = 4_000_000
 ROW_TOKENS = 500_000
-# Sources with a queue of their own; the smaller ones beyond these share one queue.
+# Sources with a queue of their own, besides those with a target; the smaller ones share one queue.
 QUEUES = 255
 
 PIECE_SCHEMA = """doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,
@@ -131,14 +131,14 @@ def pack(docs: DataFrame, ranks: str, window: int = WINDOW, targets: Mapping[str
     """
     tokens = saved(tokenize(docs, ranks), "tokens")
     source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    wanted = {"=" + name: share for name, share in (targets or {}).items()}
     totals = (tokens.groupBy(source.alias("source")).agg(F.sum("n_tokens").alias("tokens"))
-              .orderBy(F.desc("tokens"), "source"))
-    own = totals.limit(QUEUES).collect()
+              .orderBy(F.col("source").isin(*wanted).desc(), F.desc("tokens"), "source"))
+    own = totals.limit(QUEUES + len(wanted)).collect()
     whole = tokens.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     names, sizes = [r["source"] for r in own], [r["tokens"] for r in own]
     if whole > sum(sizes):
         sizes.append(whole - sum(sizes))
-    wanted = {"=" + name: share for name, share in (targets or {}).items()}
     weights = [wanted.get(name, size / whole) for name, size in zip([*names, ""], sizes)]
     mixture = Mixture(np.array(sizes), np.array(weights))
 
@@ -147,7 +147,7 @@ def pack(docs: DataFrame, ranks: str, window: int = WINDOW, targets: Mapping[str
         numbers = F.create_map(*[F.lit(x) for pair in zip(names, range(len(names))) for x in pair])
         queue = F.coalesce(F.try_element_at(numbers, source), queue)
     # A hash places each row at a fraction of its queue; the mixture tells when that is due.
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id", "start"), 11) / float(1 << 53)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id", "start", "ids"), 11) / float(1 << 53)
     placed = tokens.select("*", queue.alias("queue"), place.alias("place"))
     due = F.col("place") * float(whole)
     if targets:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import map_texts
-from ledgerflow.llm.tokens import encoding, rank_path
+from ledgerflow.llm.tokens import encode_whole, rank_path
 from ledgerflow.session import new_run_root
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import read_feed
@@ -26,8 +26,7 @@ def count_tokens(docs: DataFrame, ranks: str) -> DataFrame:
     version = os.path.splitext(os.path.basename(ranks))[0]
 
     def work(batch, texts):
-        encode = encoding(ranks).encode_ordinary
-        counts = pa.array([len(encode(t.as_py())) if t.is_valid else 0 for t in texts], pa.int64())
+        counts = pa.array([len(encode_whole(ranks, t.as_py())) if t.is_valid else 0 for t in texts], pa.int64())
         keep = [batch.column(i) for i in range(3)]
         yield pa.RecordBatch.from_arrays([*keep, counts], ["doc_id", "source", "lang", "n_tokens"])
 
@@ -52,30 +51,36 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """Additive totals in the folder ``root``: one small partition of summed changes per batch.
+    """Additive totals in the folder ``root``: one small folder of summed changes per batch.
 
-    A batch id is committed once.  Committing it again, after a failure or by a retried job,
-    changes nothing, because its partition appears only when its write is complete.  Changes
-    may come in any order; a key whose documents are all gone leaves the totals.
+    A batch id is committed once, with or without changes.  Committing it again, after a failure
+    or by a retried job, changes nothing, because a batch counts only when its write is complete.
+    Changes may come in any order; a key whose documents are all gone leaves the totals.
     """
 
-    TABLE = "token_changes"
+    SCHEMA = "source string, lang string, tokenizer string, docs bigint, tokens bigint"
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
+    def batches(self) -> list[int]:
+        """The committed batches."""
+        return self.store.versions("token_changes")
+
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Add the signed rows ``changes`` as batch ``batch``; false if it was there before."""
-        if self.store.exists(f"{self.store.path(self.TABLE)}/batch={int(batch)}"):
+        if int(batch) in self.batches():
             return False
         summed = changes.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-        self.store.write_partitions(self.TABLE, summed.withColumn("batch", F.lit(int(batch))), "batch")
+        self.store.write_version("token_changes", summed, batch)
         return True
 
     def totals(self) -> DataFrame:
         """Documents and tokens by source, language and tokenizer version; nulls are keys."""
-        return (self.store.read(self.TABLE).groupBy(*KEYS)
-                .agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
+        folders = [self.store.version_path("token_changes", batch) for batch in self.batches()]
+        reader = self.store.spark.read.schema(self.SCHEMA)
+        changes = reader.parquet(*folders) if folders else self.store.spark.createDataFrame([], self.SCHEMA)
+        return (changes.groupBy(*KEYS).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
                 .where((F.col("n_docs") != 0) | (F.col("n_tokens") != 0)))
 
 

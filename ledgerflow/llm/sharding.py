@@ -15,7 +15,7 @@ def interleave(docs: DataFrame, shards: int = 8, stratum: str = "source", key: s
                seed: int = 17) -> DataFrame:
     """Add ``shard`` and ``slot`` to the rows of ``docs``.
 
-    Rows are shuffled by a seeded hash of ``key`` within their stratum.  The row of rank k among
+    Rows are shuffled within their stratum by a seeded hash of ``key`` and all other columns.  The row of rank k among
     T rows stands at (k - 1/2) / T, so sorting all rows by that fraction interleaves the strata
     in proportion, and every stretch of the order holds the overall mixture.  The order is cut
     into ``shards`` runs whose sizes differ by one row at most; ``slot`` counts from 0 in each.
@@ -27,7 +27,7 @@ def interleave(docs: DataFrame, shards: int = 8, stratum: str = "source", key: s
     slices = 1 << SLICE_BITS
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     of = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("")).alias("_stratum")
-    order = F.xxhash64(F.lit(seed), F.col(key))
+    order = F.xxhash64(F.lit(seed), F.col(key), *columns)
     rows = docs.select(*columns, of, order.alias("_order"),
                        F.shiftrightunsigned(order, 64 - SLICE_BITS).alias("_slice"))
 

@@ -36,6 +36,13 @@ def test_made_up_conversations(spark):
     assert set(got) == {1, 4, 5, 6, None, 20}
 
 
+def test_turns_without_a_conversation(spark):
+    rows = [(None, 1, "user", "hello", "x"), (None, 2, "user", "alone", "x"), (None, 2, "user", "alone", "x"),
+            (3, 1, "user", "hello", "x"), (3, 2, "assistant", "hi", "x")]
+    got = sorted((r["conv_id"] is None, r["n_turns"]) for r in collapse_snapshots(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(False, 2), (True, 1)]
+
+
 def test_given_conversations(spark, tables_dir, odd_tables_dir):
     for folder in (tables_dir, odd_tables_dir):
         rows = [tuple(r) for r in spark.read.parquet(f"{folder}/conversations.parquet").collect()]

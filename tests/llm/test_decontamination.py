@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
-from ledgerflow.llm.decontamination import EDIT_RATE, benchmark_leaks, drop_contaminated, find_passages
+import pyarrow as pa
+
+from ledgerflow.llm.decontamination import (EDIT_RATE, PassageIndex, benchmark_leaks, drop_contaminated, find_passages,
+                                            occurrences)
+from ledgerflow.llm.text import chunks
 
 
 def letters(text):
@@ -26,7 +31,7 @@ def fewest_edits(passage, text):
 def test_planted_passages(spark):
     rng = random.Random(4)
     prose = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randrange(2, 9))) for _ in range(n))
-    items = [(i, prose(rng.randrange(4, 40)).capitalize() + ".") for i in range(12)] + [(90, None), (91, "abc"), (3, "")]
+    items = [(i, prose(rng.randrange(4, 40)).capitalize() + ".") for i in range(12)] + [(90, None), (91, "abcdefg"), (3, "")]
     rows = []
     for i in range(60):
         passage = list(items[i % 12][1])
@@ -54,6 +59,24 @@ def test_planted_passages(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(texts) - {d for d, _ in got}
 
 
+def test_short_passages_match_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "It says: Éa, B2!"), (2, "ab2 eab2"), (3, "b2 éa"), (4, "éa b2 éa b2")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "éa b2"), (8, "?!"), (9, "abc")], "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"], r["start"], r["end"], r["edits"]) for r in find_passages(docs, items).collect())
+    assert got == [(1, 7, 9, 15, 0), (4, 7, 0, 5, 0), (4, 7, 6, 11, 0)]
+
+
+def test_long_repetitions_in_bounded_memory():
+    """A text and a passage of one repeated word share q-grams at every place of both."""
+    index = PassageIndex.build([(1, "na" * 300), (2, "batman " + "na" * 300)])
+    chunk = next(chunks(pa.array(["na " * 30_000])))
+    tracemalloc.start()
+    found = {item for _, item, *_ in occurrences(index, chunk)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {1, 2} and peak < 400 << 20
+
+
 def test_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet").collect()

@@ -19,6 +19,12 @@ from ledgerflow.llm.html import extract_text, page_text, page_texts
     ("<ul><li>x<li>y<ol><li>deep</ol></ul>end", "- x\n- y\n  1. deep\n\nend"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>7</table>", "name       n\nlong name  7"),
     ("<table><tbody><tr><td colspan=2>wide</td><td>z</td></tr><tr><td>a<td>b<td>c</table>", "wide  z\na  b  c"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td colspan=1000>a<td>b<tr><td>c<td>d</table>", "a     b\nc  d"),
+    (f"<table><tr><td colspan={'9' * 5000}>a<td rowspan=x>b</table>", "a  b"),
+    (f"<table><tr><td>{'long words ' * 7}<td>b<tr><td>c<td>d</table>",
+     f"{'long words ' * 5}long  b\nwords long words\nc{' ' * 60}d"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no</div>", "yes"),
     ("<p>seen<span hidden>not</span><i style='display: none'>nor</i> too</p><script>x('<p>')</script>", "seen too"),
     ("<title>t</title><style>p{}</style><body><h1>Head</h1>text", "Head\n\ntext"),
     ("<head><title>t</title><p>text", "text"),

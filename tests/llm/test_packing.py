@@ -7,8 +7,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
+from ledgerflow.llm import packing
 from ledgerflow.llm.packing import END_ID, pack, packed_sequences, pieces_of
 from ledgerflow.llm.tokens import encoding, rank_path
 
@@ -75,7 +77,9 @@ def test_windows_keep_the_mixture(spark):
                 assert abs(given[source] - done * n / total) < 2500, "a source strays from its share"
 
 
-def test_targets_hold_until_a_source_runs_dry(spark):
+@pytest.mark.parametrize("queues", [255, 0])
+def test_targets_hold_until_a_source_runs_dry(spark, monkeypatch, queues):
+    monkeypatch.setattr(packing, "QUEUES", queues)
     pieces = pack(made_up_docs(spark), rank_path(), window=256, targets={"b": 0.5, "a": 0.25},
                   slice_tokens=20_000, least=32).collect()
     sequences, _ = check_sequences(pieces, 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from ledgerflow.llm.rollup import TokenRollup, count_tokens, deletes, inserts, revisions, token_totals
-from ledgerflow.llm.tokens import encoding, rank_path
+from ledgerflow.llm.tokens import encode_whole, rank_path
 
 SCHEMA = "doc_id long, source string, lang string, text string, tokens string"
 
@@ -14,7 +14,7 @@ def recount(rows):
     docs, tokens = Counter(), Counter()
     for _, source, lang, text, *_ in rows:
         docs[source, lang] += 1
-        tokens[source, lang] += len(encoding(rank_path()).encode_ordinary(text or ""))
+        tokens[source, lang] += len(encode_whole(rank_path(), text or ""))
     return {k: (n, tokens[k]) for k, n in docs.items()}
 
 
@@ -24,7 +24,7 @@ def shown(totals):
 
 def test_changes_match_a_recount(spark, tmp_path):
     rows = [(i, ["a", "b", None][i % 3], ["en", None][i % 2], "some words " * i, "x") for i in range(20)]
-    rows += [(7, "a", "en", None, "x"), (7, "a", "en", "", "x"), (30, "gone", "en", "text", "x")]
+    rows += [(7, "a", "en", None, "x"), (7, "a", "en", "", "x"), (30, "gone", "en", "text<|endoftext|>", "x")]
     counts = count_tokens(spark.createDataFrame(rows, SCHEMA), rank_path())
     rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.commit(1, inserts(counts))
@@ -49,3 +49,6 @@ def test_empty_table(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     rollup.commit(1, inserts(count_tokens(spark.createDataFrame([], SCHEMA), rank_path())))
     assert rollup.totals().count() == 0
+    # The batch counts as committed although it changed nothing.
+    assert not rollup.commit(1, inserts(count_tokens(spark.createDataFrame([(1, "a", "en", "late", "x")], SCHEMA), rank_path())))
+    assert rollup.batches() == [1] and rollup.totals().count() == 0
