@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ledgerflow.functions.codes import ENTITY_STATUS_LABELS
 from ledgerflow.functions.expressions import decode, version_key
 from ledgerflow.operators.rollups import latest_record
 from ledgerflow.operators.temporal import forward_fill, interval_overlap_join, versions_from_log
-from ledgerflow.sources.tables import BATCH_DATES, END_OF_TIME
+from ledgerflow.sources.tables import END_OF_TIME
 
 DIM_ACCOUNT_COLUMNS = (
     "sk_accountid", "accountid", "sk_brokerid", "sk_customerid", "accountdesc", "taxstatus",
@@ -67,15 +69,15 @@ def account_feed_images(account_feed: DataFrame, batch: int) -> DataFrame:
 
 
 def dim_account_incremental(dim: DataFrame, account_feed: DataFrame, dim_customer_after: DataFrame,
-                            dim_broker: DataFrame, batch: int) -> DataFrame:
-    """Apply one batch of account changes; returns the whole dimension after the batch.
+                            dim_broker: DataFrame, batch: int, day: date) -> DataFrame:
+    """Apply the account changes of ``batch``, dated ``day``; returns the whole dimension after it.
 
     A direct change closes the account's open version at the batch date and opens a new
     one keyed to the customer's current version and a known broker (an unknown broker
     skips the change).  Accounts without a row in the feed whose customer got a new version in
     this batch are re-versioned too, keeping their attributes.  Changes already applied are skipped.
     """
-    d = F.lit(BATCH_DATES[batch]).cast("date")
+    d = F.lit(day)
     eot = F.lit(END_OF_TIME).cast("date")
     current = dim.where(F.col("iscurrent"))
     applied = current.where((F.col("effectivedate") == d) & (F.col("batchid") == batch)) \

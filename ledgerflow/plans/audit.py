@@ -7,6 +7,7 @@ description).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 from typing import TYPE_CHECKING
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import codes
 from ledgerflow.plans.analytics import nameplate_of
+from ledgerflow.plans.calendar import BatchCalendar, date_of
 from ledgerflow.plans.quality import COUNTED_TABLES, JOINED_FACTS
-from ledgerflow.sources.tables import BATCH_DATES, END_OF_TIME, FIRST_DAY
+from ledgerflow.sources.tables import END_OF_TIME, FIRST_DAY
 
 if TYPE_CHECKING:
     from ledgerflow.plans.warehouse import Warehouse
 
-BATCH_IDS = (1, 2, 3)
+# The batches of a first load, for checks that read no warehouse.
+FIRST_BATCHES = (1, 2, 3)
 
 
 def _eot() -> Column:
@@ -70,11 +73,11 @@ def _logged(log: DataFrame, source: str, text: str) -> DataFrame:
 
 
 # -- completeness --------------------------------------------------------------------------
-def check_completeness(spark, totals: DataFrame, log: DataFrame) -> DataFrame:
-    """Control totals hold batches 1-3; the log holds batches 0-3, 18 validation rows and
+def check_completeness(spark, totals: DataFrame, log: DataFrame, batches: Sequence[int] = FIRST_BATCHES) -> DataFrame:
+    """Control totals hold all ``batches``; the log holds them and batch 0, 18 validation rows and
     one completion record per batch, and zero row counts at batch 0."""
-    want_totals = spark.createDataFrame([(b,) for b in BATCH_IDS], "batchid int")
-    want_log = spark.createDataFrame([(b,) for b in (0, *BATCH_IDS)], "batchid int")
+    want_totals = spark.createDataFrame([(b,) for b in batches], "batchid int")
+    want_log = spark.createDataFrame([(b,) for b in (0, *batches)], "batchid int")
 
     def symmetric_difference(have: DataFrame, want: DataFrame) -> DataFrame:
         h = have.select("batchid").distinct().withColumn("h", F.lit(1))
@@ -223,29 +226,26 @@ COVERED_TABLES = ("DimAccount", "DimCustomer", "DimTrade", "FactCashBalances", "
                   "FactWatches", "Prospect")
 
 
-def check_batch_coverage(wh: "Warehouse", n: int = 3) -> DataFrame:
-    out = []
+def check_batch_coverage(wh: "Warehouse") -> DataFrame:
+    out, n = [], len(wh.calendar)
     for t in COVERED_TABLES:
         out.append(wh.table(t).agg(F.count_distinct("batchid").alias("distinct_batches"),
                                    F.max("batchid").cast("int").alias("max_batch"))
                    .select(F.lit(t).alias("table_name"), "distinct_batches", "max_batch"))
     return _union(out).withColumn(
-        "passed", F.coalesce((F.col("distinct_batches") == n) & (F.col("max_batch") == n), F.lit(False)))
+        "passed", F.coalesce((F.col("distinct_batches") == n) & (F.col("max_batch") == max(wh.calendar)), F.lit(False)))
 
 
-def _window_bounds(batch: Column) -> tuple[Column, Column]:
-    first = F.when(batch == 1, F.lit(FIRST_DAY).cast("date"))
-    last = F.when(batch == 1, F.lit(BATCH_DATES[1]).cast("date"))
-    for b in (2, 3):
-        first = first.when(batch == b, F.lit(BATCH_DATES[b]).cast("date"))
-        last = last.when(batch == b, F.lit(BATCH_DATES[b]).cast("date"))
-    return first, last
+def _window_bounds(batch: Column, calendar: BatchCalendar) -> tuple[Column, Column]:
+    """A batch's first and last date: the history reaches back to the first day, others have one."""
+    last = date_of(batch, calendar)
+    return F.when(batch == 1, F.lit(FIRST_DAY).cast("date")).otherwise(last), last
 
 
 def check_batch_windows(wh: "Warehouse") -> DataFrame:
     """Rows whose date lies outside their batch's window, per table and batch."""
     def outside(d: Column, lower_only: bool = False, upper_only: Column | None = None) -> Column:
-        first, last = _window_bounds(F.col("batchid"))
+        first, last = _window_bounds(F.col("batchid"), wh.calendar)
         below, above = d < first, d > last
         if lower_only:
             return F.coalesce(below, F.lit(False))
@@ -270,7 +270,7 @@ def check_batch_windows(wh: "Warehouse") -> DataFrame:
                               outside(F.date_add(_date_of_key(F.col("sk_dateid")), 1))),
         "Prospect": (wh.table("Prospect"), outside(_date_of_key(F.col("sk_updatedateid")), lower_only=True)),
     }
-    grid = wh.spark.createDataFrame(list(product(specs, BATCH_IDS)), "table_name string, batch int")
+    grid = wh.spark.createDataFrame(list(product(specs, wh.calendar)), "table_name string, batch int")
     counted = _union([df.groupBy(F.col("batchid").cast("int").alias("batch"))
                       .agg(F.count_if(cond).alias("violations"))
                       .withColumn("table_name", F.lit(t)) for t, (df, cond) in specs.items()])
@@ -405,9 +405,9 @@ def check_temporal_keys(wh: "Warehouse") -> DataFrame:
 
 
 # -- log reconciliation --------------------------------------------------------------------
-def check_count_deltas(spark, log: DataFrame, totals: DataFrame) -> DataFrame:
+def check_count_deltas(spark, log: DataFrame, totals: DataFrame, batches: Sequence[int] = FIRST_BATCHES) -> DataFrame:
     """Logged counts per batch, cumulative or as growth, against the control totals."""
-    batches = spark.createDataFrame([(b,) for b in BATCH_IDS], "batchid int")
+    batches = spark.createDataFrame([(b,) for b in batches], "batchid int")
     cum = Window.orderBy("batchid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def cumulative(attrs: dict[str, int]) -> DataFrame:
@@ -530,13 +530,13 @@ def check_cross_table(wh: "Warehouse") -> DataFrame:
     ]).withColumn("passed", F.col("violations") == 0)
 
 
-def check_count_stability(spark, log: DataFrame) -> DataFrame:
+def check_count_stability(spark, log: DataFrame, batches: Sequence[int] = FIRST_BATCHES) -> DataFrame:
     """Counts never fall between batches or snapshots; joined fact counts equal plain ones."""
     counts = (log.where((F.col("messagetype") == "Validation") & (F.col("messagetext") == "Row count"))
               .select("batchid", F.col("messagesource").alias("t"),
                       F.col("messagedata").cast("bigint").alias("n")))
     prev = counts.select((F.col("batchid") + 1).alias("batchid"), "t", F.col("n").alias("p"))
-    grid_rows = spark.createDataFrame(list(product(COUNTED_TABLES, BATCH_IDS)), "t string, batchid int")
+    grid_rows = spark.createDataFrame(list(product(COUNTED_TABLES, batches)), "t string, batchid int")
     batch_rows = (grid_rows.join(counts, ["t", "batchid"], "left").join(prev, ["t", "batchid"], "left")
                   .select(F.concat(F.lit("Batch row count: "), F.col("t")).alias("test"),
                           F.col("batchid").alias("batch"),
@@ -545,7 +545,7 @@ def check_count_stability(spark, log: DataFrame) -> DataFrame:
     joined = (log.where((F.col("messagetype") == "Validation") & (F.col("messagetext") == "Row count joined"))
               .select("batchid", F.col("messagesource").alias("t"),
                       F.col("messagedata").cast("bigint").alias("j")))
-    grid_facts = spark.createDataFrame(list(product(JOINED_FACTS, BATCH_IDS)), "t string, batchid int")
+    grid_facts = spark.createDataFrame(list(product(JOINED_FACTS, batches)), "t string, batchid int")
     joined_rows = (grid_facts.join(counts, ["t", "batchid"], "left").join(joined, ["t", "batchid"], "left")
                    .select(F.concat(F.lit("Batch joined row count: "), F.col("t")).alias("test"),
                            F.col("batchid").alias("batch"),
@@ -584,14 +584,14 @@ def check_holdings(wh: "Warehouse") -> DataFrame:
         F.col("tradeid").alias("currenttradeid"), F.col("sk_closedateid").alias("sk_dateid"),
         F.col("sk_closetimeid").alias("sk_timeid")).distinct().withColumn("__trade", F.lit(True))
     rows = rows.join(trades, ["currenttradeid", "sk_dateid", "sk_timeid"], "left")
-    first, last = _window_bounds(F.col("batchid"))
+    first, last = _window_bounds(F.col("batchid"), wh.calendar)
     overall = [*HOLDING_KEYS, "CurrentTradeID"]
     counted = rows.withColumn("CurrentTradeID", F.col("__trade").isNull()).groupBy(
         F.col("batchid").alias("batch")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(test).alias(test) for test in overall],
         F.count_if((F.col("__day") < first) | (F.col("__day") > last)).alias("outside"))
     sent = wh.feed("holding_history").groupBy(F.col("batchid").alias("batch")).agg(F.count(F.lit(1)).alias("sent"))
-    batches = wh.spark.createDataFrame([(b,) for b in BATCH_IDS], "batch int")
+    batches = wh.spark.createDataFrame([(b,) for b in wh.calendar], "batch int")
     per_batch = batches.join(counted, "batch", "left").join(sent, "batch", "left").na.fill(0)
 
     def result(test: str, batch: Column, violations: Column) -> Column:
@@ -646,7 +646,7 @@ def audit_report(wh: "Warehouse", totals: DataFrame, log: DataFrame, alerts: Dat
 
     none = F.lit(None).cast("int")
     parts = [
-        rows(check_completeness(spark, totals, log), F.col("test"), F.col("batch"), F.col("passed"),
+        rows(check_completeness(spark, totals, log, [*wh.calendar]), F.col("test"), F.col("batch"), F.col("passed"),
              F.concat(F.lit("violations: "), F.col("violations").cast("string"))),
         rows(check_row_counts(wh, totals), F.col("test"), F.col("batch"), F.col("passed"),
              F.concat(F.lit("actual "), F.col("actual").cast("string"), F.lit(", expected "),
@@ -671,7 +671,7 @@ def audit_report(wh: "Warehouse", totals: DataFrame, log: DataFrame, alerts: Dat
                       F.col("multiples").cast("string"))),
         rows(check_temporal_keys(wh), F.concat_ws(" ", "child", "reference"), none, F.col("passed"),
              F.concat(F.lit("violations: "), F.col("violations").cast("string"))),
-        rows(check_count_deltas(spark, log, totals), F.col("test"), F.col("batch"), F.col("passed"),
+        rows(check_count_deltas(spark, log, totals, [*wh.calendar]), F.col("test"), F.col("batch"), F.col("passed"),
              F.concat(F.lit("actual "), F.coalesce(F.col("actual").cast("string"), F.lit("null")),
                       F.lit(", expected "), F.col("expected").cast("string"))),
         rows(check_alert_counts(alerts, totals), F.col("test"), none, F.col("passed"),
@@ -681,7 +681,7 @@ def audit_report(wh: "Warehouse", totals: DataFrame, log: DataFrame, alerts: Dat
              F.concat(F.lit("violations: "), F.col("violations").cast("string"))),
         rows(check_cross_table(wh), F.col("test"), none, F.col("passed"),
              F.concat(F.lit("violations: "), F.col("violations").cast("string"))),
-        check_count_stability(spark, log).select(
+        check_count_stability(spark, log, [*wh.calendar]).select(
             "test", F.col("batch").cast("int"), "result",
             F.lit("counts never fall; joined counts equal plain counts").alias("description")),
     ]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import ENTITY_STATUS_LABELS, INACTIVATING_ACTIONS
 from ledgerflow.functions.expressions import (blank_to_null, date_key, decode, format_phone,
                                               iso_date, normalized_gender, version_key)
-from ledgerflow.operators.rollups import latest_record, runs
+from ledgerflow.operators.rollups import latest_record
 from ledgerflow.operators.temporal import forward_fill, versions_from_log
 from ledgerflow.plans.analytics import PROSPECT_ATTRIBUTES, nameplate_of
-from ledgerflow.sources.tables import BATCH_DATES, END_OF_TIME
+from ledgerflow.plans.calendar import BatchCalendar, date_of
+from ledgerflow.sources.tables import END_OF_TIME
 
 STAGED_ACTION_COLUMNS = (
     "customerid", "accountid", "brokerid", "taxid", "accountdesc", "taxstatus", "status",
@@ -181,16 +184,16 @@ def customer_feed_images(customer_feed: DataFrame, batch: int) -> DataFrame:
 
 
 def dim_customer_incremental(dim: DataFrame, customer_feed: DataFrame, tax_rates: DataFrame,
-                             prospects: DataFrame, batch: int) -> DataFrame:
-    """Apply one batch of full-image customer changes (and prospect changes) to the
-    dimension; returns the whole dimension after the batch.
+                             prospects: DataFrame, batch: int, day: date) -> DataFrame:
+    """Apply the full-image customer changes (and prospect changes) of ``batch``, dated ``day``, to
+    the dimension; returns the whole dimension after it.
 
     A change closes the customer's open version at the batch date and opens a new one;
     a change with an unknown tax code is skipped.  A change already applied (the open
     version started at this batch) is skipped too, so re-applying a batch changes nothing.
     Current customers without a row in the feed take the demographics of the batch's prospects.
     """
-    d = F.lit(BATCH_DATES[batch]).cast("date")
+    d = F.lit(day)
     eot = F.lit(END_OF_TIME).cast("date")
     demo = prospect_demographics(prospects, batch)
     images = customer_feed_images(customer_feed, batch).drop("cdc_flag")
@@ -217,25 +220,33 @@ def dim_customer_incremental(dim: DataFrame, customer_feed: DataFrame, tax_rates
 
 
 # -- prospect table ------------------------------------------------------------------------
-def prospect_runs(prospects: DataFrame) -> DataFrame:
-    """Snapshots collapsed to runs of unchanged values with first and last batch seen."""
-    return runs(prospects, ["agencyid"], "batchid", PROSPECT_ATTRIBUTES)
-
+def prospect_state(prospects: DataFrame, batch: int, before: DataFrame | None = None) -> DataFrame:
+    """The snapshot of ``batch`` with the ``first_batch`` since which each prospect has its values.
 
-def prospect_table(runs_df: DataFrame, current_customers: DataFrame, batch: int) -> DataFrame:
-    """Prospect as of ``batch``: agencies in that snapshot, with the batch their values
-    last changed, date keys, marketing tags and whether a current customer matches."""
-    rows = runs_df.where((F.col("first_batch") <= batch) & (F.col("last_batch") >= batch))
+    ``before`` is the state after the batch before it, if there was one; a prospect that it lacks
+    or has with other values starts anew.
+    """
+    snapshot = prospects.where(F.col("batchid") == batch).select("agencyid", *PROSPECT_ATTRIBUTES)
+    if before is None:
+        return snapshot.withColumn("first_batch", F.lit(batch))
+    earlier = before.select("agencyid", F.struct(*PROSPECT_ATTRIBUTES).alias("__was"), F.col("first_batch").alias("__since"))
+    same = F.col("__since").isNotNull() & F.col("__was").eqNullSafe(F.struct(*PROSPECT_ATTRIBUTES))
+    return (snapshot.join(earlier, "agencyid", "left")
+            .withColumn("first_batch", F.when(same, F.col("__since")).otherwise(F.lit(batch)))
+            .drop("__was", "__since"))
+
+
+def prospect_table(state: DataFrame, current_customers: DataFrame, batch: int, calendar: BatchCalendar) -> DataFrame:
+    """Prospect as of ``batch``, from its ``prospect_state``: with the batch their values last
+    changed, date keys, marketing tags and whether a current customer matches."""
     cust_keys = current_customers.select(*[k.alias(n) for k, n in zip(match_key(), MATCH_COLS)]) \
         .distinct().withColumn("__is_customer", F.lit(True))
-    keyed = rows.withColumns(dict(zip(MATCH_COLS, match_key())))
+    keyed = state.withColumns(dict(zip(MATCH_COLS, match_key())))
     matched = keyed.join(cust_keys, list(MATCH_COLS), "left")
-    dates = F.create_map(*[x for b, dt in sorted(BATCH_DATES.items())
-                           for x in (F.lit(b), F.lit(dt).cast("date"))])
     return matched.select(
         "agencyid",
-        date_key(F.lit(BATCH_DATES[batch]).cast("date")).alias("sk_recorddateid"),
-        date_key(dates[F.col("first_batch")]).alias("sk_updatedateid"),
+        date_key(F.lit(calendar[batch])).alias("sk_recorddateid"),
+        date_key(date_of(F.col("first_batch"), calendar)).alias("sk_updatedateid"),
         F.col("first_batch").alias("batchid"),
         F.coalesce(F.col("__is_customer"), F.lit(False)).alias("iscustomer"),
         *[c for c in PROSPECT_ATTRIBUTES],

@@ -22,7 +22,7 @@ from ledgerflow.plans import customer as cust
 from ledgerflow.plans import audit, layout, quality, statements
 from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.oneshot import load_one_shot
-from ledgerflow.plans.warehouse import BATCHES, LOADED_TABLES, Warehouse
+from ledgerflow.plans.warehouse import LOADED_TABLES, Warehouse
 from ledgerflow.session import apply_defaults, new_run_root, shared_root
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import FEEDS, read_feed
@@ -69,7 +69,7 @@ def reset_shared() -> None:
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A warehouse after the full audited load of batches 1 to 3.
+    """A warehouse after the full audited load of all batches.
 
     Every load has a folder of its own and is reused only once it is finished, also by later
     sessions; so sessions loading side by side don't disturb each other.
@@ -297,7 +297,7 @@ def load_visibility_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load with snapshots of what readers see, and report how each table's count moved."""
     wh = new_warehouse(spark, tables_dir, "watched-load")
     load_incremental(wh, snapshots=True)
-    return quality.visible_count_moves(wh.messages(), max(BATCHES))
+    return quality.visible_count_moves(wh.messages(), max(wh.calendar))
 
 
 def _totals_and_log(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -305,8 +305,8 @@ def _totals_and_log(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
-    return audit.check_completeness(spark, totals, log)
+    wh = loaded_warehouse(spark, tables_dir)
+    return audit.check_completeness(spark, *_totals_and_log(wh), [*wh.calendar])
 
 
 def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,8 +347,9 @@ def check_temporal_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
-    return audit.check_count_deltas(spark, log, totals)
+    wh = loaded_warehouse(spark, tables_dir)
+    totals, log = _totals_and_log(wh)
+    return audit.check_count_deltas(spark, log, totals, [*wh.calendar])
 
 
 def check_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,8 +366,8 @@ def check_cross_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals, log = _totals_and_log(loaded_warehouse(spark, tables_dir))
-    return audit.check_count_stability(spark, log)
+    wh = loaded_warehouse(spark, tables_dir)
+    return audit.check_count_stability(spark, wh.messages(), [*wh.calendar])
 
 
 def check_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Sequence
 from functools import partial
 from threading import Lock
 
@@ -22,12 +23,42 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
+def load_batches(wh: Warehouse, batches: Sequence[int] | None = None,
+                 around: Callable[[Callable[[], None]], None] | None = None) -> list[int]:
+    """Load the batches that aren't complete yet, one after another, and mark each complete.
+
+    By default these are all batches that the feeds hold.  A restart resumes at the first batch
+    without a completion record, and so does a later call once more batches have arrived.
+    ``around`` runs the load of a batch, for instance to log what readers see.  Returns all
+    ``batches`` in order.
+    """
+    done = wh.completed_batches() if wh.store.has("DImessages") else set()
+    if 0 not in done:
+        wh.init()
+        wh.validate(0)
+    calendar = wh.read_calendar()
+    batches = sorted(batches or calendar)
+    for batch in batches:
+        if batch in done:
+            continue
+
+        def load(batch: int = batch) -> None:
+            if batch == 1:
+                wh.build_staging()
+                wh.load_history()
+            else:
+                wh.apply_batch(batch)
+
+        around(load) if around else load()
+        wh.validate(batch)
+    return batches
+
+
+def load_incremental(wh: Warehouse, batches: Sequence[int] | None = None,
                      snapshots: bool = False, totals: DataFrame | None = None) -> DataFrame:
-    """The audited load: reset and log batch 0, stage raw feeds once, load the history,
-    apply each increment, and validate and mark every batch complete.  A restart resumes
-    at the first batch without a completion record.  Then raise the quality alerts,
-    write the control totals and the audit report.  Returns each table's final count.
+    """The audited load: reset and log batch 0, load every batch (see ``load_batches``), then raise
+    the quality alerts and write the control totals and the audit report.  Returns each table's
+    final count.
 
     With ``snapshots``, what readers see is logged before each batch and after every table
     write.  The audit compares with the control totals ``totals``, by default counted in the feeds.
@@ -38,24 +69,13 @@ def load_incremental(wh: Warehouse, batches: tuple[int, ...] = (1, 2, 3),
         with snapshot_turn:  # tables are written side by side
             log_visibility(wh, joined=False)
 
-    done = wh.completed_batches() if wh.store.has("DImessages") else set()
-    if 0 not in done:
-        wh.init()
-        wh.validate(0)
-    for batch in batches:
-        if batch in done:
-            continue
-        if snapshots:
-            log_snapshot()
-            wh.after_write = log_snapshot
-        if batch == 1:
-            wh.build_staging()
-            wh.load_history()
-        else:
-            wh.apply_batch(batch)
+    def watched(load: Callable[[], None]) -> None:
+        log_snapshot()
+        wh.after_write = log_snapshot
+        load()
         wh.after_write = None
-        wh.validate(batch)
-    last = max(batches)
+
+    last = load_batches(wh, batches, watched if snapshots else None)[-1]
     # Alerts go to the message log and totals to their own table, so they run side by side;
     # the audit reads both and comes after.
     run_together([lambda: wh.log("alerts", quality_alerts(wh, _now(), last)),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import VALID_RATINGS
 from ledgerflow.plans.customer import stage_customer_actions
 from ledgerflow.sources.finwire import record_type
-from ledgerflow.sources.tables import BATCH_DATES
+from ledgerflow.plans.calendar import date_of
 
 if TYPE_CHECKING:
     from ledgerflow.plans.warehouse import Warehouse
@@ -128,13 +128,7 @@ def visible_count_moves(log: DataFrame, last_batch: int) -> DataFrame:
 
 
 # -- alerts --------------------------------------------------------------------------------
-def _batch_dates_column(batch: Column) -> Column:
-    mapping = F.create_map(*[x for b, d in sorted(BATCH_DATES.items())
-                             for x in (F.lit(b), F.lit(d).cast("date"))])
-    return mapping[batch]
-
-
-def quality_alerts(wh: "Warehouse", at: _dt.datetime, batch: int = 3) -> DataFrame:
+def quality_alerts(wh: "Warehouse", at: _dt.datetime, batch: int | None = None) -> DataFrame:
     """The six data-quality alerts over the loaded warehouse, as distinct log rows."""
     cust = wh.table("DimCustomer", batch)
     bad_tier = cust.where(F.col("tier").isNull() | ~F.col("tier").isin(1, 2, 3))
@@ -145,7 +139,7 @@ def quality_alerts(wh: "Warehouse", at: _dt.datetime, batch: int = 3) -> DataFra
                           F.concat(F.lit("C_ID = "), F.col("customerid").cast("string"),
                                    F.lit(", C_TIER = "),
                                    F.coalesce(F.col("tier").cast("string"), F.lit("null"))))
-    bdate = _batch_dates_column(F.col("batchid"))
+    bdate = date_of(F.col("batchid"), wh.calendar)
     dob_bad = cust.where((F.timestamp_diff("YEAR", F.col("dob"), bdate) >= 100) | (F.col("dob") > bdate))
     dob_rows = _log_rows(dob_bad, at, F.col("batchid"), "DimCustomer", "DOB out of range", "Alert",
                          F.concat(F.lit("C_ID = "), F.col("customerid").cast("string"),
@@ -200,7 +194,7 @@ def source_control_totals(wh: "Warehouse") -> DataFrame:
     brokers = {"HR_BROKERS": F.count_if(code.rlike(r"^[+-]?[0-9]+$") & (code.try_cast("int") == 314))}
 
     action, day = F.col("actiontype"), F.to_date("update_ts")
-    first_date = F.lit(BATCH_DATES[1]).cast("date")
+    first_date = F.lit(wh.calendar[1])
     sent_tier = F.col("sent_tier")
     bad_tier = F.when(sent_tier.isNull(), action == "NEW").otherwise(~sent_tier.isin("1", "2", "3"))
     actions = stage_customer_actions(wh.feed("customer_mgmt"), F.col("customer.c_tier").alias("sent_tier"))
@@ -221,7 +215,7 @@ def source_control_totals(wh: "Warehouse") -> DataFrame:
                                  & F.col("accountid").isNotNull(), F.col("accountid"), day)}}
 
     flag, status, tier = F.col("cdc_flag"), F.col("status"), F.col("tier")
-    batch_date = _batch_dates_column(F.col("batchid"))
+    batch_date = date_of(F.col("batchid"), wh.calendar)
     customers = {
         "C_NEW": F.count_if(flag == "I"),
         "C_UPDCUST": F.count_if((flag == "U") & (status != "INAC")),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import BROKER_JOB_CODE
-from ledgerflow.sources.tables import BATCH_DATES, END_OF_TIME, FIRST_DAY
+from ledgerflow.sources.tables import END_OF_TIME, FIRST_DAY
 
 
 def tax_rates(ref_codes: DataFrame) -> DataFrame:
@@ -25,12 +23,6 @@ def industries(ref_codes: DataFrame) -> DataFrame:
                     F.col("parent_code").alias("in_sc_id")))
 
 
-def batch_dates(spark: SparkSession) -> DataFrame:
-    """BatchDate: the business date of each batch (three rows, fixed)."""
-    rows = [(b, date.fromisoformat(d)) for b, d in sorted(BATCH_DATES.items())]
-    return spark.createDataFrame(rows, "batchid int, batchdate date")
-
-
 def dim_broker(hr_employees: DataFrame) -> DataFrame:
     """DimBroker: employees whose job code reads as 314, one open version each, valid
     from the first calendar date."""

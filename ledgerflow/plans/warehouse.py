@@ -36,18 +36,19 @@ from ledgerflow.plans import facts
 from ledgerflow.plans import reference as ref
 from ledgerflow.plans import trade as trd
 from ledgerflow.plans.analytics import account_day_totals
+from ledgerflow.plans.calendar import batch_dates
 from ledgerflow.plans.schemas import WAREHOUSE_DDL, empty_table, schema_of
 from ledgerflow.sources.finwire import split_record_types
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import read_feed
 
-BATCHES = (1, 2, 3)
 # The tables whose counts a load reports, in order.
 LOADED_TABLES = ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
                  "Financial", "DimCustomer", "DimAccount", "Prospect", "DimTrade",
                  "FactCashBalances", "FactMarketHistory", "FactWatches")
 # Facts that only grow: each batch adds its own partition.
 BATCH_FACTS = ("FactCashBalances", "FactMarketHistory", "FactHoldings")
+BATCHED = {"DimCustomer", "DimAccount", "Prospect", "DimTrade", "FactWatches", *BATCH_FACTS}
 VERSIONED = {"DimCustomer": "DimCustomer", "DimAccount": "DimAccount", "Prospect": "Prospect",
              "DimTrade.open": "DimTrade", "FactWatches.open": "FactWatches"}
 
@@ -86,6 +87,7 @@ class Warehouse:
         self.after_write: Callable[[], None] | None = None
         self._feeds: dict[str, DataFrame] = {}
         self._done: set[str] = set()
+        self._calendar: dict[int, _dt.date] = {}
 
     # -- inputs -------------------------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
@@ -96,10 +98,31 @@ class Warehouse:
     def has_feed(self, name: str) -> bool:
         return self.store.exists(f"{self.feeds_dir.rstrip('/')}/{name}.parquet")
 
+    # -- batches -------------------------------------------------------------------------
+    @property
+    def calendar(self) -> dict[int, _dt.date]:
+        """Every known batch and its business date, from the stored table BatchDate."""
+        if not self._calendar:
+            self._calendar = dict(sorted(tuple(r) for r in self.store.read("BatchDate").collect()))
+        return self._calendar
+
+    def read_calendar(self) -> dict[int, _dt.date]:
+        """Store the dates of all batches that the feeds hold now.  The dates of known batches stay."""
+        known = self.store.read("BatchDate") if self.store.has("BatchDate") else empty_table(self.spark, "BatchDate")
+        known = [tuple(r) for r in known.collect()]
+        sent = [tuple(r) for r in batch_dates(self.feed("daily_market"), self.feed("trades")).collect()]
+        dates = sorted({**dict(sent), **dict(known)}.items())
+        if dates != sorted(known):
+            self.store.write("BatchDate", self.spark.createDataFrame(dates, "batchid int, batchdate date").coalesce(1))
+        self._calendar = dict(dates)
+        return self._calendar
+
     # -- table access --------------------------------------------------------------------
-    def table(self, name: str, batch: int = 3) -> DataFrame:
-        """A warehouse table as it stands after ``batch``."""
+    def table(self, name: str, batch: int | None = None) -> DataFrame:
+        """A warehouse table as it stands after ``batch``, by default after the last one."""
         s = self.store
+        if batch is None and name in BATCHED:
+            batch = max(self.calendar)
         if name in ("DimCustomer", "DimAccount", "Prospect"):
             return s.read_version(name, batch)
         if name == "DimTrade":
@@ -198,6 +221,7 @@ class Warehouse:
         for name in ("TaxRate", "Industry", "BatchDate", "DimBroker", "DimCompany", "DimSecurity",
                      "Financial"):
             s.write(name, empty_table(self.spark, name))
+        self._calendar.clear()
         for folder, table in VERSIONED.items():
             by = ["iscurrent"] if table in ("DimCustomer", "DimAccount") else []
             for version in {0, *s.versions(folder)}:
@@ -223,7 +247,6 @@ class Warehouse:
         self.store.write("stage/CustomerMgmt", staged, ["actiontype"])
         split = split_record_types(self.feed("finwire")).select("file_name", "rectype", "recdate", "value")
         self.store.write("stage/FinWire", split, ["rectype"])
-        self.store.write("stage/ProspectRuns", cust.prospect_runs(self.feed("prospects")))
 
     def staged_actions(self) -> DataFrame:
         return self.store.read("stage/CustomerMgmt")
@@ -250,7 +273,8 @@ class Warehouse:
             codes = self.feed("ref_codes")
             self._write_once("TaxRate", ref.tax_rates(codes))
             self._write_once("Industry", ref.industries(codes))
-            self._write_once("BatchDate", ref.batch_dates(self.spark))
+            self.read_calendar()
+            self._finished("BatchDate", 1)
         self._once("reference", run)
 
     def build_broker(self) -> None:
@@ -373,17 +397,19 @@ class Warehouse:
     def change_customers(self, batch: int) -> None:
         self._write_customers(cust.dim_customer_incremental(
             self.store.read_version("DimCustomer", batch - 1), self.feed("customer_feed"),
-            self.store.read("TaxRate"), self.feed("prospects"), batch), batch)
+            self.store.read("TaxRate"), self.feed("prospects"), batch, self.calendar[batch]), batch)
 
     def change_accounts(self, batch: int) -> None:
         self._write_accounts(acct.dim_account_incremental(
             self.store.read_version("DimAccount", batch - 1), self.feed("account_feed"),
-            self.store.read_version("DimCustomer", batch), self.store.read("DimBroker"), batch), batch)
+            self.store.read_version("DimCustomer", batch), self.store.read("DimBroker"), batch, self.calendar[batch]), batch)
 
     def change_prospects(self, batch: int) -> None:
         customers = self.store.read_version("DimCustomer", batch).where(F.col("iscurrent"))
+        before = self.store.read(f"stage/Prospects.b{batch - 1}") if batch > 1 else None
+        state = self.store.write(f"stage/Prospects.b{batch}", cust.prospect_state(self.feed("prospects"), batch, before))
         self.store.write_version("Prospect", cust.prospect_table(
-            self.store.read("stage/ProspectRuns"), customers, batch), batch)
+            state, customers, batch, self.calendar), batch)
         self._finished("Prospect", batch)
 
     def change_trades(self, batch: int) -> None:
@@ -420,7 +446,7 @@ class Warehouse:
             self.store.read_version("DimCustomer", batch), self.store.read("DimSecurity"), batch), batch)
 
     def apply_batch(self, batch: int) -> None:
-        """Apply change batch ``batch`` (2 or 3).  Customers come first; accounts, prospects
+        """Apply change batch ``batch`` (2 or later).  Customers come first; accounts, prospects
         and watches need the new customers; trades and cash need the new accounts; holdings
         need the new trades; market history needs neither.  Each group runs as concurrent jobs."""
         def trades_and_holdings(batch: int) -> None:
@@ -440,7 +466,7 @@ class Warehouse:
         self.log(f"validation-b{batch}", batch_validation(self, batch, at))
         self.log(f"pcr-b{batch}", completion_record(self.spark, batch, at))
 
-    def row_counts(self, batch: int = 3) -> DataFrame:
+    def row_counts(self, batch: int | None = None) -> DataFrame:
         parts = [self.table(n, batch).select(F.lit(n).alias("table_name")) for n in LOADED_TABLES]
         union = parts[0]
         for p in parts[1:]:

@@ -11,8 +11,7 @@ FEEDS = (
     "cash_transactions", "daily_market", "watch_history",
 )
 
-# Batch dates of the three loads: 1 is the history, 2 and 3 are one-day increments.
-BATCH_DATES = {1: "2017-07-07", 2: "2017-07-08", 3: "2017-07-09"}
+# Batch 1 is the history, each later one a one-day increment.
 FIRST_DAY = "1950-01-01"
 END_OF_TIME = "9999-12-31"
 

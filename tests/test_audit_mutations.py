@@ -19,7 +19,7 @@ class Mutated:
 
     def __init__(self, wh: Warehouse, name: str, change):
         self._wh, self._name, self._change = wh, name, change
-        self.spark = wh.spark
+        self.spark, self.calendar = wh.spark, wh.calendar
 
     def table(self, name: str, batch: int = 3):
         df = self._wh.table(name, batch)

@@ -41,7 +41,7 @@ def test_customers_change_unless_their_tax_code_is_unknown(spark, small_tables_d
                    {**sent, "customerid": 2, "cdc_dsn": 3, "lastname": "New", "nat_tx_id": "none"})
     taxes = rows(spark, "TaxRate", {"tx_id": "T1", "tx_name": "Tax", "tx_rate": 0.5})
     prospects = feed(spark, small_tables_dir, "prospects")
-    after = dim_customer_incremental(dim, changes, taxes, prospects, 2)
+    after = dim_customer_incremental(dim, changes, taxes, prospects, 2, DAY2)
     got = {(r["customerid"], r["effectivedate"]): (r["lastname"], r["enddate"], r["creditrating"])
            for r in after.collect()}
     assert got == {(1, START): ("Old", DAY2, 700), (1, DAY2): ("New", END, None),
@@ -60,7 +60,7 @@ def test_accounts_follow_their_customer_unless_they_have_a_row(spark, small_tabl
     changes = feed(spark, small_tables_dir, "account_feed", {**sent, "accountid": 1, "brokerid": 7, "cdc_dsn": 1},
                    {**sent, "accountid": 2, "brokerid": 404, "cdc_dsn": 2})
     brokers = rows(spark, "DimBroker", {**CURRENT, "sk_brokerid": 70, "brokerid": 7})
-    after = dim_account_incremental(dim, changes, customers, brokers, 2).where("iscurrent")
+    after = dim_account_incremental(dim, changes, customers, brokers, 2, DAY2).where("iscurrent")
     got = {r["accountid"]: (r["effectivedate"], r["sk_customerid"], r["sk_brokerid"], r["accountdesc"])
            for r in after.collect()}
     assert got == {1: (DAY2, 11, 70, "New"), 2: (START, 10, 5, "Old"), 3: (DAY2, 11, 5, "Old")}

@@ -70,7 +70,7 @@ def test_customer_batch_applied_twice_changes_nothing(loaded):
     wh, _ = loaded
     after = wh.table("DimCustomer", 3)
     twice = cust.dim_customer_incremental(after, wh.feed("customer_feed"), wh.table("TaxRate"),
-                                          wh.feed("prospects"), 3)
+                                          wh.feed("prospects"), 3, wh.calendar[3])
     assert same_rows(after, twice.select(*after.columns))
 
 
@@ -78,7 +78,7 @@ def test_account_batch_applied_twice_changes_nothing(loaded):
     wh, _ = loaded
     after = wh.table("DimAccount", 3)
     twice = acct.dim_account_incremental(after, wh.feed("account_feed"), wh.table("DimCustomer", 3),
-                                         wh.table("DimBroker"), 3)
+                                         wh.table("DimBroker"), 3, wh.calendar[3])
     assert same_rows(after, twice.select(*after.columns))
 
 
