@@ -19,7 +19,7 @@ from ledgerflow.operators.compare import bag_difference
 from ledgerflow.plans import analytics
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
-from ledgerflow.plans import audit, layout, quality, statements
+from ledgerflow.plans import audit, declared, layout, quality, statements
 from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.oneshot import load_one_shot
 from ledgerflow.plans.warehouse import LOADED_TABLES, Warehouse
@@ -433,3 +433,9 @@ def clustered_fact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustered copies of the large tables, and what their files hold."""
     store = TableStore(spark, new_run_root(spark, "clustered"))
     return layout.clustered_tables(loaded_warehouse(spark, tables_dir), store)
+
+
+def enforce_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded tables written under declared schemas: rows kept and set apart, repeated keys, lost references."""
+    store = TableStore(spark, new_run_root(spark, "declared"))
+    return declared.write_declared(loaded_warehouse(spark, tables_dir), store)

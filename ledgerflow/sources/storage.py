@@ -56,6 +56,11 @@ class TableStore:
         fs, hpath = self._fs(path)
         return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
+    def largest_file(self, path: str) -> int:
+        """The bytes of the largest file in a folder, or of the file itself."""
+        fs, hpath = self._fs(path)
+        return max((status.getLen() for status in fs.listStatus(hpath)), default=0)
+
     # -- schemas -----------------------------------------------------------------------
     def _write_line(self, path: str, text: str) -> None:
         fs, hpath = self._fs(path)
