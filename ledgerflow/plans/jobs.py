@@ -19,7 +19,8 @@ from ledgerflow.operators.compare import bag_difference
 from ledgerflow.plans import analytics
 from ledgerflow.plans import company as comp
 from ledgerflow.plans import customer as cust
-from ledgerflow.plans import audit, declared, layout, quality, statements
+from ledgerflow.plans import (audit, declared, gains, layout, publishing, quality, revenue, statements, timeline,
+                              unloaded)
 from ledgerflow.plans.loads import load_incremental, log_visibility
 from ledgerflow.plans.oneshot import load_one_shot
 from ledgerflow.plans.warehouse import LOADED_TABLES, Warehouse
@@ -126,6 +127,15 @@ def monthly_account_statements(spark: SparkSession, tables_dir: str) -> DataFram
         for name in ("cash_transactions", "holding_history", "trades", "daily_market")])
 
 
+def account_activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.account_timeline(timeline.account_events(*[
+        _feed(spark, tables_dir, name) for name in ("cash_transactions", "trades", "trade_history", "customer_mgmt")]))
+
+
+def realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gains.realized_gains(_feed(spark, tables_dir, "trades"))
+
+
 # -- staging -------------------------------------------------------------------------------
 def finwire_record_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = shared_warehouse(spark, tables_dir)
@@ -439,3 +449,19 @@ def enforce_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded tables written under declared schemas: rows kept and set apart, repeated keys, lost references."""
     store = TableStore(spark, new_run_root(spark, "declared"))
     return declared.write_declared(loaded_warehouse(spark, tables_dir), store)
+
+
+# -- reports over the loaded warehouse -----------------------------------------------------
+def trade_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, tables_dir)
+    return revenue.trade_revenue_cube(*[wh.table(name) for name in ("DimTrade", "DimBroker", "DimCustomer", "DimCompany")])
+
+
+def unloaded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unloaded.unloaded_records(loaded_warehouse(spark, tables_dir))
+
+
+def warehouse_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changed rows of every batch, written to a folder of their own, with their counts."""
+    store = TableStore(spark, new_run_root(spark, "changes"))
+    return publishing.change_feed(loaded_warehouse(spark, tables_dir), store)

@@ -571,3 +571,50 @@ SELECT f.accountid, f.month, coalesce(cash_in, 0)::DOUBLE AS cash_in,
        coalesce(v.positions, 0) AS positions, coalesce(v.market_value, 0)::DOUBLE AS market_value
 FROM flows f LEFT JOIN valued v USING (accountid, month)
 """
+
+# Each account's events in UTC; the summer time rule since 2007 is written out.
+ACCOUNT_ACTIVITY_TIMELINE = """
+WITH owners AS (SELECT t_id, min(t_ca_id) AS accountid FROM trades GROUP BY t_id),
+statuses AS (
+  SELECT tradeid, th_dts AS moment, status FROM trade_history
+  UNION ALL SELECT t_id, t_dts, t_st_id FROM trades WHERE batchid > 1),
+events AS (
+  SELECT accountid, ct_dts AS moment, 'cash' AS kind, ct_name AS detail, ct_amt AS amount FROM cash_transactions
+  UNION ALL SELECT o.accountid, s.moment, 'trade', s.tradeid || ' ' || s.status, NULL
+            FROM statuses s JOIN owners o ON s.tradeid = o.t_id
+  UNION ALL SELECT customer.account.ca_id, action_ts, 'account', action_type, NULL
+            FROM customer_mgmt WHERE customer.account.ca_id IS NOT NULL),
+turns AS (
+  SELECT *, make_date(year(moment), 3, 8) AS march, make_date(year(moment), 11, 1) AS november FROM events),
+utc AS (
+  SELECT DISTINCT accountid, kind, detail, amount,
+         moment + CASE WHEN moment >= march + CAST((7 - dayofweek(march)) % 7 AS INTEGER) + INTERVAL 3 HOUR
+                    AND moment < november + CAST((7 - dayofweek(november)) % 7 AS INTEGER) + INTERVAL 2 HOUR
+                   THEN INTERVAL 4 HOUR ELSE INTERVAL 5 HOUR END AS event_utc
+  FROM turns)
+SELECT accountid, row_number() OVER w AS seq, event_utc, kind, detail, amount,
+       CAST(floor((epoch_us(event_utc) - epoch_us(lag(event_utc) OVER w)) / 1000000) AS BIGINT) AS idle_seconds
+FROM utc WINDOW w AS (PARTITION BY accountid ORDER BY event_utc, kind, detail, amount)
+"""
+
+# Every buying trade against every selling one whose share numbers overlap its own.
+REALIZED_GAINS = """
+WITH ended AS (
+  SELECT * FROM trades WHERE t_st_id IN ('CMPT', 'CNCL')
+  QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY t_dts, t_st_id, t_ca_id, t_s_symb, t_tt_id, quantity,
+                             tradeprice NULLS LAST) = 1),
+done AS (
+  SELECT *, t_tt_id IN ('TMB', 'TLB') AS buys FROM ended
+  WHERE t_st_id = 'CMPT' AND quantity > 0 AND t_tt_id IN ('TMB', 'TLB', 'TMS', 'TLS', 'TSL')),
+numbered AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY t_ca_id, t_s_symb, buys ORDER BY t_dts, t_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM done)
+SELECT b.t_ca_id AS accountid, b.t_s_symb AS symbol, b.t_id AS buytradeid, s.t_id AS selltradeid,
+       CAST(least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity) AS BIGINT) AS quantity,
+       (least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))::DOUBLE
+         * (s.tradeprice - b.tradeprice) AS gain,
+       CAST(greatest(b.t_dts, s.t_dts) AS DATE) AS closed_on, (s.t_dts, s.t_id) < (b.t_dts, b.t_id) AS is_short
+FROM numbered b JOIN numbered s
+  ON b.buys AND NOT s.buys AND b.t_ca_id = s.t_ca_id AND b.t_s_symb = s.t_s_symb
+ AND b.upto - b.quantity < s.upto AND s.upto - s.quantity < b.upto
+"""

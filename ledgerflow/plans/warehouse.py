@@ -118,25 +118,28 @@ class Warehouse:
         return self._calendar
 
     # -- table access --------------------------------------------------------------------
-    def table(self, name: str, batch: int | None = None) -> DataFrame:
-        """A warehouse table as it stands after ``batch``, by default after the last one."""
+    def table(self, name: str, batch: int | None = None, since: int = 1) -> DataFrame:
+        """A warehouse table as it stands after ``batch``, by default after the last one.
+
+        With ``since``, the rows settled before that batch, which can't change any more, are left out.
+        """
         s = self.store
         if batch is None and name in BATCHED:
             batch = max(self.calendar)
         if name in ("DimCustomer", "DimAccount", "Prospect"):
             return s.read_version(name, batch)
         if name == "DimTrade":
-            closed = s.read("DimTrade.closed").where(F.col("batchid") <= batch)
+            closed = s.read("DimTrade.closed").where(F.col("batchid").between(since, batch))
             open_rows = s.read_version("DimTrade.open", batch)
             return closed.select(*trd.DIM_TRADE_COLUMNS).unionByName(
                 open_rows.select(*trd.DIM_TRADE_COLUMNS))
         if name == "FactWatches":
-            removed = s.read("FactWatches.removed").where(F.col("batchid") <= batch)
+            removed = s.read("FactWatches.removed").where(F.col("batchid").between(since, batch))
             open_rows = s.read_version("FactWatches.open", batch)
             return removed.select(*facts.FACT_WATCH_COLUMNS).unionByName(
                 open_rows.select(*facts.FACT_WATCH_COLUMNS))
         if name in BATCH_FACTS:
-            return s.read(name).where(F.col("batchid") <= batch)
+            return s.read(name).where(F.col("batchid").between(since, batch))
         return s.read(name)
 
     def table_now(self, name: str) -> DataFrame:

@@ -20,6 +20,8 @@ CASES = [
     (jobs.reference_tables, sql.REFERENCE_TABLES),
     (jobs.dim_broker, sql.DIM_BROKER),
     (jobs.monthly_account_statements, sql.MONTHLY_ACCOUNT_STATEMENTS),
+    (jobs.account_activity_timeline, sql.ACCOUNT_ACTIVITY_TIMELINE),
+    (jobs.realized_gains, sql.REALIZED_GAINS),
 ]
 
 
