@@ -38,6 +38,17 @@ def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), (np.concatenate(found) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
+def packed(at: np.ndarray) -> np.ndarray:
+    """Feature numbers as rows of three bytes, which is all that HASH_BITS need."""
+    return np.ascontiguousarray(at.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+
+
+def unpacked(held: pa.Buffer) -> np.ndarray:
+    at = np.zeros((held.size // 3, 4), np.uint8)
+    at[:, :3] = np.frombuffer(held, np.uint8).reshape(-1, 3)
+    return at.view("<i4").ravel()
+
+
 class FollowTheLeader:
     """Logistic regression by FTRL-Proximal (McMahan et al. 2013) over binary features.
 
@@ -84,17 +95,17 @@ def fit_weights(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndar
             doc, at = features(chunk)
             both = np.unique(doc << HASH_BITS | at)
             edges = np.searchsorted(both, np.arange(len(chunk) + 1) << HASH_BITS)
-            at = (both & ((1 << HASH_BITS) - 1)).astype("<i4")
+            at = packed(both & ((1 << HASH_BITS) - 1))
             held = pa.array([at[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
             own = [batch.column(i).slice(chunk.first, len(chunk)) for i in range(2)]
             yield pa.RecordBatch.from_arrays([*own, held], ["turn", "label", "features"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.frombuffer(f.as_buffer(), "<i4"), y.as_py()) for b in batches for y, f in zip(b.column(0), b.column(1))]
+        held = [(f.as_buffer(), y.as_py()) for b in batches for y, f in zip(b.column(0), b.column(1))]
         model = FollowTheLeader(1 << HASH_BITS)
         for _ in range(PASSES):
             for at, label in held:
-                model.learn(at, label)
+                model.learn(unpacked(at), label)
         at = np.flatnonzero(np.abs(model.sums) > L1)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *at], pa.int64()), pa.array([model.bias, *model.weights(at)])],
                                          ["feature", "weight"])
