@@ -5,9 +5,11 @@ from __future__ import annotations
 from itertools import combinations
 
 from ledgerflow.plans import jobs
-from ledgerflow.plans.publishing import PUBLISHED, changed_rows, differs
+from ledgerflow.plans.publishing import PUBLISHED, change_feed, changed_rows, differs
 from ledgerflow.plans.revenue import DIMENSIONS, trade_revenue_cube
 from ledgerflow.plans.unloaded import unloaded_records
+from ledgerflow.session import new_run_root
+from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import FEEDS, read_feed
 
 
@@ -92,6 +94,27 @@ def test_changes_keep_repeats_and_nulls(spark):
     assert differs(after, [first]).count() == 3
 
 
+class Batches:
+    """Fixed states of two tables after each batch."""
+
+    calendar = {1: None, 2: None}
+
+    def __init__(self, spark, **states):
+        self.spark, self.states = spark, states
+
+    def table(self, name, batch, since=1):
+        return self.spark.createDataFrame(self.states[name][batch], "a int")
+
+
+def test_each_batch_is_published_once(spark):
+    wh = Batches(spark, Prospect=[[], [(1,), (2,)], [(2,), (3,), (3,)]], DimTrade=[[], [], [(5,)]])
+    store = TableStore(spark, new_run_root(spark, "changes"))
+    for _ in range(2):  # a repeated run publishes the same again
+        assert sorted(tuple(r) for r in change_feed(wh, store, ["Prospect", "DimTrade"]).collect()) == [
+            (1, "DimTrade", 0, 0, True), (1, "Prospect", 2, 0, True),
+            (2, "DimTrade", 1, 0, True), (2, "Prospect", 2, 1, True)]
+
+
 def test_published_changes_follow_the_load(spark, small_tables_dir):
     feed = jobs.warehouse_change_feed(spark, small_tables_dir).collect()
     assert len(feed) == 3 * len(PUBLISHED) and all(r["same"] for r in feed)
