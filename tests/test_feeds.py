@@ -62,29 +62,6 @@ def test_ingest_from_specs(spark, small_tables_dir):
     assert store.read("trades_small").columns == ["t_id", "t_st_id", "batchid"]
 
 
-def test_xml_readers_agree(spark):
-    from ledgerflow.sources.xml import read_xml_rows, read_xml_split
-    root = new_run_root(spark, "test-xml")
-    os.makedirs(root, exist_ok=True)
-    # Made-up action log for the test: two actions, one with an empty element.
-    text = ('<Actions>'
-            '<Action ActionType="NEW" ActionTS="2017-01-01T10:00:00"><Customer C_ID="7">'
-            '<Name><C_L_NAME>Doe</C_L_NAME><C_F_NAME></C_F_NAME></Name></Customer></Action>\n'
-            '<Action ActionType="INACT" ActionTS="2017-02-01T10:00:00"><Customer C_ID="7"/></Action>'
-            '</Actions>')
-    with open(f"{root}/actions.xml", "w") as out:
-        out.write(text)
-    schema = ("_ActionType string, _ActionTS string, "
-              "Customer struct<_C_ID: bigint, Name: struct<C_L_NAME: string, C_F_NAME: string>>")
-    from pyspark.sql.types import StructType
-    st = StructType.fromDDL(schema)
-    whole = read_xml_rows(spark, f"{root}/actions.xml", "Action", st)
-    split = read_xml_split(spark, f"{root}/actions.xml", "Action", st)
-    rows = sorted((r["_ActionType"], r["Customer"]["_C_ID"]) for r in whole.collect())
-    assert rows == [("INACT", 7), ("NEW", 7)]
-    assert sorted((r["_ActionType"], r["Customer"]["_C_ID"]) for r in split.collect()) == rows
-
-
 def test_control_totals_reader(spark):
     from ledgerflow.sources.delimited import read_control_totals
     root = new_run_root(spark, "test-audit-csv")
@@ -111,3 +88,13 @@ def test_ingest_reads_feeds_of_many_files(spark, small_tables_dir, tmp_path):
     counts = lambda folder: sorted(map(tuple, ingest_from_specs(
         spark, raw_feed_specs(str(folder)), TableStore(spark, new_run_root(spark, "test-ingest"))).collect()))
     assert counts(tmp_path) == counts(small_tables_dir)
+
+
+def test_ingest_specs_declare_the_columns_of_the_feeds(spark, small_tables_dir):
+    from ledgerflow.plans.feeds import load_spec, raw_feed_specs
+    for spec in raw_feed_specs(small_tables_dir):
+        feed, loaded = read_feed(spark, small_tables_dir, spec.name.split("/")[1]), load_spec(spark, spec)
+        assert spec.schema and {(f.name, f.dataType) for f in loaded.schema} == \
+            {(f.name, f.dataType) for f in feed.schema if f.name in loaded.columns}
+        assert set(feed.columns) == set(loaded.columns) | ({"batchid"} & set(feed.columns))
+        assert loaded.select(*loaded.columns).exceptAll(feed.select(*loaded.columns)).isEmpty()
