@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerflow.plans import audit
+from ledgerflow.plans.company import dim_company
 from ledgerflow.plans.customer import prospect_state, prospect_table
 from ledgerflow.plans.quality import batch_validation, quality_alerts
 from ledgerflow.sources.extracts import FEED_COLUMNS
-from tests.test_increments import CURRENT, DAY2, START, rows
+from tests.test_increments import CURRENT, DAY2, END, START, rows
 
 NOW = dt.datetime(2017, 7, 9, 12)
 CALENDAR = {1: dt.date(2017, 7, 7), 2: DAY2, 3: dt.date(2017, 7, 9)}
@@ -55,6 +56,20 @@ def test_prospects_know_since_when_they_have_their_values(spark):
                    "D": (20170709, 20170709, 3, False, "")}
 
 
+def test_company_lines_of_unknown_industries_leave_versions_open(spark):
+    def line(time: str, industry: str, name: str) -> str:
+        return f"{time}CMP{name:<60}0000000042ACTV{industry}{'AA+':<4}".ljust(543)
+
+    sent = [line("20170101-090000", "AB", "First"), line("20170301-090000", "??", "Unknown"),
+            line("20170601-090000", "AB", "Morning"), line("20170601-170000", "CD", "Evening")]
+    industries = rows(spark, "Industry", {"in_id": "AB", "in_name": "Baking"}, {"in_id": "CD", "in_name": "Dance"})
+    lines = spark.createDataFrame([(text,) for text in sent + sent[:1]], "line string")
+    got = sorted((r["sk_companyid"], r["name"], r["industry"], r["enddate"], r["iscurrent"])
+                 for r in dim_company(lines, industries).collect())
+    june = dt.date(2017, 6, 1)
+    assert got == [(2017010142, "First", "Baking", june, False), (2017060142, "Evening", "Dance", END, True)]
+
+
 def test_alerts_name_each_bad_value_once(spark):
     def company(rating: str) -> str:
         return f"{'20170101-000000CMP':<78}{'0000000042ACTVAA'}{rating:<4}"
