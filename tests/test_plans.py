@@ -59,3 +59,9 @@ def test_scan_reads_only_needed_columns(spark, small_tables_dir):
 def test_batch_filter_reaches_the_scan(spark, small_tables_dir):
     plan = plan_of(facts.changed_account_days(read_feed(spark, small_tables_dir, "cash_transactions"), 2))
     assert "LessThanOrEqual(batchid,2)" in plan and "EqualTo(batchid,2)" in plan
+
+
+def test_only_small_tables_are_gathered_for_joins(spark):
+    large = spark.range(1_000_000)
+    assert "BroadcastExchange" in plan_of(large.join(spark.range(1_000), "id"))
+    assert "BroadcastExchange" not in plan_of(large.join(spark.range(300_000), "id"))  # 2.4 MB
