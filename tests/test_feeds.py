@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans.feeds import (IngestSpec, convert_to_parquet, feed_text_round_trip, ingest_from_specs,
                                     raw_feed_specs)
 from ledgerflow.session import new_run_root
-from ledgerflow.sources.delimited import FEED_FILES, read_feed_text
+from ledgerflow.sources.delimited import FEED_FILES, read_feed_text, same_bag
 from ledgerflow.sources.finwire import split_record_types
 from ledgerflow.sources.storage import TableStore
 from ledgerflow.sources.tables import read_feed
@@ -98,3 +98,13 @@ def test_ingest_specs_declare_the_columns_of_the_feeds(spark, small_tables_dir):
             {(f.name, f.dataType) for f in feed.schema if f.name in loaded.columns}
         assert set(feed.columns) == set(loaded.columns) | ({"batchid"} & set(feed.columns))
         assert loaded.select(*loaded.columns).exceptAll(feed.select(*loaded.columns)).isEmpty()
+
+
+def test_bags_are_compared_in_one_pass(spark):
+    columns = "batchid int, v string"
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (1, None), (2, "y"), (3, "z"), (3, "z")], columns)
+    b = spark.createDataFrame([(1, None), (1, "x"), (1, "x"), (2, "w"), (3, "z")], columns)
+    diff = same_bag(a, b)
+    assert {tuple(r) for r in diff.collect()} == {(2, 2), (3, 1)}
+    plan = diff._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 2  # each side is read once
