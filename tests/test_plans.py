@@ -65,3 +65,11 @@ def test_only_small_tables_are_gathered_for_joins(spark):
     large = spark.range(1_000_000)
     assert "BroadcastExchange" in plan_of(large.join(spark.range(1_000), "id"))
     assert "BroadcastExchange" not in plan_of(large.join(spark.range(300_000), "id"))  # 2.4 MB
+
+
+def test_a_table_is_not_gathered_because_its_files_are_small(spark):
+    """Keys stored many times over take little room in files, but not as gathered rows."""
+    path = new_run_root(spark, "test-small-files")
+    spark.range(3_000_000, numPartitions=1).selectExpr("id div 100 AS id").write.parquet(path)
+    stored, large = spark.read.parquet(path), spark.range(10_000_000)
+    assert "BroadcastExchange" not in plan_of(large.join(stored, "id"))
