@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from ledgerflow.plans import jobs
-from ledgerflow.plans.publishing import PUBLISHED, change_feed, changed_rows, differs
+from ledgerflow.plans.publishing import PUBLISHED, change_feed, changed_rows, differs, follow
 from ledgerflow.plans.revenue import DIMENSIONS, trade_revenue_cube
 from ledgerflow.plans.unloaded import unloaded_records
 from ledgerflow.session import new_run_root
@@ -115,6 +115,21 @@ def test_each_batch_is_published_once(spark):
             (2, "DimTrade", 1, 0, True), (2, "Prospect", 2, 1, True)]
 
 
+def test_a_lost_change_shows_from_its_batch_on(spark):
+    wh = Batches(spark, Prospect=[[], [(1,), (2,)], [(2,), (3,), (3,)]])
+    first, second = [changed_rows(wh.table("Prospect", b - 1), wh.table("Prospect", b)) for b in wh.calendar]
+    lost = second.where("a <> 3")
+    assert [r["same"] for r in follow(wh, "Prospect", {1: first, 2: second}).sort("batchid").collect()] == [True, True]
+    assert [r["same"] for r in follow(wh, "Prospect", {1: first, 2: lost}).sort("batchid").collect()] == [True, False]
+
+
+def test_rows_are_grouped_once_for_all_batches(spark):
+    wh = Batches(spark, Prospect=[[], [(1,), (2,)], [(2,), (3,), (3,)]])
+    feed = change_feed(wh, TableStore(spark, new_run_root(spark, "changes")), ["Prospect"])
+    plan = spark._jvm.PythonSQLUtils.explainString(feed._jdf.queryExecution(), "formatted")
+    assert plan.count("Arguments: hashpartitioning(a#") == 1
+
+
 def test_published_changes_follow_the_load(spark, small_tables_dir):
     feed = jobs.warehouse_change_feed(spark, small_tables_dir).collect()
     assert len(feed) == 3 * len(PUBLISHED) and all(r["same"] for r in feed)
