@@ -50,6 +50,10 @@ def test_plans_stay_in_the_jvm_without_cartesian_joins(wh):
             assert bad not in plan, f"{name}: {bad}"
 
 
+def test_references_are_checked_without_collecting_versions(wh):
+    assert "collect_set" not in plan_of(audit.check_temporal_keys(wh))
+
+
 def test_scan_reads_only_needed_columns(spark, small_tables_dir):
     df = analytics.running_cash_balance(read_feed(spark, small_tables_dir, "cash_transactions"))
     plan = plan_of(df)
