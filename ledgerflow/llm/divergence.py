@@ -24,8 +24,9 @@ TOP_TERMS = 50
 SMOOTHING = 5
 # Everything in ASCII except letters, once capitals are lowered.
 BETWEEN_TERMS = r"[\x00-\x60\x7B-\x7F]+"
-# Counts that a task holds before it passes them on, and counts of merged stripes in one group.
-HELD_COUNTS = 1 << 20
+# Counts that a task holds before it passes them on, and counts of merged stripes in one group.  Few
+# counts of one task share a key, so holding more would cost memory and hardly make the shuffle smaller.
+HELD_COUNTS = 1 << 18
 GROUP_COUNTS = 1 << 19
 # Cells of a dense block of terms and sources.
 BLOCK_CELLS = 1 << 20

@@ -77,6 +77,26 @@ def test_small_blocks_change_nothing(monkeypatch):
     assert rows() == whole and len(whole) > 30
 
 
+def test_folding_holds_little_memory():
+    class Task:  # runs the fold in this process
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, fold, _):
+            return fold
+
+    def batches():
+        for first in range(0, 1_600_000, 100_000):
+            text = " ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(first, first + 100_000))
+            yield pa.RecordBatch.from_pydict({"lang": ["en"], "source": ["web"], "text": [text]})
+
+    before, most, terms = pa.total_allocated_bytes(), 0, 0
+    for found in divergence.fold_terms(Task())(batches()):
+        most, terms = max(most, pa.total_allocated_bytes() - before), terms + found.num_rows
+    assert terms == 1_600_000
+    assert most < 20 << 20
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "lang string, source string, text string, value int")
     assert source_divergences(df).count() == 0
