@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import format_phone, marketing_nameplate, version_key
+from ledgerflow.operators.compare import bag_difference
 from ledgerflow.operators.rollups import latest_record, runs
 from ledgerflow.operators.temporal import (forward_fill, interval_overlap_join, rolling_extrema,
                                            trailing_sum, versions_from_log)
@@ -132,3 +134,24 @@ def test_nameplate_income_text_rules(spark):
         F.lit(None).cast("int"), "income", F.lit(None), F.lit(None), F.lit(None), F.lit(None),
         F.lit(None))).collect()]
     assert tags == [t for _, t in incomes]
+
+
+def test_bag_difference_matches_counted_rows(spark):
+    rng = random.Random(3)
+    schema = "a string, b string, n int, v double, d date"
+    rows = [(rng.choice([None, "x", "y"]), rng.choice([None, "x", "y"]), rng.choice([None, 0, 1]),
+             rng.choice([None, 0.0, -0.0, 1.5]), rng.choice([None, D0])) for _ in range(600)]
+    changed = rows[:-3] + [("x", None, 1, 0.0, D0), (None, "x", 1, 0.0, D0)]
+    for right in (changed, changed[::-1], rows[::-1], rows[:300] * 2, []):
+        left_counts, right_counts = Counter(rows), Counter(right)
+        got = bag_difference(spark.createDataFrame(rows, schema), spark.createDataFrame(right, schema)).first()
+        assert tuple(got) == (len(rows), len(right), (left_counts - right_counts).total(), (right_counts - left_counts).total())
+
+
+def test_equal_bags_are_not_shuffled_by_row(spark):
+    numbers = spark.range(5000).select("id", F.col("id").cast("string").alias("t"))
+    same = bag_difference(numbers, numbers.orderBy(F.desc("id")))
+    assert tuple(same.first()) == (5000, 5000, 0, 0)
+    assert "Range" not in same._jdf.queryExecution().optimizedPlan().toString()
+    other = bag_difference(numbers, numbers.where("id != 7"))
+    assert tuple(other.first()) == (5000, 4999, 1, 0)
