@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from ledgerflow.operators.compare import bag_difference
 from ledgerflow.operators.rollups import latest_record, runs
 from ledgerflow.operators.temporal import (forward_fill, interval_overlap_join, rolling_extrema,
                                            trailing_sum, versions_from_log)
+from ledgerflow.session import new_run_root
+from ledgerflow.sources.storage import TableStore
 
 D0 = dt.date(2020, 1, 1)
 
@@ -155,3 +158,16 @@ def test_equal_bags_are_not_shuffled_by_row(spark):
     assert "Range" not in same._jdf.queryExecution().optimizedPlan().toString()
     other = bag_difference(numbers, numbers.where("id != 7"))
     assert tuple(other.first()) == (5000, 4999, 1, 0)
+
+
+def test_readers_always_find_the_standing_batch(spark):
+    store = TableStore(spark, new_run_root(spark, "test-standing"))
+    store.set_standing("T", 1)
+    seen = set()
+    with ThreadPoolExecutor(1) as pool:
+        writes = pool.submit(lambda: [store.set_standing("T", 2) for _ in range(150)])
+        while not writes.done():
+            seen.add(store.standing("T"))
+    assert seen <= {1, 2} and store.standing("T") == 2
+    store.set_standing("T", 0)
+    assert store.standing("T") == 0
