@@ -133,3 +133,42 @@ def test_holding_of_an_unknown_trade_is_caught(wh):
     assert len(plain) == 12
     assert {k for k in plain if plain[k] != changed[k]} == {("CurrentTradeID", None)}
     assert changed["CurrentTradeID", None] == plain["CurrentTradeID", None] + 1
+
+
+class Tables:
+    """Made-up tables in place of a warehouse."""
+
+    def __init__(self, spark, tables):
+        self.spark, self._tables = spark, tables
+
+    def table(self, name: str):
+        return self._tables[name]
+
+
+def test_only_rows_of_doubtful_references_are_joined(spark):
+    def versions(*keys):
+        return spark.sql("SELECT " + ", ".join(f"7L AS {k}" for k in keys) + ", DATE'2017-01-01' AS effectivedate, "
+                         "DATE'2017-07-01' AS enddate")
+
+    def facts(day, keys, *days):
+        rows = ", ".join(f"({d})" for d in days or (20170101, 20170630))
+        return spark.sql("SELECT " + ", ".join(f"7L AS {k}" for k in keys)
+                         + f", CAST({day} AS bigint) AS {day} FROM VALUES {rows} AS t({day})")
+
+    tables = {"DimCustomer": versions("sk_customerid"), "DimBroker": versions("sk_brokerid"),
+              "DimCompany": versions("sk_companyid"), "DimAccount": versions("sk_accountid", "sk_customerid"),
+              "DimSecurity": versions("sk_securityid", "sk_companyid"),
+              **{name: facts(day, keys) for name, (day, keys) in audit.DATED_REFERENCES.items()}}
+    holding = audit.check_temporal_keys(Tables(spark, tables))
+    assert "Join" not in holding._jdf.queryExecution().analyzed().toString()
+    assert {r["violations"] for r in holding.collect()} == {0}
+
+    # In effect; too early; on the end date; no such date; no date.
+    tables["FactWatches"] = facts(*audit.DATED_REFERENCES["FactWatches"], 20170228, 20161231, 20170701, 20170229, "NULL")
+    lost = {(r["child"], r["reference"]): r["violations"] for r in audit.check_temporal_keys(Tables(spark, tables)).collect()}
+    assert {k: v for k, v in lost.items() if v} == {("FactWatches", "sk_customerid"): 4, ("FactWatches", "sk_securityid"): 4}
+    # A row without a key is lost as well.
+    tables["FactWatches"] = tables["FactWatches"].limit(0).unionByName(
+        facts(*audit.DATED_REFERENCES["FactWatches"], 20170228).withColumn("sk_customerid", F.lit(None).cast("bigint")))
+    lost = {(r["child"], r["reference"]): r["violations"] for r in audit.check_temporal_keys(Tables(spark, tables)).collect()}
+    assert {k: v for k, v in lost.items() if v} == {("FactWatches", "sk_customerid"): 1}

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.expressions import format_phone, marketing_nameplate, version_key
+from ledgerflow.functions.expressions import (date_key, date_of_key, format_phone, marketing_nameplate, time_key,
+                                              version_key)
 from ledgerflow.operators.compare import bag_difference
 from ledgerflow.operators.rollups import latest_record, runs
 from ledgerflow.operators.temporal import (forward_fill, interval_overlap_join, rolling_extrema,
@@ -171,3 +172,12 @@ def test_readers_always_find_the_standing_batch(spark):
     assert seen <= {1, 2} and store.standing("T") == 2
     store.set_standing("T", 0)
     assert store.standing("T") == 0
+
+
+def test_date_keys_name_real_dates_only(spark):
+    keys = [20170228, 20170229, 20160229, 20171301, 20170100, 20170431, 99991231, 2017010, 0, -20170101, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k bigint").select("k", date_of_key("k").alias("day")).collect()
+    assert {r["k"] for r in rows if r["day"]} == {20170228, 20160229, 99991231}
+    assert all(int(r["day"].strftime("%Y%m%d")) == r["k"] for r in rows if r["day"])
+    at = spark.sql("SELECT TIMESTAMP_NTZ'2017-07-06 09:05:03.9' AS t").select(date_key("t"), time_key("t")).first()
+    assert tuple(at) == (20170706, 90503)
